@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirescope.plans import models
+from hirescope.plans import models, reports
 from hirescope.sources.tables import Tables
 
 
@@ -49,3 +49,105 @@ def ghost_postings(spark: SparkSession, root: str) -> DataFrame:
 
 def entry_level_competition(spark: SparkSession, root: str) -> DataFrame:
     return models.entry_level_competition(_staged(spark, root)[2])
+
+
+# --- dashboard tiles and findings --------------------------------------------
+
+def _trends(spark: SparkSession, root: str) -> DataFrame:
+    return models.seniority_trends(_staged(spark, root)[2])
+
+
+def daily_postings_by_seniority(spark: SparkSession, root: str, start_date=None, end_date=None) -> DataFrame:
+    return reports.daily_postings_by_seniority(_trends(spark, root), start_date, end_date)
+
+
+def seniority_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return reports.seniority_distribution(_trends(spark, root))
+
+
+def ghost_rate_ranking(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return reports.ghost_rate_ranking(ghost_postings(spark, root), k)
+
+
+def entry_competition_ranking(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return reports.entry_competition_ranking(entry_level_competition(spark, root), k)
+
+
+def peak_day_mix(spark: SparkSession, root: str) -> DataFrame:
+    return reports.peak_day_mix(_trends(spark, root))
+
+
+def overall_ghost_rate(spark: SparkSession, root: str) -> DataFrame:
+    return reports.overall_ghost_rate(_staged(spark, root)[2])
+
+
+def tech_role_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return reports.tech_role_coverage(Tables(spark, root).job_postings)
+
+
+def experience_label_profile(spark: SparkSession, root: str) -> DataFrame:
+    return reports.experience_label_profile(Tables(spark, root).job_postings)
+
+
+def tech_title_classification(spark: SparkSession, root: str) -> DataFrame:
+    return reports.tech_title_classification(Tables(spark, root).job_postings)
+
+
+def seniority_share_within_day(spark: SparkSession, root: str) -> DataFrame:
+    return reports.seniority_share_within_day(_trends(spark, root))
+
+
+def weekly_seniority_trend(spark: SparkSession, root: str) -> DataFrame:
+    return reports.weekly_seniority_trend(_trends(spark, root))
+
+
+def rolling_7day_postings(spark: SparkSession, root: str) -> DataFrame:
+    return reports.rolling_7day_postings(_trends(spark, root))
+
+
+def company_posting_leaderboard(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    return reports.company_posting_leaderboard(clean_postings(spark, root), k)
+
+
+def days_listed_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return reports.days_listed_distribution(unified_jobs(spark, root))
+
+
+def ghost_rate_by_week(spark: SparkSession, root: str) -> DataFrame:
+    return reports.ghost_rate_by_week(unified_jobs(spark, root))
+
+
+def title_level_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    return reports.title_level_mismatch(clean_postings(spark, root))
+
+
+def company_seniority_mix(spark: SparkSession, root: str) -> DataFrame:
+    return reports.company_seniority_mix(clean_postings(spark, root))
+
+
+def views_to_applies_conversion(spark: SparkSession, root: str) -> DataFrame:
+    return reports.views_to_applies_conversion(clean_postings(spark, root))
+
+
+def entry_roles_requiring_experience(spark: SparkSession, root: str) -> DataFrame:
+    return reports.entry_roles_requiring_experience(clean_postings(spark, root))
+
+
+def monthly_company_hiring(spark: SparkSession, root: str) -> DataFrame:
+    return reports.monthly_company_hiring(clean_postings(spark, root))
+
+
+def new_company_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return reports.new_company_cohorts(clean_postings(spark, root))
+
+
+def work_type_remote_share(spark: SparkSession, root: str) -> DataFrame:
+    return reports.work_type_remote_share(clean_postings(spark, root))
+
+
+def state_entry_share(spark: SparkSession, root: str) -> DataFrame:
+    return reports.state_entry_share(clean_postings(spark, root))
+
+
+def skill_count_by_seniority(spark: SparkSession, root: str) -> DataFrame:
+    return reports.skill_count_by_seniority(unified_jobs(spark, root))
