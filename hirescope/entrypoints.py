@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirescope.plans import models, reports
+from hirescope.plans import industries, models, quality, reports, sketches, skills, survey
 from hirescope.sources.tables import Tables
 
 
@@ -151,3 +151,124 @@ def state_entry_share(spark: SparkSession, root: str) -> DataFrame:
 
 def skill_count_by_seniority(spark: SparkSession, root: str) -> DataFrame:
     return reports.skill_count_by_seniority(unified_jobs(spark, root))
+
+
+# --- data quality ------------------------------------------------------------
+
+def posting_validation_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    return quality.posting_validation(Tables(spark, root).job_postings)
+
+
+def duplicate_posting_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_posting_report(Tables(spark, root).job_postings)
+
+
+def column_null_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.column_null_profile(Tables(spark, root).job_postings)
+
+
+def negative_listing_duration_check(spark: SparkSession, root: str) -> DataFrame:
+    return quality.negative_listing_duration_check(unified_jobs(spark, root))
+
+
+def orphan_skill_rows(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.orphan_skill_rows(t.job_skills, t.job_postings)
+
+
+def posting_day_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return quality.posting_day_gaps(clean_postings(spark, root))
+
+
+def posting_link_coverage(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.posting_link_coverage(t.job_postings, t.job_skills, t.job_industries)
+
+
+def company_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    return quality.company_name_variants(Tables(spark, root).job_postings)
+
+
+def repost_detection(spark: SparkSession, root: str) -> DataFrame:
+    return quality.repost_detection(clean_postings(spark, root))
+
+
+# --- skills, industries and companies ---------------------------------------------
+
+def skill_code_normalization(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return skills.skill_code_normalization(t.job_skills, t.skill_names)
+
+
+def skill_demand_by_seniority(spark: SparkSession, root: str) -> DataFrame:
+    t, _, jobs = _staged(spark, root)
+    return skills.skill_demand_by_seniority(jobs, t.job_skills, t.skill_names)
+
+
+def skill_pair_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    t, _, jobs = _staged(spark, root)
+    return skills.skill_pair_cooccurrence(jobs, t.job_skills)
+
+
+def approx_top_skills(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return skills.approx_top_skills(Tables(spark, root).job_skills, k)
+
+
+def industry_mix_of_tech_postings(spark: SparkSession, root: str) -> DataFrame:
+    t, _, jobs = _staged(spark, root)
+    return industries.industry_mix_of_tech_postings(jobs, t.job_industries, t.industry_names)
+
+
+def industry_entry_competition(spark: SparkSession, root: str) -> DataFrame:
+    t, _, jobs = _staged(spark, root)
+    return industries.industry_entry_competition(jobs, t.job_industries, t.industry_names)
+
+
+def company_size_ghost_rate(spark: SparkSession, root: str) -> DataFrame:
+    t, _, jobs = _staged(spark, root)
+    return industries.company_size_ghost_rate(jobs, t.companies)
+
+
+# --- developer survey ----------------------------------------------------------
+
+def ai_adoption_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return survey.ai_adoption_by_year(Tables(spark, root).survey_responses)
+
+
+def ai_sentiment_by_experience(spark: SparkSession, root: str) -> DataFrame:
+    return survey.ai_sentiment_by_experience(Tables(spark, root).survey_responses)
+
+
+def survey_language_popularity(spark: SparkSession, root: str) -> DataFrame:
+    return survey.survey_language_popularity(Tables(spark, root).survey_responses)
+
+
+def survey_webframe_popularity(spark: SparkSession, root: str) -> DataFrame:
+    return survey.survey_webframe_popularity(Tables(spark, root).survey_responses)
+
+
+def ai_tools_usage_by_country(spark: SparkSession, root: str) -> DataFrame:
+    return survey.ai_tools_usage_by_country(Tables(spark, root).survey_responses)
+
+
+def survey_country_profile(spark: SparkSession, root: str) -> DataFrame:
+    return survey.survey_country_profile(Tables(spark, root).survey_responses)
+
+
+def framework_demand_vs_usage(spark: SparkSession, root: str) -> DataFrame:
+    t, _, jobs = _staged(spark, root)
+    return survey.framework_demand_vs_usage(jobs, t.survey_responses)
+
+
+# --- sketches and samples -------------------------------------------------------
+
+def approx_distinct_companies_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_distinct_companies_by_day(clean_postings(spark, root))
+
+
+def approx_applicant_quantiles_by_seniority(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_applicant_quantiles_by_seniority(unified_jobs(spark, root))
+
+
+def stratified_posting_sample(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    return sketches.stratified_posting_sample(clean_postings(spark, root), fraction, seed)
