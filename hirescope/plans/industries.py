@@ -14,6 +14,7 @@ from hirescope import rules
 from hirescope.functions.classify import threshold_flag
 from hirescope.functions.scalars import count_where, percent
 from hirescope.plans.models import ghost_eligible
+from hirescope.plans.models import UNIFIED_JOBS_SQL
 
 
 def _industry_pairs(industries: DataFrame) -> DataFrame:
@@ -92,3 +93,37 @@ def company_size_ghost_rate(jobs: DataFrame, companies: DataFrame, min_applicant
         "company_size", "eligible_postings", "ghost_postings",
         percent("ghost_postings", "eligible_postings").alias("ghost_pct"), "companies",
     )
+
+
+# --- reference SQL (DuckDB) over the raw tables, used to test the reports ---
+
+
+INDUSTRY_MIX_OF_TECH_POSTINGS_SQL = f"""
+WITH j AS (SELECT * FROM ({UNIFIED_JOBS_SQL}) WHERE is_tech_role),
+     i AS (SELECT DISTINCT job_id, industry_id FROM job_industries)
+SELECT i.industry_id, n.industry_name, count(*) AS tech_postings,
+       count(*) FILTER (WHERE seniority_category = 'Entry Level') AS entry_postings,
+       round(count(*) FILTER (WHERE seniority_category = 'Entry Level') / count(*) * 100, 1) AS entry_pct
+FROM j JOIN i USING (job_id) LEFT JOIN industry_names n ON n.industry_id = i.industry_id
+GROUP BY i.industry_id, n.industry_name
+"""
+
+INDUSTRY_ENTRY_COMPETITION_SQL = f"""
+WITH j AS (SELECT * FROM ({UNIFIED_JOBS_SQL})
+           WHERE is_tech_role AND seniority_category = 'Entry Level' AND applicant_count IS NOT NULL),
+     i AS (SELECT DISTINCT job_id, industry_id FROM job_industries)
+SELECT i.industry_id, n.industry_name, count(*) AS entry_postings, round(avg(applicant_count), 1) AS avg_applicants,
+       round(count(*) FILTER (WHERE applicant_count >= 50) / count(*) * 100, 1) AS ghost_pct
+FROM j JOIN i USING (job_id) LEFT JOIN industry_names n ON n.industry_id = i.industry_id
+GROUP BY i.industry_id, n.industry_name HAVING count(*) >= 2
+"""
+
+COMPANY_SIZE_GHOST_RATE_SQL = f"""
+WITH j AS (SELECT * FROM ({UNIFIED_JOBS_SQL})
+           WHERE is_tech_role AND data_source = 'linkedin_2023_2024' AND applicant_count IS NOT NULL)
+SELECT c.company_size, count(*) AS eligible_postings, count(*) FILTER (WHERE applicant_count >= 50) AS ghost_postings,
+       round(count(*) FILTER (WHERE applicant_count >= 50) / count(*) * 100, 1) AS ghost_pct,
+       count(DISTINCT c.company_id) AS companies
+FROM j LEFT JOIN companies c ON CAST(c.company_id AS DOUBLE) = j.company_id
+GROUP BY c.company_size
+"""

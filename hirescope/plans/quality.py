@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from hirescope.functions.scalars import percent
 from hirescope.functions.text import is_blank, name_key, trimmed_lower
 from hirescope.sources.tables import POSTING_COLUMNS
+from hirescope.plans.models import CLEAN_POSTINGS_SQL, UNIFIED_JOBS_SQL
 
 POSTING_NAMES = [n for n, _ in POSTING_COLUMNS]
 
@@ -201,3 +202,97 @@ def repost_detection(clean: DataFrame) -> DataFrame:
         F.max("_hi").alias("last_posted"),
     )
     return per_role.where(F.col("distinct_jobs") >= 2)
+
+
+# --- reference SQL (DuckDB) over the raw tables, used to test the checks ---
+
+
+# Unicode white space, spelled out so the reference engine trims the same set.
+_WS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def _sql_strip(col: str) -> str:
+    return f"regexp_replace({col}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _sql_key(col: str) -> str:
+    return f"lower(regexp_replace({_sql_strip(col)}, '{_WS}+', ' ', 'g'))"
+
+
+_COLS = ", ".join(POSTING_NAMES)
+
+POSTING_VALIDATION_QUARANTINE_SQL = f"""
+SELECT {_COLS}, r AS reasons, len(r) = 0 AS is_valid FROM (
+  SELECT *, list_filter([
+      CASE WHEN title IS NULL THEN 'null_title' END,
+      CASE WHEN formatted_experience_level IS NULL THEN 'null_experience_level' END,
+      CASE WHEN original_listed_time IS NULL THEN 'null_listed_time' END,
+      CASE WHEN expiry < original_listed_time THEN 'expiry_before_listing' END,
+      CASE WHEN applies < 0 OR views < 0 THEN 'negative_count' END,
+      CASE WHEN applies <> floor(applies) OR views <> floor(views) THEN 'fractional_count' END],
+    lambda x: x IS NOT NULL) AS r
+  FROM job_postings)
+"""
+
+DUPLICATE_POSTING_REPORT_SQL = f"""
+SELECT job_id, count(*) AS row_count,
+       (SELECT count(*) FROM (SELECT DISTINCT {_COLS} FROM job_postings d WHERE d.job_id = p.job_id)) AS distinct_versions,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT {_COLS} FROM job_postings d WHERE d.job_id = p.job_id))
+         AS exact_repeats,
+       min(listed_time) AS first_listed_time, max(listed_time) AS last_listed_time
+FROM job_postings p GROUP BY job_id HAVING count(*) >= 2
+"""
+
+COLUMN_NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS column_name, count(*) AS total_rows, count(*) FILTER (WHERE {name} IS NULL) AS null_count,
+        {"count(*) FILTER (WHERE regexp_full_match(" + name + ", '" + _WS + "*'))" if isinstance(dtype, T.StringType) else "0"}
+          AS blank_count,
+        count(DISTINCT {name}) AS distinct_count,
+        CASE WHEN count(*) = 0 THEN NULL ELSE round(count(*) FILTER (WHERE {name} IS NULL) / count(*) * 100, 2) END
+          AS null_pct
+      FROM job_postings"""
+    for name, dtype in POSTING_COLUMNS
+)
+
+NEGATIVE_LISTING_DURATION_CHECK_SQL = f"""
+SELECT job_id, company_name, posted_date, expiry_date, days_listed FROM ({UNIFIED_JOBS_SQL}) WHERE days_listed < 0
+"""
+
+ORPHAN_SKILL_ROWS_SQL = """
+SELECT job_id, skill_abr FROM job_skills s
+WHERE job_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM job_postings p WHERE p.job_id = s.job_id)
+"""
+
+POSTING_DAY_GAPS_SQL = f"""
+WITH d AS (SELECT DISTINCT posted_date FROM ({CLEAN_POSTINGS_SQL}) WHERE posted_date IS NOT NULL)
+SELECT CAST(x AS DATE) AS missing_date
+FROM range((SELECT min(posted_date) FROM d), (SELECT max(posted_date) FROM d) + 1, INTERVAL 1 DAY) r(x)
+WHERE CAST(x AS DATE) NOT IN (SELECT posted_date FROM d)
+"""
+
+POSTING_LINK_COVERAGE_SQL = """
+WITH ids AS (SELECT DISTINCT job_id FROM job_postings),
+     f AS (SELECT job_id,
+                  NOT EXISTS (SELECT 1 FROM job_skills s WHERE s.job_id = ids.job_id AND s.skill_abr IS NOT NULL) AS ns,
+                  NOT EXISTS (SELECT 1 FROM job_industries i WHERE i.job_id = ids.job_id) AS ni
+           FROM ids)
+SELECT count(*) AS distinct_postings, count(*) FILTER (WHERE ns) AS without_skills,
+       count(*) FILTER (WHERE ni) AS without_industries, count(*) FILTER (WHERE ns AND ni) AS without_both
+FROM f
+"""
+
+COMPANY_NAME_VARIANTS_SQL = f"""
+WITH r AS (SELECT {_sql_key('company_name')} AS k, company_name, company_id
+           FROM job_postings WHERE company_name IS NOT NULL)
+SELECT k AS normalized_name, list_sort(list_distinct(list(company_name))) AS spellings, count(*) AS postings,
+       list_sort(list_distinct(list(CAST(company_id AS BIGINT)) FILTER (WHERE company_id IS NOT NULL))) AS company_ids
+FROM r GROUP BY k HAVING count(DISTINCT company_name) >= 2
+"""
+
+REPOST_DETECTION_SQL = f"""
+SELECT lower({_sql_strip('company_name')}) AS company_key, lower({_sql_strip('job_title')}) AS title_key,
+       lower({_sql_strip('location')}) AS location_key, count(DISTINCT job_id) AS distinct_jobs,
+       count(*) AS postings, min(posted_date) AS first_posted, max(posted_date) AS last_posted
+FROM ({CLEAN_POSTINGS_SQL}) WHERE company_name IS NOT NULL
+GROUP BY ALL HAVING count(DISTINCT job_id) >= 2
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hirescope.functions.scalars import percent
 from hirescope.functions.text import normalized_codes
+from hirescope.plans.models import UNIFIED_JOBS_SQL
 
 
 def skill_pieces(skills: DataFrame) -> DataFrame:
@@ -101,3 +102,49 @@ def approx_top_skills(skills: DataFrame, k: int = 10) -> DataFrame:
     counts = skill_pieces(skills).groupBy("code").agg(F.count(F.lit(1)).alias("estimated_rows"))
     order = [F.col("estimated_rows").desc(), F.col("code").asc()]
     return top_k(counts, order, k).select("rank", "code", "estimated_rows")
+
+
+# --- reference SQL (DuckDB) over the raw tables, used to test the reports ---
+
+
+_WS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+SKILL_PIECES_SQL = f"""
+SELECT job_id, code FROM (
+  SELECT job_id, upper(regexp_replace(unnest(string_split(skill_abr, ';')), '^{_WS}+|{_WS}+$', '', 'g')) AS code
+  FROM job_skills WHERE skill_abr IS NOT NULL)
+WHERE code <> ''
+"""
+
+SKILL_CODE_NORMALIZATION_SQL = f"""
+SELECT p.code, count(*) AS piece_rows, count(DISTINCT p.job_id) AS postings, n.skill_name,
+       n.skill_name IS NOT NULL AS known
+FROM ({SKILL_PIECES_SQL}) p LEFT JOIN skill_names n ON n.skill_abr = p.code
+GROUP BY p.code, n.skill_name
+"""
+
+SKILL_DEMAND_BY_SENIORITY_SQL = f"""
+WITH j AS (SELECT * FROM ({UNIFIED_JOBS_SQL}) WHERE is_tech_role),
+     c AS (SELECT DISTINCT job_id, code FROM ({SKILL_PIECES_SQL}) WHERE job_id IS NOT NULL),
+     d AS (SELECT j.seniority_category, c.code AS skill_abr, count(*) AS postings FROM j JOIN c USING (job_id)
+           GROUP BY ALL),
+     t AS (SELECT seniority_category, count(*) AS n FROM j GROUP BY ALL)
+SELECT d.seniority_category, d.skill_abr, s.skill_name, d.postings, round(d.postings / t.n * 100, 1) AS pct_of_category
+FROM d JOIN t USING (seniority_category) LEFT JOIN skill_names s ON s.skill_abr = d.skill_abr
+"""
+
+SKILL_PAIR_COOCCURRENCE_SQL = f"""
+WITH t AS (SELECT DISTINCT job_id FROM ({UNIFIED_JOBS_SQL}) WHERE is_tech_role),
+     c AS (SELECT DISTINCT job_id, code FROM ({SKILL_PIECES_SQL}) WHERE job_id IN (SELECT job_id FROM t)),
+     s AS (SELECT code, count(*) AS n FROM c GROUP BY code),
+     p AS (SELECT a.code AS code_a, b.code AS code_b, count(*) AS jobs_both
+           FROM c a JOIN c b ON a.job_id = b.job_id AND a.code < b.code GROUP BY ALL)
+SELECT code_a, code_b, jobs_both, sa.n AS jobs_a, sb.n AS jobs_b,
+       jobs_both * (SELECT count(*) FROM t) / (sa.n * sb.n) AS lift
+FROM p JOIN s sa ON sa.code = code_a JOIN s sb ON sb.code = code_b
+"""
+
+APPROX_TOP_SKILLS_EXACT_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, code) AS BIGINT) AS rank, code, count(*) AS estimated_rows
+FROM ({SKILL_PIECES_SQL}) GROUP BY code ORDER BY rank LIMIT 10
+"""

@@ -15,6 +15,7 @@ from hirescope import rules
 from hirescope.functions.scalars import count_where, percent, survey_year_from_file
 from hirescope.functions.text import split_pieces
 from hirescope.operators.relational import attach_scalar
+from hirescope.plans.models import UNIFIED_JOBS_SQL
 
 
 def professional_answers(raw: DataFrame) -> DataFrame:
@@ -131,3 +132,84 @@ def framework_demand_vs_usage(jobs: DataFrame, raw_survey: DataFrame, frameworks
         "framework", "postings", percent("postings", "_tech").alias("posting_pct"),
         "developers", percent("developers", "_devs").alias("developer_pct"),
     )
+
+
+# --- reference SQL (DuckDB) over the raw tables, used to test the reports ---
+
+
+_PRO_SQL = f"""
+SELECT *, CAST(regexp_extract(source_file, '(\\d{{4}})', 1) AS BIGINT) AS survey_year
+FROM survey_responses WHERE MainBranch = '{rules.PROFESSIONAL_BRANCH}'
+"""
+
+AI_ADOPTION_BY_YEAR_SQL = f"""
+SELECT survey_year, count(*) AS respondents, count(AISelect) AS answered,
+       count(*) FILTER (WHERE AISelect = 'Yes') AS using_ai,
+       CASE WHEN count(AISelect) = 0 THEN NULL
+            ELSE round(count(*) FILTER (WHERE AISelect = 'Yes') / count(AISelect) * 100, 1) END AS using_pct
+FROM ({_PRO_SQL}) GROUP BY survey_year
+"""
+
+AI_SENTIMENT_BY_EXPERIENCE_SQL = f"""
+WITH r AS (SELECT survey_year, AISent AS ai_sentiment,
+                  CASE WHEN YearsCodePro = 'Less than 1 year' THEN 0 WHEN YearsCodePro = 'More than 50 years' THEN 51
+                       WHEN regexp_full_match(YearsCodePro, '[0-9]+') THEN TRY_CAST(YearsCodePro AS BIGINT) END AS y
+           FROM ({_PRO_SQL}) WHERE AISent IS NOT NULL),
+     b AS (SELECT survey_year, ai_sentiment,
+                  CASE WHEN y BETWEEN 0 AND 2 THEN '0-2' WHEN y BETWEEN 3 AND 5 THEN '3-5'
+                       WHEN y BETWEEN 6 AND 10 THEN '6-10' WHEN y BETWEEN 11 AND 20 THEN '11-20'
+                       WHEN y >= 21 THEN '21+' ELSE 'unknown' END AS experience_band FROM r),
+     g AS (SELECT survey_year, experience_band, ai_sentiment, count(*) AS respondents FROM b GROUP BY ALL)
+SELECT survey_year, experience_band, ai_sentiment, respondents,
+       round(respondents / sum(respondents) OVER (PARTITION BY survey_year, experience_band) * 100, 1) AS pct_of_band
+FROM g
+"""
+
+
+def _popularity_sql(column: str, name: str) -> str:
+    return f"""
+WITH p AS ({_PRO_SQL}),
+     k AS (SELECT survey_year, count(*) AS kept FROM p GROUP BY ALL),
+     i AS (SELECT survey_year, unnest(list_distinct(list_filter(string_split({column}, ';'), lambda x: x <> '')))
+                  AS {name} FROM p),
+     c AS (SELECT survey_year, {name}, count(*) AS respondents FROM i GROUP BY ALL)
+SELECT c.survey_year, {name}, respondents, round(respondents / kept * 100, 1) AS pct_of_respondents,
+       CAST(dense_rank() OVER (PARTITION BY c.survey_year ORDER BY respondents DESC) AS BIGINT) AS rank
+FROM c JOIN k USING (survey_year)
+"""
+
+
+SURVEY_LANGUAGE_POPULARITY_SQL = _popularity_sql("LanguageHaveWorkedWith", "language")
+SURVEY_WEBFRAME_POPULARITY_SQL = _popularity_sql("WebframeHaveWorkedWith", "framework")
+
+AI_TOOLS_USAGE_BY_COUNTRY_SQL = f"""
+WITH u AS (SELECT * FROM ({_PRO_SQL}) WHERE AISelect = 'Yes'),
+     n AS (SELECT Country, count(*) AS users FROM u GROUP BY Country),
+     t AS (SELECT Country, unnest(list_distinct(list_filter(string_split(AIToolCurrently_Using, ';'),
+                                                           lambda x: x <> ''))) AS tool FROM u),
+     c AS (SELECT Country, tool, count(*) AS users FROM t GROUP BY ALL)
+SELECT c.Country, c.tool, c.users, round(c.users / n.users * 100, 1) AS pct_of_ai_users
+FROM c JOIN n ON c.Country IS NOT DISTINCT FROM n.Country
+"""
+
+SURVEY_COUNTRY_PROFILE_SQL = f"""
+SELECT CAST(regexp_extract(source_file, '(\\d{{4}})', 1) AS BIGINT) AS survey_year, Country, count(*) AS respondents,
+       count(*) FILTER (WHERE MainBranch = '{rules.PROFESSIONAL_BRANCH}') AS professionals,
+       round(count(*) FILTER (WHERE MainBranch = '{rules.PROFESSIONAL_BRANCH}') / count(*) * 100, 1) AS professional_pct
+FROM survey_responses GROUP BY ALL
+"""
+
+FRAMEWORK_DEMAND_VS_USAGE_SQL = f"""
+WITH f(framework, term) AS (VALUES {", ".join(f"('{n}', '{t}')" for n, t in rules.FRAMEWORK_TITLE_TERMS)}),
+     j AS (SELECT job_title FROM ({UNIFIED_JOBS_SQL}) WHERE is_tech_role),
+     p AS ({_PRO_SQL}),
+     s AS (SELECT * FROM p WHERE survey_year = (SELECT max(survey_year) FROM p))
+SELECT framework,
+       (SELECT count(*) FROM j WHERE contains(lower(job_title), term)) AS postings,
+       round((SELECT count(*) FROM j WHERE contains(lower(job_title), term)) / nullif((SELECT count(*) FROM j), 0) * 100, 1)
+         AS posting_pct,
+       (SELECT count(*) FROM s WHERE list_contains(string_split(WebframeHaveWorkedWith, ';'), framework)) AS developers,
+       round((SELECT count(*) FROM s WHERE list_contains(string_split(WebframeHaveWorkedWith, ';'), framework))
+             / nullif((SELECT count(*) FROM s), 0) * 100, 1) AS developer_pct
+FROM f
+"""
