@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirescope.plans import industries, models, quality, reports, sketches, skills, survey
+from hirescope.plans import industries, ingest, models, quality, refresh, reports, sketches, skills, survey
 from hirescope.sources.tables import Tables
+from hirescope.workspace import run_folder
 
 
 def _staged(spark: SparkSession, root: str):
@@ -272,3 +273,48 @@ def approx_applicant_quantiles_by_seniority(spark: SparkSession, root: str) -> D
 
 def stratified_posting_sample(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     return sketches.stratified_posting_sample(clean_postings(spark, root), fraction, seed)
+
+
+# --- ingest, lake copies and written marts -----------------------------------------
+# These jobs write; each call gets a fresh folder under the shared root.
+
+def ingest_postings_export(spark: SparkSession, root: str) -> DataFrame:
+    run = run_folder(spark, "ingest_postings")
+    return ingest.ingest_postings_export(spark, Tables(spark, root).landed_files, f"{run}/lake", f"{run}/raw_postings")
+
+
+def ingest_skills_export(spark: SparkSession, root: str) -> DataFrame:
+    run = run_folder(spark, "ingest_skills")
+    return ingest.ingest_skills_export(spark, Tables(spark, root).landed_files, f"{run}/lake", f"{run}/raw_skills")
+
+
+def ingest_survey_archives(spark: SparkSession, root: str) -> DataFrame:
+    run = run_folder(spark, "ingest_survey")
+    return ingest.ingest_survey_archives(spark, Tables(spark, root).landed_files, f"{run}/lake", f"{run}/raw_survey")
+
+
+def ingest_file_audit(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.ingest_file_audit(Tables(spark, root).landed_files)
+
+
+def source_freshness_check(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    when = F.current_timestamp() if as_of is None else as_of
+    return ingest.source_freshness_check(Tables(spark, root).job_postings, when)
+
+
+def land_raw_exports(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    tables = {"job_postings": t.job_postings, "job_skills": t.job_skills, "job_industries": t.job_industries}
+    return ingest.land_raw_exports(tables, f"{run_folder(spark, 'land_raw')}/lake")
+
+
+def refresh_job_market_marts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return refresh.refresh_job_market_marts(t.job_postings, t.job_skills, f"{run_folder(spark, 'marts')}/marts")
+
+
+def end_to_end_files_to_marts(spark: SparkSession, root: str) -> DataFrame:
+    run = run_folder(spark, "end_to_end")
+    return refresh.end_to_end_files_to_marts(spark, Tables(spark, root).landed_files, f"{run}/lake", f"{run}/warehouse")
