@@ -9,9 +9,11 @@ session's shared ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirescope.plans import industries, ingest, models, quality, refresh, reports, sketches, skills, survey
 from hirescope.sources.tables import Tables
+from hirescope.streaming import file_ingest, live_marts
 from hirescope.workspace import run_folder
 
 
@@ -298,8 +300,6 @@ def ingest_file_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_freshness_check(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    from pyspark.sql import functions as F
-
     when = F.current_timestamp() if as_of is None else as_of
     return ingest.source_freshness_check(Tables(spark, root).job_postings, when)
 
@@ -318,3 +318,45 @@ def refresh_job_market_marts(spark: SparkSession, root: str) -> DataFrame:
 def end_to_end_files_to_marts(spark: SparkSession, root: str) -> DataFrame:
     run = run_folder(spark, "end_to_end")
     return refresh.end_to_end_files_to_marts(spark, Tables(spark, root).landed_files, f"{run}/lake", f"{run}/warehouse")
+
+
+def postings_upsert_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the postings month by month of listing (their arrival order), then
+    merge the first month again, which must change nothing."""
+    raw = Tables(spark, root).job_postings
+    month = F.date_format(F.timestamp_millis(F.col("listed_time").cast("long")), "yyyy-MM")
+    months = [r[0] for r in raw.select(month.alias("m")).distinct().orderBy("m").collect()]
+    batches = [(f"listed-{m}", raw.where(month == m)) for m in months]
+    table = f"{run_folder(spark, 'current_postings')}/current_postings"
+    return ingest.postings_upsert_merge(spark, batches + batches[:1], table)
+
+
+# --- streaming ---------------------------------------------------------------------
+# Each call streams the given table (or landed files) to completion with an
+# available-now trigger and returns the served result.
+
+def streaming_daily_tech_counts(spark: SparkSession, root: str) -> DataFrame:
+    run = run_folder(spark, "stream_daily_counts")
+    q = live_marts.start_daily_tech_counts(spark, Tables(spark, root).path("job_postings"),
+                                           f"{run}/checkpoint", f"{run}/served")
+    q.awaitTermination()
+    return spark.read.parquet(f"{run}/served")
+
+
+def streaming_company_ghost_state(spark: SparkSession, root: str) -> DataFrame:
+    run = run_folder(spark, "stream_ghost_state")
+    q = live_marts.start_company_ghost_state(spark, Tables(spark, root).path("job_postings"),
+                                             f"{run}/checkpoint", f"{run}/state")
+    q.awaitTermination()
+    return live_marts.ghost_mart_from_state(live_marts.read_state(spark, f"{run}/state"))
+
+
+def stream_postings_ingest_restart(spark: SparkSession, root: str) -> DataFrame:
+    from hirescope.sources import landing
+
+    run = run_folder(spark, "stream_postings_ingest")
+    files = Tables(spark, root).landed_files.where(F.col("path").rlike(ingest.POSTINGS_FILES))
+    landing.land_files(files, f"{run}/landing").collect()
+    q = file_ingest.start_postings_file_ingest(spark, f"{run}/landing", f"{run}/checkpoint", f"{run}/raw")
+    q.awaitTermination()
+    return file_ingest.read_ingested(spark, f"{run}/raw")
