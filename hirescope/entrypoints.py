@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirescope.plans import industries, ingest, models, quality, refresh, reports, sketches, skills, survey
+from hirescope.plans import companies, industries, ingest, models, quality, refresh, reports, sketches, skills, survey
 from hirescope.sources.tables import Tables
 from hirescope.streaming import file_ingest, live_marts
 from hirescope.workspace import run_folder
@@ -360,3 +360,14 @@ def stream_postings_ingest_restart(spark: SparkSession, root: str) -> DataFrame:
     q = file_ingest.start_postings_file_ingest(spark, f"{run}/landing", f"{run}/checkpoint", f"{run}/raw")
     q.awaitTermination()
     return file_ingest.read_ingested(spark, f"{run}/raw")
+
+
+# --- companies, near copies and learned models ----------------------------------
+
+def company_identity_resolution(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return companies.company_identity_resolution(t.job_postings, t.companies)
+
+
+def description_near_duplicate_postings(spark: SparkSession, root: str) -> DataFrame:
+    return companies.description_near_duplicate_postings(clean_postings(spark, root))
