@@ -11,7 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirescope.plans import companies, industries, ingest, models, quality, refresh, reports, sketches, skills, survey
+from hirescope.plans import (
+    companies,
+    industries,
+    ingest,
+    learning,
+    models,
+    quality,
+    refresh,
+    reports,
+    sketches,
+    skills,
+    survey,
+)
 from hirescope.sources.tables import Tables
 from hirescope.streaming import file_ingest, live_marts
 from hirescope.workspace import run_folder
@@ -371,3 +383,14 @@ def company_identity_resolution(spark: SparkSession, root: str) -> DataFrame:
 
 def description_near_duplicate_postings(spark: SparkSession, root: str) -> DataFrame:
     return companies.description_near_duplicate_postings(clean_postings(spark, root))
+
+
+def seniority_label_imputation(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    model_path = f"{run_folder(spark, 'seniority_model')}/model"
+    return learning.seniority_label_imputation(clean_postings(spark, root), seed, model_path)
+
+
+def applicant_demand_model(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    t, _, jobs = _staged(spark, root)
+    model_path = f"{run_folder(spark, 'demand_model')}/model"
+    return learning.applicant_demand_model(jobs, t.companies, seed, model_path)
