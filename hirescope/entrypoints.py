@@ -394,3 +394,7 @@ def applicant_demand_model(spark: SparkSession, root: str, seed: int = 42) -> Da
     t, _, jobs = _staged(spark, root)
     model_path = f"{run_folder(spark, 'demand_model')}/model"
     return learning.applicant_demand_model(jobs, t.companies, seed, model_path)
+
+
+def survey_schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.survey_schema_drift_report(Tables(spark, root).landed_files)

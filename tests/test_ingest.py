@@ -233,3 +233,26 @@ def test_refresh_replaces_marts_and_drops_stale_dates(spark, sf001):
     refresh.refresh_job_market_marts(fewer, t.job_skills, marts)
     latest = refresh.read_mart(spark, marts, "seniority_trends").agg(F.max("posted_date")).first()[0]
     assert latest < dt.date(2024, 3, 1)
+
+
+def test_survey_schema_drift_matches_headers(spark, sf001):
+    t = Tables(spark, sf001)
+    seen = {}
+    for r in t.landed_files.collect():
+        if not r["path"].endswith(".zip"):
+            continue
+        year = int(r["path"][-8:-4])
+        member = zipfile.ZipFile(io.BytesIO(bytes(r["content"]))).read("survey_results_public.csv")
+        names = member.split(b"\n", 1)[0].decode().replace(" ", "_").split(",")
+        for i, n in enumerate(names, start=1):
+            pos, files = seen.get((year, n), (None, 0))
+            seen[(year, n)] = (i if pos is None else min(pos, i), files + 1)
+    years = {y for y, _ in seen}
+    cols = {c for _, c in seen}
+    expected = sorted(
+        (y, c, (y, c) in seen, seen.get((y, c), (None, 0))[0], seen.get((y, c), (None, 0))[1])
+        for y in years for c in cols
+    )
+    got = sorted(tuple(r) for r in ingest.survey_schema_drift_report(t.landed_files).collect())
+    assert got == expected
+    assert ("AIToolCurrently_Using" in cols) and (2022, "AISelect", False, None, 0) in got
