@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
 BATCHES = "_batches"
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = 32
 
 
 def bucket_of(key: str, buckets: int):
@@ -36,6 +36,27 @@ def _delete(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
+def _write_buckets(merged: DataFrame, table_path: str) -> None:
+    """Replace the buckets present in ``merged``, one file per bucket.
+
+    The rows are first written to a staging folder (the table's touched
+    buckets are inputs of ``merged``, and a folder cannot be overwritten
+    while it is read), then moved into place by dynamic partition overwrite;
+    the staging folder, made by this call, is removed afterwards.
+    """
+    spark = merged.sparkSession
+    staging = f"{table_path.rstrip('/')}__staging-{uuid.uuid4().hex[:12]}"
+    merged.repartition(F.col(BUCKET)).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+    (
+        spark.read.parquet(staging)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(table_path)
+    )
+    _delete(spark, staging)
+
+
 def merge_latest(
     table_path: str,
     batch: DataFrame,
@@ -84,16 +105,7 @@ def merge_latest(
         F.coalesce(F.col(BUCKET), F.col("_ob")).alias(BUCKET),
     ).select("_rec.*", "versions", BATCHES, BUCKET)
 
-    staging = f"{table_path.rstrip('/')}__staging-{uuid.uuid4().hex[:12]}"
-    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(table_path)
-    )
-    _delete(spark, staging)
+    _write_buckets(merged, table_path)
 
 
 def read_merged(spark: SparkSession, table_path: str, columns: Sequence[str]) -> DataFrame:
@@ -116,13 +128,4 @@ def replace_by_key(table_path: str, updates: DataFrame, key: str, buckets: int =
         merged = kept.unionByName(incoming)
     else:
         merged = incoming
-    staging = f"{table_path.rstrip('/')}__staging-{uuid.uuid4().hex[:12]}"
-    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(table_path)
-    )
-    _delete(spark, staging)
+    _write_buckets(merged, table_path)

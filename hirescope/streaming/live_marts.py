@@ -101,7 +101,7 @@ def ghost_mart_from_state(state: DataFrame, min_postings: int = rules.MIN_COMPAN
 
 def start_company_ghost_state(
     spark: SparkSession, source: str, checkpoint: str, state_table: str,
-    max_files_per_trigger: int = 1, available_now: bool = True, buckets: int = 64,
+    max_files_per_trigger: int = 1, available_now: bool = True, buckets: int = 32,
 ) -> StreamingQuery:
     """Keep ``state_table`` holding each company's running sums.
 
