@@ -398,3 +398,20 @@ def applicant_demand_model(spark: SparkSession, root: str, seed: int = 42) -> Da
 
 def survey_schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
     return ingest.survey_schema_drift_report(Tables(spark, root).landed_files)
+
+
+# --- reports that accompany the jobs above ------------------------------------
+
+def validation_reason_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Write valid and quarantined postings to their tables; rows per reason."""
+    run = run_folder(spark, "validated_postings")
+    tagged = quality.posting_validation(Tables(spark, root).job_postings)
+    return quality.write_validated(tagged, f"{run}/valid", f"{run}/quarantine")
+
+
+def seniority_model_evaluation(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    return learning.seniority_model_report(clean_postings(spark, root), seed)
+
+
+def applicant_demand_evaluation(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    return learning.applicant_demand_report(applicant_demand_model(spark, root, seed))

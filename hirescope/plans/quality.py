@@ -54,17 +54,22 @@ def write_validated(tagged: DataFrame, valid_path: str, quarantine_path: str) ->
     The tagged rows are written once, partitioned by validity, and both
     tables and the counts are read back from that single write.
     """
-    staged = tagged.withColumn("_valid", F.col("is_valid"))
-    staged.write.mode("overwrite").partitionBy("_valid").parquet(quarantine_path + "__staged")
     spark = tagged.sparkSession
-    back = spark.read.parquet(quarantine_path + "__staged")
-    back.where(F.col("_valid")).select(*POSTING_NAMES).write.mode("overwrite").parquet(valid_path)
-    back.where(~F.col("_valid")).select(*POSTING_NAMES, "reasons").write.mode("overwrite").parquet(quarantine_path)
+    staged = f"{quarantine_path.rstrip('/')}__staged"
+    tagged.withColumn("_valid", F.col("is_valid").cast("int")).write.mode("overwrite").partitionBy("_valid").parquet(staged)
+    back = spark.read.parquet(staged)
+    back.where(F.col("_valid") == 1).select(*POSTING_NAMES).write.mode("overwrite").parquet(valid_path)
+    back.where(F.col("_valid") == 0).select(*POSTING_NAMES, "reasons").write.mode("overwrite").parquet(quarantine_path)
+    from hirescope.operators.keyed_merge import _delete
+
+    _delete(spark, staged)
+    order = F.create_map(*[x for i, (code, _) in enumerate(validation_reasons()) for x in (F.lit(code), F.lit(i))])
     return (
         spark.read.parquet(quarantine_path)
         .select(F.explode("reasons").alias("reason"))
         .groupBy("reason")
         .agg(F.count(F.lit(1)).alias("rows"))
+        .orderBy(order[F.col("reason")])
     )
 
 
