@@ -15,6 +15,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _sql_literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _sql_any(var: str, terms: list[str]) -> str:
+    if not terms:
+        return "false"
+    return "(" + " OR ".join(f"contains({var}, {_sql_literal(t)})" for t in terms) + ")"
+
+
 def keyword_classify(
     text: Column | str,
     include: Iterable[str] = rules.TECH_INCLUDE_TERMS,
@@ -24,14 +34,19 @@ def keyword_classify(
 
     Plain substring matching, no word boundaries; never NULL. The text is
     lower-cased once and bound to a lambda variable, so the many `contains`
-    tests share one `lower` call.
+    tests share one `lower` call. For a column given by name the rule is
+    written as one SQL expression, which the JVM parses in a single call.
     """
     include, exclude = list(include), list(exclude)
+    if isinstance(text, str):
+        name = "`" + text.replace("`", "``") + "`"
+        rule = f"{_sql_any('t', include)} AND NOT {_sql_any('t', exclude)}"
+        return F.expr(f"coalesce(exists(array(lower({name})), t -> {rule}), false)")
 
     def rule(x: Column) -> Column:
         return contains_any(x, include) & ~contains_any(x, exclude)
 
-    hit = F.exists(F.array(F.lower(_col(text))), rule)
+    hit = F.exists(F.array(F.lower(text)), rule)
     return F.coalesce(hit, F.lit(False))
 
 

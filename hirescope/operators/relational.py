@@ -96,3 +96,33 @@ def union_by_name(frames: Sequence[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return out
+
+
+def text_key(c: Column | str, keep_up_to: int = 64) -> Column:
+    """A grouping key equal for equal strings: short strings as they are,
+    longer ones as their SHA-256 digest (tagged so the two kinds never meet).
+
+    Grouping or comparing long texts by digest moves 64 characters through a
+    shuffle instead of the whole text.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    return F.when(
+        F.length(col) > keep_up_to, F.concat(F.lit("#"), F.sha2(col, 256))
+    ).otherwise(F.concat(F.lit("="), col))
+
+
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of a row's JSON form (NULLs kept distinct from empty strings)."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}), 256)
+
+
+def multiset_equal(a: DataFrame, b: DataFrame) -> bool:
+    """True when two frames hold the same rows the same number of times.
+
+    Rows are compared by digest and counted per digest on both sides, so only
+    digests and counts are shuffled.
+    """
+    ca = a.groupBy(row_digest(a).alias("_d")).agg(F.count(F.lit(1)).alias("_na"))
+    cb = b.groupBy(row_digest(b).alias("_d")).agg(F.count(F.lit(1)).alias("_nb"))
+    diff = ca.join(cb, "_d", "full_outer").where(~F.col("_na").eqNullSafe(F.col("_nb")))
+    return diff.limit(1).count() == 0

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from hirescope.functions.scalars import percent
 from hirescope.functions.text import is_blank, name_key, trimmed_lower
+from hirescope.operators.relational import text_key
 from hirescope.sources.tables import POSTING_COLUMNS
 from hirescope.plans.models import CLEAN_POSTINGS_SQL, UNIFIED_JOBS_SQL
 
@@ -76,7 +77,10 @@ def write_validated(tagged: DataFrame, valid_path: str, quarantine_path: str) ->
 def duplicate_posting_report(raw: DataFrame) -> DataFrame:
     """Job ids found in two or more raw rows, splitting exact repeats from
     differing versions (NULL equals NULL when comparing rows)."""
-    versions = raw.groupBy(*POSTING_NAMES).agg(F.count(F.lit(1)).alias("_n"))
+    # Long texts enter the row identity as digests, so the shuffle carries
+    # 64 characters per description rather than the description.
+    identity = [text_key(c).alias(c) if c == "description" else F.col(c) for c in POSTING_NAMES]
+    versions = raw.groupBy(*identity).agg(F.count(F.lit(1)).alias("_n"))
     per_id = versions.groupBy("job_id").agg(
         F.sum("_n").cast("long").alias("row_count"),
         F.count(F.lit(1)).alias("distinct_versions"),
@@ -96,7 +100,7 @@ def column_null_profile(raw: DataFrame) -> DataFrame:
     The table is unpivoted into (column, typed value) cells; the distinct
     count then groups cells by column and value, so identical values are
     combined on the map side and no column's values meet in one task unless
-    they are distinct.
+    they are distinct. Long strings are grouped by digest.
     """
     fields = raw.schema.fields
     cells = []
@@ -108,7 +112,7 @@ def column_null_profile(raw: DataFrame) -> DataFrame:
         cells.append(
             F.struct(
                 F.lit(f.name).alias("column_name"),
-                (c.cast("string") if is_str else F.lit(None).cast("string")).alias("s"),
+                (text_key(c) if is_str else F.lit(None).cast("string")).alias("s"),
                 (c.cast("long") if is_int else F.lit(None).cast("long")).alias("l"),
                 (c.cast("double") if is_num else F.lit(None).cast("double")).alias("d"),
                 c.isNull().alias("is_null"),
