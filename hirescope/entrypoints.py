@@ -26,7 +26,7 @@ from hirescope.plans import (
 )
 from hirescope.sources.tables import Tables
 from hirescope.streaming import file_ingest, live_marts
-from hirescope.workspace import run_folder
+from hirescope.workspace import materialize, run_folder
 
 
 def _staged(spark: SparkSession, root: str):
@@ -69,7 +69,9 @@ def entry_level_competition(spark: SparkSession, root: str) -> DataFrame:
 # --- dashboard tiles and findings --------------------------------------------
 
 def _trends(spark: SparkSession, root: str) -> DataFrame:
-    return models.seniority_trends(_staged(spark, root)[2])
+    # The reports below read the trends mart, a table of days x categories,
+    # several times; it is computed once, as a written mart would be.
+    return materialize(models.seniority_trends(_staged(spark, root)[2]))
 
 
 def daily_postings_by_seniority(spark: SparkSession, root: str, start_date=None, end_date=None) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirescope.functions.scalars import percent
@@ -57,14 +57,25 @@ def attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return df.join(F.broadcast(one_row), how="inner", on=F.lit(True))
 
 
-def share_of_total(grouped: DataFrame, count_col: str, total_col: str, pct_col: str, digits: int = 4) -> DataFrame:
-    """Add the grand total of ``count_col`` and each row's percentage of it.
+def with_grand_total(grouped: DataFrame, count_col: str, total_col: str) -> DataFrame:
+    """Add the sum of ``count_col`` over all rows of an already aggregated
+    frame.
 
-    The total is summed from the already grouped counts, so the base rows are
-    read and shuffled once.
+    The sum is a window over the whole frame, which Spark evaluates in one
+    partition; that is meant for aggregates whose size is bounded by the
+    domain (days x categories, labels, years), never for raw rows. It keeps
+    the plan a single pass: a separate aggregate joined back would scan and
+    aggregate the input a second time.
     """
-    total = grouped.agg(F.sum(count_col).cast("long").alias(total_col))
-    return attach_scalar(grouped, total).withColumn(pct_col, percent(F.col(count_col), F.col(total_col), digits))
+    return grouped.withColumn(total_col, F.sum(count_col).over(Window.partitionBy()).cast("long"))
+
+
+def share_of_total(grouped: DataFrame, count_col: str, total_col: str, pct_col: str, digits: int = 4) -> DataFrame:
+    """Add the grand total of ``count_col`` and each row's percentage of it,
+    for a grouped frame of bounded size (see :func:`with_grand_total`)."""
+    return with_grand_total(grouped, count_col, total_col).withColumn(
+        pct_col, percent(F.col(count_col), F.col(total_col), digits)
+    )
 
 
 def having_min_count(df: DataFrame, col: str, minimum: int) -> DataFrame:
@@ -84,8 +95,6 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank"
 
 
 def _single_window(order: Sequence[Column]):
-    from pyspark.sql import Window
-
     # Applied to at most k rows that already sit in one partition after limit().
     return Window.orderBy(*order)
 

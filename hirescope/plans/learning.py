@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from hirescope import rules
 from hirescope.plans.reports import required_years
+from hirescope.workspace import materialize
 
 WORDS = r"[^\p{L}\p{Nd}]+"
 
@@ -136,7 +137,8 @@ def applicant_demand_model(jobs: DataFrame, companies: DataFrame, seed: int = 42
     Returns job_id, company_name, ghost_probability, predicted_ghost,
     actual_ghost (NULL when the count is unknown) and in_holdout.
     """
-    feats = demand_features(jobs, companies)
+    # Features are read by the prior, every fitting pass and the scoring.
+    feats = materialize(demand_features(jobs, companies))
     hold = held_out("job_id", seed)
     known = feats.where(F.col("applicant_count").isNotNull())
     train = known.where(~hold)

@@ -7,7 +7,7 @@ partial aggregate, so a heavily repeated row costs one shuffled row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -151,11 +151,12 @@ def orphan_skill_rows(skills: DataFrame, postings: DataFrame) -> DataFrame:
 
 def posting_day_gaps(clean: DataFrame) -> DataFrame:
     """Days inside the covered span on which nothing was posted."""
-    dated = clean.where(F.col("posted_date").isNotNull()).select("posted_date")
-    days = dated.distinct()
-    bounds = days.agg(F.min("posted_date").alias("lo"), F.max("posted_date").alias("hi"))
-    calendar = bounds.select(F.explode(F.sequence("lo", "hi")).alias("missing_date"))
-    return calendar.join(days, calendar["missing_date"] == days["posted_date"], "left_anti")
+    days = clean.where(F.col("posted_date").isNotNull()).select("posted_date").distinct()
+    # One row per calendar day with postings: a bounded set, ordered in one
+    # window; each day's gap to the next posted day is expanded into dates.
+    following = F.lead("posted_date").over(Window.orderBy("posted_date"))
+    gaps = days.select(F.date_add("posted_date", 1).alias("lo"), F.date_sub(following, 1).alias("hi"))
+    return gaps.where(F.col("hi") >= F.col("lo")).select(F.explode(F.sequence("lo", "hi")).alias("missing_date"))
 
 
 def posting_link_coverage(postings: DataFrame, skills: DataFrame, industries: DataFrame) -> DataFrame:

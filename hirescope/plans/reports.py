@@ -15,7 +15,7 @@ from hirescope import rules
 from hirescope.functions.classify import map_categories, threshold_flag
 from hirescope.functions.scalars import count_where, month_start, percent, rounded_mean, week_start
 from hirescope.functions.text import contains_any, matched_terms
-from hirescope.operators.relational import attach_scalar, top_k
+from hirescope.operators.relational import top_k, with_grand_total
 from hirescope.plans.models import (
     CLEAN_POSTINGS_SQL,
     ENTRY_LEVEL_COMPETITION_SQL,
@@ -45,8 +45,7 @@ def seniority_distribution(trends: DataFrame) -> DataFrame:
     """Postings per seniority category and the category's percentage of all,
     recomputed from counts rather than from rounded shares."""
     per = trends.groupBy("seniority_category").agg(F.sum("job_count").cast("long").alias("postings"))
-    total = per.agg(F.sum("postings").alias("_total"))
-    return attach_scalar(per, total).select(
+    return with_grand_total(per, "postings", "_total").select(
         "seniority_category", "postings", percent("postings", "_total", 1).alias("pct")
     )
 
@@ -126,8 +125,7 @@ def experience_label_profile(raw: DataFrame) -> DataFrame:
     per = raw.groupBy(F.col("formatted_experience_level").alias("raw_label")).agg(
         F.count(F.lit(1)).alias("postings")
     )
-    total = per.agg(F.sum("postings").alias("_total"))
-    return attach_scalar(per, total).select(
+    return with_grand_total(per, "postings", "_total").select(
         "raw_label",
         "postings",
         F.when(F.col("raw_label").isNotNull(), map_categories("raw_label")).alias("seniority_category"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hirescope.functions.scalars import percent
 from hirescope.functions.text import normalized_codes
+from hirescope.workspace import materialize
 from hirescope.plans.models import UNIFIED_JOBS_SQL
 
 
@@ -48,8 +49,9 @@ def skill_code_normalization(skills: DataFrame, skill_names: DataFrame) -> DataF
 def skill_demand_by_seniority(jobs: DataFrame, skills: DataFrame, skill_names: DataFrame) -> DataFrame:
     """How often tech postings of each seniority category carry each code."""
     tech = jobs.where(F.col("is_tech_role"))
-    per_job = tech.groupBy("job_id", "seniority_category").agg(F.count(F.lit(1)).alias("_rows"))
-    per_cat = tech.groupBy("seniority_category").agg(F.count(F.lit(1)).alias("_cat_rows"))
+    # Read twice below (pairing and category totals): computed once.
+    per_job = materialize(tech.groupBy("job_id", "seniority_category").agg(F.count(F.lit(1)).alias("_rows")))
+    per_cat = per_job.groupBy("seniority_category").agg(F.sum("_rows").alias("_cat_rows"))
     paired = per_job.join(job_codes(skills), "job_id")
     demand = paired.groupBy("seniority_category", F.col("code").alias("skill_abr")).agg(
         F.sum("_rows").cast("long").alias("postings")
@@ -71,8 +73,9 @@ def skill_pair_cooccurrence(jobs: DataFrame, skills: DataFrame) -> DataFrame:
     Pairs are formed inside one job id's distinct codes (a handful per
     posting); no pairs are formed across postings.
     """
-    tech_ids = jobs.where(F.col("is_tech_role")).select("job_id").distinct()
-    codes = job_codes(skills).join(tech_ids, "job_id")
+    # Both are read more than once below (pairs, singles, total): computed once.
+    tech_ids = materialize(jobs.where(F.col("is_tech_role")).select("job_id").distinct())
+    codes = materialize(job_codes(skills).join(tech_ids, "job_id"))
     a, b = codes.alias("a"), codes.alias("b")
     pairs = a.join(b, (F.col("a.job_id") == F.col("b.job_id")) & (F.col("a.code") < F.col("b.code"))).select(
         F.col("a.code").alias("code_a"), F.col("b.code").alias("code_b")

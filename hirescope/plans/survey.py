@@ -57,16 +57,26 @@ def ai_sentiment_by_experience(raw: DataFrame) -> DataFrame:
     return per.withColumn("pct_of_band", percent(F.col("respondents"), F.sum("respondents").over(band)))
 
 
+def _with_marker(pieces):
+    """Distinct pieces of a list plus one NULL marker standing for the
+    response itself, so one grouped pass counts both items and responses."""
+    distinct = F.coalesce(F.array_distinct(pieces), F.array().cast("array<string>"))
+    return F.concat(F.array(F.lit(None).cast("string")), distinct)
+
+
 def _popularity(raw: DataFrame, column: str, name: str) -> DataFrame:
     rows = professional_answers(raw)
-    per_year = rows.groupBy("survey_year").agg(F.count(F.lit(1)).alias("_kept"))
-    items = rows.select("survey_year", F.explode(F.array_distinct(split_pieces(column))).alias(name))
+    items = rows.select("survey_year", F.explode(_with_marker(split_pieces(column))).alias(name))
     counts = items.groupBy("survey_year", name).agg(F.count(F.lit(1)).alias("respondents"))
-    year = Window.partitionBy("survey_year").orderBy(F.col("respondents").desc())
-    return counts.join(per_year, "survey_year").select(
+    # Windows run over one row per (year, item), a size bounded by the vocabulary.
+    year = Window.partitionBy("survey_year")
+    kept = F.max(F.when(F.col(name).isNull(), F.col("respondents"))).over(year)
+    ranked = counts.withColumn("_kept", kept).where(F.col(name).isNotNull())
+    by_count = Window.partitionBy("survey_year").orderBy(F.col("respondents").desc())
+    return ranked.select(
         "survey_year", name, "respondents",
         percent("respondents", "_kept").alias("pct_of_respondents"),
-        F.dense_rank().over(year).cast("long").alias("rank"),
+        F.dense_rank().over(by_count).cast("long").alias("rank"),
     )
 
 
@@ -83,13 +93,13 @@ def survey_webframe_popularity(raw: DataFrame) -> DataFrame:
 def ai_tools_usage_by_country(raw: DataFrame) -> DataFrame:
     """What professional developers who use AI use it for, per country."""
     users = professional_answers(raw).where(F.col("AISelect") == "Yes")
-    per_country = users.groupBy("Country").agg(F.count(F.lit(1)).alias("_users"))
-    tools = users.select("Country", F.explode(F.array_distinct(split_pieces("AIToolCurrently_Using"))).alias("tool"))
+    tools = users.select("Country", F.explode(_with_marker(split_pieces("AIToolCurrently_Using"))).alias("tool"))
     counts = tools.groupBy("Country", "tool").agg(F.count(F.lit(1)).alias("users"))
-    joined = counts.join(per_country, counts["Country"].eqNullSafe(per_country["Country"])).select(
-        counts["Country"], "tool", "users", "_users"
+    country = Window.partitionBy("Country")
+    per_country = F.max(F.when(F.col("tool").isNull(), F.col("users"))).over(country)
+    return counts.withColumn("_users", per_country).where(F.col("tool").isNotNull()).select(
+        "Country", "tool", "users", percent("users", "_users").alias("pct_of_ai_users")
     )
-    return joined.select("Country", "tool", "users", percent("users", "_users").alias("pct_of_ai_users"))
 
 
 def survey_country_profile(raw: DataFrame) -> DataFrame:
@@ -105,7 +115,8 @@ def framework_demand_vs_usage(jobs: DataFrame, raw_survey: DataFrame, frameworks
     developers of the latest survey year use it.
 
     Both sides are one-pass conditional counts (one column per framework);
-    the latest year is found with an aggregate and attached as a scalar.
+    survey counts are kept per year and the latest year's row is attached to
+    the one-row posting counts.
     """
     tech = jobs.where(F.col("is_tech_role"))
     title = F.lower(F.col("job_title"))
@@ -113,15 +124,15 @@ def framework_demand_vs_usage(jobs: DataFrame, raw_survey: DataFrame, frameworks
         F.count(F.lit(1)).alias("_tech"),
         *[count_where(title.contains(term)).alias(f"_p{i}") for i, (_, term) in enumerate(frameworks)],
     )
-    answers = professional_answers(raw_survey)
-    latest = answers.agg(F.max("survey_year").alias("_latest"))
-    recent = attach_scalar(answers, latest).where(F.col("survey_year") == F.col("_latest"))
     pieces = F.split(F.col("WebframeHaveWorkedWith"), ";")
-    usage = recent.agg(
+    per_year = professional_answers(raw_survey).groupBy("survey_year").agg(
         F.count(F.lit(1)).alias("_devs"),
         *[count_where(F.coalesce(F.array_contains(pieces, name), F.lit(False))).alias(f"_d{i}")
           for i, (name, _) in enumerate(frameworks)],
     )
+    # One row per survey year: pick the latest with a window over that tiny frame.
+    latest = F.max("survey_year").over(Window.partitionBy())
+    usage = per_year.withColumn("_latest", latest).where(F.col("survey_year") == F.col("_latest"))
     both = attach_scalar(demand, usage)
     rows = F.array(*[
         F.struct(F.lit(name).alias("framework"), F.col(f"_p{i}").alias("postings"), F.col(f"_d{i}").alias("developers"))

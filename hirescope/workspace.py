@@ -40,3 +40,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     root = shared_root(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{root}/hirescope/checkpoints")
+
+
+def materialize(df):
+    """Compute a DataFrame once and cut its lineage with a reliable checkpoint
+    in the session's checkpoint folder.
+
+    For intermediates a job reads more than once: later reads come from the
+    checkpoint instead of recomputing from the source, and a lost executor
+    recomputes nothing before it.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
