@@ -7,9 +7,11 @@ code-generated hash expressions and a partially aggregated ``min``; sets
 sharing any band (``rows`` consecutive MinHash values) become candidates.
 Every candidate's Jaccard similarity is then computed exactly from the two
 shingle sets, so reported pairs are never approximate; only recall is
-probabilistic. With the default 16 bands of 8 rows a pair at similarity s is
-found with probability 1 - (1 - s^8)^16: above 0.9998 at s = 0.9 and about
-0.95 at s = 0.8.
+probabilistic. With the default 10 bands of 6 rows a pair at similarity s is
+found with probability 1 - (1 - s^6)^10: 0.9995 at s = 0.9 and 0.93 at
+s = 0.8, while pairs at s = 0.5 become candidates with probability 0.15.
+The 60 MinHash values stay under Spark's limit for code-generated
+aggregation buffers (100 fields), so the MinHash step runs as generated code.
 """
 
 from __future__ import annotations
@@ -19,8 +21,8 @@ from pyspark.sql import functions as F
 
 from hirescope.functions.text import word_tokens
 
-BANDS = 16
-ROWS = 8
+BANDS = 10
+ROWS = 6
 # Seeds of the MinHash family: the i-th hash function hashes a shingle hash
 # together with the i-th seed.
 _SEED_STEP = 0x9E3779B1
@@ -29,15 +31,18 @@ _SEED_STEP = 0x9E3779B1
 def shingle_set(text_col: str, width: int) -> F.Column:
     """Sorted distinct 64-bit hashes of the text's runs of ``width`` words.
 
-    The word array is bound once to a lambda variable; referring to the
-    tokenizing expression inside the per-shingle lambda would tokenize the
-    text again for every shingle.
+    The runs are built by zipping ``width`` shifted copies of the word array
+    and hashing each tuple of words (hashing the words one after another, so
+    word boundaries matter). The word array is bound once to a lambda
+    variable; referring to the tokenizing expression inside the lambda would
+    tokenize the text again for every run.
     """
 
     def from_words(words: F.Column) -> F.Column:
-        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - F.lit(width), F.lit(-1)))
-        runs = F.filter(starts, lambda i: i >= 0)
-        return F.transform(runs, lambda i: F.xxhash64(F.concat_ws(" ", F.slice(words, i + 1, width))))
+        runs = F.greatest(F.size(words) - F.lit(width - 1), F.lit(0))
+        shifted = [F.slice(words, k + 1, runs) for k in range(width)]
+        zipped = F.arrays_zip(*shifted)
+        return F.transform(zipped, lambda t: F.xxhash64(*[t[str(k)] for k in range(width)]))
 
     shingles = F.transform(F.array(word_tokens(text_col)), from_words)[0]
     return F.array_sort(F.array_distinct(shingles))
@@ -70,17 +75,19 @@ def near_duplicate_pairs(
     similarity of word shingles, with the similarity (the highest one when an
     id has several texts)."""
     words = word_tokens(text_col)
+    # A distinct shingle set is identified by two independent 64-bit hashes of
+    # it (an id taken from its documents would be shared by the different
+    # texts of one document).
     per_doc = (
         docs.where(F.size(words) >= min_words)
         .select(F.col(id_col).alias("doc"), shingle_set(text_col, width).alias("shingles"))
         .distinct()
-        .withColumn("k1", F.xxhash64("shingles"))
-        .withColumn("k2", F.hash("shingles"))
+        .withColumn("set_id", F.struct(F.xxhash64("shingles").alias("h1"), F.hash("shingles").alias("h2")))
     )
-    reps = per_doc.groupBy("k1", "k2").agg(F.min("doc").alias("set_id"), F.first("shingles").alias("shingles"))
-    members = per_doc.select("doc", "k1", "k2").join(reps.select("k1", "k2", "set_id"), ["k1", "k2"])
+    reps = per_doc.groupBy("set_id").agg(F.first("shingles").alias("shingles"))
+    members = per_doc.select("doc", "set_id")
 
-    keyed = minhash_bands(reps.select("set_id", "shingles"), bands, rows)
+    keyed = minhash_bands(reps, bands, rows)
     a, b = keyed.alias("a"), keyed.alias("b")
     candidates = a.join(
         b, (F.col("a.band") == F.col("b.band")) & (F.col("a.band_key") == F.col("b.band_key"))

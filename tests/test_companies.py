@@ -125,3 +125,14 @@ def test_exact_copies_pair_up(spark):
     sim_near = 55 / 57
     assert got == {(1, 2): 1.0, (1, 3): 1.0, (2, 3): 1.0, (1, 5): 1.0, (2, 5): 1.0, (3, 5): 1.0,
                    (1, 4): sim_near, (2, 4): sim_near, (3, 4): sim_near, (4, 5): sim_near}
+
+
+def test_one_id_with_two_different_texts(spark):
+    # Made-up descriptions for the test: job 1 has two unrelated texts, each
+    # copied by another job; both copies must pair with job 1 only.
+    first = " ".join(f"a{i}" for i in range(60))
+    second = " ".join(f"b{i}" for i in range(60))
+    df = spark.createDataFrame([(1, first), (1, second), (2, first), (3, second)],
+                               "job_id long, job_description string")
+    got = {(r[0], r[1]): r[2] for r in near_duplicate_pairs(df, "job_id", "job_description").collect()}
+    assert got == {(1, 2): 1.0, (1, 3): 1.0}
