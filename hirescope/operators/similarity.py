@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.functions.text import word_tokens
+from hirescope.workspace import materialize
 
 BANDS = 10
 ROWS = 6
@@ -28,6 +29,13 @@ ROWS = 6
 _SEED_STEP = 0x9E3779B1
 
 
+def _shingles_of(words: F.Column, width: int) -> F.Column:
+    runs = F.greatest(F.size(words) - F.lit(width - 1), F.lit(0))
+    shifted = [F.slice(words, k + 1, runs) for k in range(width)]
+    hashed = F.transform(F.arrays_zip(*shifted), lambda t: F.xxhash64(*[t[str(k)] for k in range(width)]))
+    return F.array_sort(F.array_distinct(hashed))
+
+
 def shingle_set(text_col: str, width: int) -> F.Column:
     """Sorted distinct 64-bit hashes of the text's runs of ``width`` words.
 
@@ -37,15 +45,16 @@ def shingle_set(text_col: str, width: int) -> F.Column:
     variable; referring to the tokenizing expression inside the lambda would
     tokenize the text again for every run.
     """
+    return F.transform(F.array(word_tokens(text_col)), lambda w: _shingles_of(w, width))[0]
 
-    def from_words(words: F.Column) -> F.Column:
-        runs = F.greatest(F.size(words) - F.lit(width - 1), F.lit(0))
-        shifted = [F.slice(words, k + 1, runs) for k in range(width)]
-        zipped = F.arrays_zip(*shifted)
-        return F.transform(zipped, lambda t: F.xxhash64(*[t[str(k)] for k in range(width)]))
 
-    shingles = F.transform(F.array(word_tokens(text_col)), from_words)[0]
-    return F.array_sort(F.array_distinct(shingles))
+def words_and_shingles(text_col: str, width: int) -> F.Column:
+    """struct(words: the number of words, shingles: as :func:`shingle_set`),
+    tokenizing the text once."""
+    return F.transform(
+        F.array(word_tokens(text_col)),
+        lambda w: F.struct(F.size(w).alias("words"), _shingles_of(w, width).alias("shingles")),
+    )[0]
 
 
 def minhash_bands(sets: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
@@ -74,17 +83,25 @@ def near_duplicate_pairs(
     """Unordered pairs of distinct ids whose texts reach ``threshold`` Jaccard
     similarity of word shingles, with the similarity (the highest one when an
     id has several texts)."""
-    words = word_tokens(text_col)
     # A distinct shingle set is identified by two independent 64-bit hashes of
     # it (an id taken from its documents would be shared by the different
     # texts of one document).
-    per_doc = (
-        docs.where(F.size(words) >= min_words)
-        .select(F.col(id_col).alias("doc"), shingle_set(text_col, width).alias("shingles"))
+    # Shingling is the costly step and its result is read by several branches
+    # below; both the per-document sets and the distinct sets are computed
+    # once and checkpointed (64-bit hashes, a fraction of the texts' size).
+    # Each text is tokenized once; the word-count filter applies to the
+    # checkpointed result, so it cannot be pushed below the tokenizing step.
+    tokenized = materialize(
+        docs.where(F.col(text_col).isNotNull())
+        .select(F.col(id_col).alias("doc"), words_and_shingles(text_col, width).alias("_t"))
+    )
+    per_doc = materialize(
+        tokenized.where(F.col("_t.words") >= min_words)
+        .select("doc", F.col("_t.shingles").alias("shingles"))
         .distinct()
         .withColumn("set_id", F.struct(F.xxhash64("shingles").alias("h1"), F.hash("shingles").alias("h2")))
     )
-    reps = per_doc.groupBy("set_id").agg(F.first("shingles").alias("shingles"))
+    reps = materialize(per_doc.groupBy("set_id").agg(F.first("shingles").alias("shingles")))
     members = per_doc.select("doc", "set_id")
 
     keyed = minhash_bands(reps, bands, rows)
