@@ -1,7 +1,7 @@
 """Learned models on postings, trained and applied with Spark ML.
 
 Both models are fitted by distributed Spark ML estimators (feature hashing,
-IDF, Naive Bayes, logistic regression), so training data never passes
+Naive Bayes, logistic regression), so training data never passes
 through the driver. Hold-out sets are chosen per job id by a seeded hash,
 which keeps every row of a job id on one side and gives the same split for
 the same seed and input.
@@ -14,7 +14,6 @@ from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import (
     HashingTF,
-    IDF,
     IndexToString,
     OneHotEncoder,
     RegexTokenizer,
@@ -39,12 +38,24 @@ def held_out(id_col: str, seed: int, percent: int = 20):
 
 # --- seniority from titles and descriptions ---------------------------------
 
+# Categories the seniority model predicts, in label-index order.
+KNOWN_CATEGORIES = (rules.ENTRY_LEVEL, rules.MID_LEVEL, rules.SENIOR_LEVEL)
+
+
+def _label_index(c: str = "seniority_category"):
+    out = None
+    for i, cat in enumerate(KNOWN_CATEGORIES):
+        cond = F.col(c) == F.lit(cat)
+        out = F.when(cond, F.lit(float(i))) if out is None else out.when(cond, F.lit(float(i)))
+    return out
+
+
 def _seniority_pipeline() -> Pipeline:
+    # Multinomial Naive Bayes on hashed term counts: one pass over the
+    # training rows, no vocabulary or document-frequency pass.
     return Pipeline(stages=[
-        StringIndexer(inputCol="seniority_category", outputCol="label", stringOrderType="alphabetAsc"),
         RegexTokenizer(inputCol="_text", outputCol="_words", pattern=WORDS, toLowercase=True),
-        HashingTF(inputCol="_words", outputCol="_tf", numFeatures=1 << 18),
-        IDF(inputCol="_tf", outputCol="_features", minDocFreq=2),
+        HashingTF(inputCol="_words", outputCol="_features", numFeatures=1 << 18),
         NaiveBayes(labelCol="label", featuresCol="_features", modelType="multinomial", smoothing=1.0),
     ])
 
@@ -58,15 +69,15 @@ def train_seniority_model(clean: DataFrame, seed: int = 42, holdout_percent: int
     """Fit on labelled postings outside the hold-out; returns the fitted
     pipeline and the held-out rows."""
     labelled = _with_text(clean.where(F.col("seniority_category") != rules.UNKNOWN_LEVEL))
+    labelled = labelled.where(F.col("seniority_category").isin(*KNOWN_CATEGORIES)).withColumn("label", _label_index())
     hold = held_out("job_id", seed, holdout_percent)
     model = _seniority_pipeline().fit(labelled.where(~hold))
     return model, labelled.where(hold)
 
 
 def _predict_categories(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    labels = model.stages[0].labels
     scored = model.transform(rows)
-    back = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels)
+    back = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=list(KNOWN_CATEGORIES))
     return back.transform(scored).withColumn("confidence", F.array_max(vector_to_array("probability")))
 
 
@@ -78,7 +89,6 @@ def seniority_label_imputation(clean: DataFrame, seed: int = 42, model_path: str
     if model_path:
         model.write().overwrite().save(model_path)
     unknown = _with_text(clean.where(F.col("seniority_category") == rules.UNKNOWN_LEVEL))
-    unknown = unknown.withColumn("seniority_category", F.lit(rules.ENTRY_LEVEL))
     return _predict_categories(model, unknown).select("job_id", "predicted_category", "confidence")
 
 
