@@ -25,6 +25,7 @@ from hirescope.operators.relational import (
     filter_not_null,
     having_min_count,
     left_join_child_count,
+    project_rename,
     share_of_total,
 )
 
@@ -82,17 +83,18 @@ def clean_job_skills(raw: DataFrame) -> DataFrame:
 
 def developer_survey(raw: DataFrame, branch: str = rules.PROFESSIONAL_BRANCH) -> DataFrame:
     """Professional developers' answers with the AI columns renamed."""
-    return raw.where(F.col("MainBranch") == F.lit(branch)).select(
-        F.col("ResponseId").cast("long").alias("ResponseId"),
-        "Country",
-        "YearsCodePro",
-        "MainBranch",
-        "LanguageHaveWorkedWith",
-        "WebframeHaveWorkedWith",
-        F.col("AISelect").alias("ai_use_currently"),
-        F.col("AISent").alias("ai_sentiment"),
-        F.col("AIToolCurrently_Using").alias("ai_tools_used"),
-    )
+    kept = raw.where(F.col("MainBranch") == F.lit(branch))
+    return project_rename(kept, {
+        "ResponseId": F.col("ResponseId").cast("long"),
+        "Country": "Country",
+        "YearsCodePro": "YearsCodePro",
+        "MainBranch": "MainBranch",
+        "LanguageHaveWorkedWith": "LanguageHaveWorkedWith",
+        "WebframeHaveWorkedWith": "WebframeHaveWorkedWith",
+        "ai_use_currently": "AISelect",
+        "ai_sentiment": "AISent",
+        "ai_tools_used": "AIToolCurrently_Using",
+    })
 
 
 def unified_jobs(postings: DataFrame, skills: DataFrame) -> DataFrame:
