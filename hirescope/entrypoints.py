@@ -417,3 +417,11 @@ def seniority_model_evaluation(spark: SparkSession, root: str, seed: int = 42) -
 
 def applicant_demand_evaluation(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     return learning.applicant_demand_report(applicant_demand_model(spark, root, seed))
+
+
+def applicants_per_listing_day(spark: SparkSession, root: str) -> DataFrame:
+    return reports.applicants_per_listing_day(unified_jobs(spark, root))
+
+
+def repost_cadence(spark: SparkSession, root: str) -> DataFrame:
+    return reports.repost_cadence(clean_postings(spark, root))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hirescope import rules
 from hirescope.functions.classify import map_categories, threshold_flag
 from hirescope.functions.scalars import count_where, month_start, percent, rounded_mean, week_start
-from hirescope.functions.text import contains_any, matched_terms
+from hirescope.functions.text import contains_any, matched_terms, trimmed_lower
 from hirescope.operators.relational import top_k, with_grand_total
 from hirescope.plans.models import (
     CLEAN_POSTINGS_SQL,
@@ -382,6 +382,12 @@ def skill_count_by_seniority(jobs: DataFrame) -> DataFrame:
 
 
 _WEEK = "CAST(date_trunc('week', {}) AS DATE)"
+# Unicode white space, spelled out so the reference engine trims the same set.
+_WS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def _sql_strip_lower(col: str) -> str:
+    return f"lower(regexp_replace({col}, '^{_WS}+|{_WS}+$', '', 'g'))"
 
 DAILY_POSTINGS_BY_SENIORITY_SQL = f"""
 SELECT posted_date, seniority_category, CAST(sum(job_count) AS BIGINT) AS postings
@@ -597,3 +603,83 @@ SELECT title, count(*) AS postings,
                              lambda x: contains(lower(title), x))) AS matched_exclude
 FROM job_postings WHERE title IS NOT NULL GROUP BY title
 """
+
+
+# --- competition normalized by listing time and repost cadence ---------------
+
+def applicants_per_listing_day(jobs: DataFrame) -> DataFrame:
+    """Per company and seniority category, applicants per day of listing for
+    tech postings with a known applicant count and a positive listing span.
+
+    Long listings gather more applicants; dividing by the days listed puts
+    short and long listings on one scale.
+    """
+    rows = _tech(jobs).where(F.col("applicant_count").isNotNull() & (F.col("days_listed") > 0))
+    per = rows.groupBy("company_name", "seniority_category").agg(
+        F.count(F.lit(1)).alias("postings"),
+        F.sum("applicant_count").cast("long").alias("applicants"),
+        F.sum("days_listed").cast("long").alias("listing_days"),
+    )
+    return per.withColumn(
+        "applicants_per_day", F.round(F.col("applicants").cast("double") / F.col("listing_days").cast("double"), 2)
+    )
+
+
+def repost_cadence(clean: DataFrame) -> DataFrame:
+    """How often a company reposts the same role (company, title and location,
+    trimmed and lower-cased): the number of distinct job ids, the days
+    between consecutive first postings of those ids, and how many of them
+    were posted before the previous one had expired.
+
+    The window runs over one row per job id of a role, a handful of rows even
+    for the companies that post most.
+    """
+    keys = ["company_key", "title_key", "location_key"]
+    rows = clean.where(F.col("company_name").isNotNull() & F.col("posted_date").isNotNull()).select(
+        trimmed_lower("company_name").alias("company_key"),
+        trimmed_lower("job_title").alias("title_key"),
+        trimmed_lower("location").alias("location_key"),
+        "job_id", "posted_date", "expiry_date",
+    )
+    per_job = rows.groupBy(*keys, "job_id").agg(
+        F.min("posted_date").alias("first_posted"), F.max("expiry_date").alias("last_expiry")
+    )
+    order = Window.partitionBy(*keys).orderBy("first_posted", "job_id")
+    gaps = per_job.select(
+        *keys,
+        F.datediff("first_posted", F.lag("first_posted").over(order)).alias("gap_days"),
+        (F.col("first_posted") <= F.lag("last_expiry").over(order)).alias("while_open"),
+    )
+    per_role = gaps.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("distinct_jobs"),
+        F.round(F.avg("gap_days"), 1).alias("avg_days_between"),
+        F.min("gap_days").cast("long").alias("min_days_between"),
+        F.count_if(F.col("while_open")).alias("reposted_while_open"),
+    )
+    return per_role.where(F.col("distinct_jobs") >= 2)
+
+
+APPLICANTS_PER_LISTING_DAY_SQL = f"""
+SELECT company_name, seniority_category, count(*) AS postings, CAST(sum(applicant_count) AS BIGINT) AS applicants,
+       CAST(sum(days_listed) AS BIGINT) AS listing_days,
+       round(sum(applicant_count) / sum(days_listed), 2) AS applicants_per_day
+FROM ({UNIFIED_JOBS_SQL})
+WHERE is_tech_role AND applicant_count IS NOT NULL AND days_listed > 0
+GROUP BY ALL
+"""
+
+REPOST_CADENCE_SQL = f"""
+WITH r AS (SELECT {_sql_strip_lower('company_name')} AS company_key, {_sql_strip_lower('job_title')} AS title_key,
+                  {_sql_strip_lower('location')} AS location_key, job_id, posted_date, expiry_date
+           FROM ({CLEAN_POSTINGS_SQL}) WHERE company_name IS NOT NULL AND posted_date IS NOT NULL),
+     j AS (SELECT company_key, title_key, location_key, job_id, min(posted_date) AS first_posted,
+                  max(expiry_date) AS last_expiry FROM r GROUP BY ALL),
+     g AS (SELECT company_key, title_key, location_key,
+                  first_posted - lag(first_posted) OVER w AS gap_days,
+                  first_posted <= lag(last_expiry) OVER w AS while_open
+           FROM j WINDOW w AS (PARTITION BY company_key, title_key, location_key ORDER BY first_posted, job_id))
+SELECT company_key, title_key, location_key, count(*) AS distinct_jobs, round(avg(gap_days), 1) AS avg_days_between,
+       CAST(min(gap_days) AS BIGINT) AS min_days_between,
+       count(*) FILTER (WHERE while_open) AS reposted_while_open
+FROM g GROUP BY ALL HAVING count(*) >= 2
+"""

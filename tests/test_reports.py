@@ -36,6 +36,8 @@ CASES = [
     ("work_type_remote_share", R.WORK_TYPE_REMOTE_SHARE_SQL),
     ("state_entry_share", R.STATE_ENTRY_SHARE_SQL),
     ("skill_count_by_seniority", R.SKILL_COUNT_BY_SENIORITY_SQL),
+    ("applicants_per_listing_day", R.APPLICANTS_PER_LISTING_DAY_SQL),
+    ("repost_cadence", R.REPOST_CADENCE_SQL),
 ]
 
 
