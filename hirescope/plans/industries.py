@@ -95,7 +95,7 @@ def company_size_ghost_rate(jobs: DataFrame, companies: DataFrame, min_applicant
     )
 
 
-# --- reference SQL (DuckDB) over the raw tables, used to test the reports ---
+# --- DuckDB statements of the same questions over the raw tables, used to test the reports ---
 
 
 INDUSTRY_MIX_OF_TECH_POSTINGS_SQL = f"""

@@ -189,7 +189,7 @@ def entry_level_competition(jobs: DataFrame, min_postings: int = rules.MIN_COMPA
     )
 
 
-# --- reference SQL (DuckDB) over the raw tables, used to test the models ---
+# --- DuckDB statements of the same questions over the raw tables, used to test the models ---
 
 def _sql_terms(terms) -> str:
     return " OR ".join("contains(lower(title), '{}')".format(t.replace("'", "''")) for t in terms)

@@ -214,10 +214,10 @@ def repost_detection(clean: DataFrame) -> DataFrame:
     return per_role.where(F.col("distinct_jobs") >= 2)
 
 
-# --- reference SQL (DuckDB) over the raw tables, used to test the checks ---
+# --- DuckDB statements of the same questions over the raw tables, used to test the checks ---
 
 
-# Unicode white space, spelled out so the reference engine trims the same set.
+# Unicode white space, spelled out so DuckDB trims the same set as Spark.
 _WS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
 

@@ -107,7 +107,7 @@ def approx_top_skills(skills: DataFrame, k: int = 10) -> DataFrame:
     return top_k(counts, order, k).select("rank", "code", "estimated_rows")
 
 
-# --- reference SQL (DuckDB) over the raw tables, used to test the reports ---
+# --- DuckDB statements of the same questions over the raw tables, used to test the reports ---
 
 
 _WS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"

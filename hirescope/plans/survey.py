@@ -145,7 +145,7 @@ def framework_demand_vs_usage(jobs: DataFrame, raw_survey: DataFrame, frameworks
     )
 
 
-# --- reference SQL (DuckDB) over the raw tables, used to test the reports ---
+# --- DuckDB statements of the same questions over the raw tables, used to test the reports ---
 
 
 _PRO_SQL = f"""

@@ -1,5 +1,5 @@
 """Quality checks, skill, industry and survey reports against DuckDB
-reference SQL on the test tables and the odd rows."""
+DuckDB statements on the test tables and the odd rows."""
 
 from __future__ import annotations
 
@@ -45,7 +45,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_breakdown_matches_reference_sql(spark, data_dir, name, sql, folder):
+def test_breakdown_matches_duckdb_statement(spark, data_dir, name, sql, folder):
     root = f"{data_dir}/{folder}"
     actual = rows_of(getattr(E, name)(spark, root))
     expected = duckdb_rows(sql, root, RAW)

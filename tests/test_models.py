@@ -1,4 +1,4 @@
-"""Core models against DuckDB reference SQL on the test tables and the odd rows."""
+"""Core models against DuckDB statements of the same questions on the test tables and the odd rows."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_model_matches_reference_sql(spark, data_dir, name, sql, folder):
+def test_model_matches_duckdb_statement(spark, data_dir, name, sql, folder):
     root = f"{data_dir}/{folder}"
     actual = rows_of(getattr(E, name)(spark, root))
     expected = duckdb_rows(sql, root, RAW)
