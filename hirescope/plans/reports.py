@@ -627,36 +627,31 @@ def applicants_per_listing_day(jobs: DataFrame) -> DataFrame:
 
 def repost_cadence(clean: DataFrame) -> DataFrame:
     """How often a company reposts the same role (company, title and location,
-    trimmed and lower-cased): the number of distinct job ids, the days
-    between consecutive first postings of those ids, and how many of them
-    were posted before the previous one had expired.
+    trimmed and lower-cased): the distinct job ids, the first and last first
+    posting dates, and the mean days between consecutive reposts.
 
-    The window runs over one row per job id of a role, a handful of rows even
-    for the companies that post most.
+    The mean of consecutive gaps telescopes to (last - first) / (jobs - 1),
+    so two partially aggregated ``groupBy`` steps give it without ordering
+    the job ids of a role in one task.
     """
     keys = ["company_key", "title_key", "location_key"]
     rows = clean.where(F.col("company_name").isNotNull() & F.col("posted_date").isNotNull()).select(
         trimmed_lower("company_name").alias("company_key"),
         trimmed_lower("job_title").alias("title_key"),
         trimmed_lower("location").alias("location_key"),
-        "job_id", "posted_date", "expiry_date",
+        "job_id", "posted_date",
     )
-    per_job = rows.groupBy(*keys, "job_id").agg(
-        F.min("posted_date").alias("first_posted"), F.max("expiry_date").alias("last_expiry")
-    )
-    order = Window.partitionBy(*keys).orderBy("first_posted", "job_id")
-    gaps = per_job.select(
-        *keys,
-        F.datediff("first_posted", F.lag("first_posted").over(order)).alias("gap_days"),
-        (F.col("first_posted") <= F.lag("last_expiry").over(order)).alias("while_open"),
-    )
-    per_role = gaps.groupBy(*keys).agg(
+    per_job = rows.groupBy(*keys, "job_id").agg(F.min("posted_date").alias("_first"))
+    per_role = per_job.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("distinct_jobs"),
-        F.round(F.avg("gap_days"), 1).alias("avg_days_between"),
-        F.min("gap_days").cast("long").alias("min_days_between"),
-        F.count_if(F.col("while_open")).alias("reposted_while_open"),
+        F.min("_first").alias("first_posted"),
+        F.max("_first").alias("last_posted"),
+    ).where(F.col("distinct_jobs") >= 2)
+    span = F.datediff("last_posted", "first_posted").cast("long")
+    return per_role.select(
+        *keys, "distinct_jobs", "first_posted", "last_posted", span.alias("span_days"),
+        F.round(span.cast("double") / (F.col("distinct_jobs") - 1).cast("double"), 1).alias("avg_days_between"),
     )
-    return per_role.where(F.col("distinct_jobs") >= 2)
 
 
 APPLICANTS_PER_LISTING_DAY_SQL = f"""
@@ -670,16 +665,15 @@ GROUP BY ALL
 
 REPOST_CADENCE_SQL = f"""
 WITH r AS (SELECT {_sql_strip_lower('company_name')} AS company_key, {_sql_strip_lower('job_title')} AS title_key,
-                  {_sql_strip_lower('location')} AS location_key, job_id, posted_date, expiry_date
+                  {_sql_strip_lower('location')} AS location_key, job_id, posted_date
            FROM ({CLEAN_POSTINGS_SQL}) WHERE company_name IS NOT NULL AND posted_date IS NOT NULL),
-     j AS (SELECT company_key, title_key, location_key, job_id, min(posted_date) AS first_posted,
-                  max(expiry_date) AS last_expiry FROM r GROUP BY ALL),
-     g AS (SELECT company_key, title_key, location_key,
-                  first_posted - lag(first_posted) OVER w AS gap_days,
-                  first_posted <= lag(last_expiry) OVER w AS while_open
-           FROM j WINDOW w AS (PARTITION BY company_key, title_key, location_key ORDER BY first_posted, job_id))
-SELECT company_key, title_key, location_key, count(*) AS distinct_jobs, round(avg(gap_days), 1) AS avg_days_between,
-       CAST(min(gap_days) AS BIGINT) AS min_days_between,
-       count(*) FILTER (WHERE while_open) AS reposted_while_open
+     j AS (SELECT company_key, title_key, location_key, job_id, min(posted_date) AS first_posted FROM r GROUP BY ALL),
+     g AS (SELECT company_key, title_key, location_key, first_posted,
+                  first_posted - lag(first_posted) OVER (PARTITION BY company_key, title_key, location_key
+                                                          ORDER BY first_posted, job_id) AS gap
+           FROM j)
+SELECT company_key, title_key, location_key, count(*) AS distinct_jobs, min(first_posted) AS first_posted,
+       max(first_posted) AS last_posted, CAST(max(first_posted) - min(first_posted) AS BIGINT) AS span_days,
+       round(avg(gap), 1) AS avg_days_between
 FROM g GROUP BY ALL HAVING count(*) >= 2
 """
