@@ -28,7 +28,7 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
 
 
-def posting_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
+def posting_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 32) -> DataFrame:
     """Raw postings arriving as Parquet files under the folder ``source``; a
     single-file table is streamed from its folder, filtered to its name."""
     reader = spark.readStream.schema(POSTINGS_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
@@ -48,7 +48,7 @@ def daily_tech_counts(raw: DataFrame) -> DataFrame:
 
 def start_daily_tech_counts(
     spark: SparkSession, source: str, checkpoint: str, served_table: str,
-    max_files_per_trigger: int = 1, available_now: bool = True,
+    max_files_per_trigger: int = 32, available_now: bool = True,
 ) -> StreamingQuery:
     """Keep ``served_table`` equal to the daily counts of every row seen so far.
 
@@ -101,7 +101,7 @@ def ghost_mart_from_state(state: DataFrame, min_postings: int = rules.MIN_COMPAN
 
 def start_company_ghost_state(
     spark: SparkSession, source: str, checkpoint: str, state_table: str,
-    max_files_per_trigger: int = 1, available_now: bool = True, buckets: int = 32,
+    max_files_per_trigger: int = 32, available_now: bool = True, buckets: int = 32,
 ) -> StreamingQuery:
     """Keep ``state_table`` holding each company's running sums.
 

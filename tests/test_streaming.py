@@ -50,9 +50,9 @@ def test_company_ghost_state_matches_batch_mart(spark, sf001):
     src, ckpt, state = f"{run}/src", f"{run}/ckpt", f"{run}/state"
     first, second = _phases(raw)
     first.repartition(2).write.mode("append").parquet(src)
-    live_marts.start_company_ghost_state(spark, src, ckpt, state, buckets=4).awaitTermination()
+    live_marts.start_company_ghost_state(spark, src, ckpt, state, max_files_per_trigger=1, buckets=4).awaitTermination()
     second.repartition(2).write.mode("append").parquet(src)
-    live_marts.start_company_ghost_state(spark, src, ckpt, state, buckets=4).awaitTermination()
+    live_marts.start_company_ghost_state(spark, src, ckpt, state, max_files_per_trigger=1, buckets=4).awaitTermination()
     got = live_marts.ghost_mart_from_state(live_marts.read_state(spark, state))
     expected = models.ghost_postings(models.unified_jobs(models.clean_postings(raw), models.clean_job_skills(t.job_skills)))
     assert_same_rows(rows_of(got), rows_of(expected))
@@ -85,10 +85,10 @@ def test_file_ingest_restart_loses_and_repeats_nothing(spark, sf001):
     land, ckpt, raw_table = f"{run}/landing", f"{run}/ckpt", f"{run}/raw"
     names = sorted(made)
     landing.land_files(frame.where(F.col("path") == names[0]), land).collect()
-    file_ingest.start_postings_file_ingest(spark, land, ckpt, raw_table).awaitTermination()
+    file_ingest.start_postings_file_ingest(spark, land, ckpt, raw_table, max_files_per_trigger=1).awaitTermination()
     landing.land_files(frame.where(F.col("path").isin(names[1:])), land).collect()
-    file_ingest.start_postings_file_ingest(spark, land, ckpt, raw_table).awaitTermination()
-    file_ingest.start_postings_file_ingest(spark, land, ckpt, raw_table).awaitTermination()
+    file_ingest.start_postings_file_ingest(spark, land, ckpt, raw_table, max_files_per_trigger=1).awaitTermination()
+    file_ingest.start_postings_file_ingest(spark, land, ckpt, raw_table, max_files_per_trigger=1).awaitTermination()
     got = file_ingest.read_ingested(spark, raw_table)
     batch = ingest.ingest_postings_export(spark, frame, f"{run}/lake", f"{run}/batch")
     assert_same_rows(rows_of(got.drop("source_path")), rows_of(batch))
