@@ -11,7 +11,7 @@ from hirescope.plans import quality as Q
 from hirescope.plans import skills as S
 from hirescope.plans import survey as V
 
-from conftest import assert_same_rows, duckdb_rows, rows_of
+from comparisons import assert_same_rows, duckdb_rows, rows_of
 
 RAW = ["job_postings", "job_skills", "job_industries", "industry_names", "skill_names", "companies",
        "survey_responses"]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hirescope.plans import ingest, refresh
 from hirescope.sources.tables import EXPORT_POSTING_COLUMNS, Tables
 
-from conftest import rows_of
+from comparisons import rows_of
 
 
 def parse_records(text: str):

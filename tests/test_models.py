@@ -7,7 +7,7 @@ import pytest
 from hirescope import entrypoints as E
 from hirescope.plans import models as M
 
-from conftest import assert_same_rows, duckdb_rows, rows_of
+from comparisons import assert_same_rows, duckdb_rows, rows_of
 
 RAW = ["job_postings", "job_skills", "survey_responses"]
 

@@ -13,7 +13,7 @@ from hirescope.sources import landing
 from hirescope.sources.tables import Tables
 from hirescope.streaming import file_ingest, live_marts
 
-from conftest import assert_same_rows, rows_of
+from comparisons import assert_same_rows, rows_of
 
 
 def _phases(raw):
