@@ -94,3 +94,19 @@ class Tables:
     @property
     def landed_files(self) -> DataFrame:
         return self.read("landed_files")
+
+
+TABLE_NAMES = (
+    "job_postings", "job_skills", "job_industries", "companies", "skill_names", "industry_names",
+    "survey_responses", "landed_files",
+)
+
+
+def register_views(spark: SparkSession, root: str, names=TABLE_NAMES) -> list[str]:
+    """Register each table under ``root`` as a temporary view of the same
+    name, for queries written in Spark SQL; returns the registered names.
+    A view is a named plan: nothing is read until a query runs."""
+    tables = Tables(spark, root)
+    for name in names:
+        tables.read(name).createOrReplaceTempView(name)
+    return list(names)

@@ -256,3 +256,25 @@ def test_survey_schema_drift_matches_headers(spark, sf001):
     got = sorted(tuple(r) for r in ingest.survey_schema_drift_report(t.landed_files).collect())
     assert got == expected
     assert ("AIToolCurrently_Using" in cols) and (2022, "AISelect", False, None, 0) in got
+
+
+def test_industries_export_strict(spark):
+    good = b"job_id,industry_id\n1,10\n1,10\n2,11,extra\n"
+    root = fresh()
+    files = {"raw/linkedin_2023_2024/job_industries_a.csv": good}
+    out = ingest.ingest_industries_export(spark, landed(spark, files), f"{root}/lake", f"{root}/raw")
+    assert sorted(map(tuple, out.collect())) == [(1, 10), (1, 10), (2, 11)]
+    bad = b"job_id,industry_id\n1,ten\n"
+    with pytest.raises(ValueError, match="industry_id"):
+        ingest.ingest_industries_export(
+            spark, landed(spark, {"raw/linkedin_2023_2024/job_industries_b.csv": bad}), f"{root}/l2", f"{root}/r2"
+        )
+
+
+def test_register_views(spark, sf001):
+    from hirescope.sources.tables import register_views
+
+    names = register_views(spark, sf001)
+    assert "job_postings" in names
+    n = spark.sql("SELECT count(*) FROM job_postings").first()[0]
+    assert n == Tables(spark, sf001).job_postings.count()
