@@ -278,3 +278,28 @@ def test_register_views(spark, sf001):
     assert "job_postings" in names
     n = spark.sql("SELECT count(*) FROM job_postings").first()[0]
     assert n == Tables(spark, sf001).job_postings.count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_landed_skills_and_survey_match_brute_force(spark, data_dir, folder):
+    from hirescope.sources.tables import SKILL_COLUMNS, SURVEY_COLUMNS
+
+    t = Tables(spark, f"{data_dir}/{folder}")
+    landed_rows = t.landed_files.collect()
+    skills = {r["path"]: bytes(r["content"]) for r in landed_rows if "job_skills_" in r["path"]}
+    root = fresh()
+    got = ingest.ingest_skills_export(spark, t.landed_files, f"{root}/lake", f"{root}/skills")
+    assert rows_of(got) == expected_rows(skills, SKILL_COLUMNS)
+
+    expected = []
+    for r in landed_rows:
+        if not r["path"].endswith(".zip"):
+            continue
+        member = zipfile.ZipFile(io.BytesIO(bytes(r["content"]))).read("survey_results_public.csv")
+        year = int(r["path"][-8:-4])
+        text = member.decode("utf-8")
+        header, _ = text.split("\n", 1)
+        renamed = header.replace(" ", "_").encode() + b"\n" + text.split("\n", 1)[1].encode()
+        expected += [row + (year,) for row in expected_rows({"m": renamed}, SURVEY_COLUMNS)]
+    survey = ingest.ingest_survey_archives(spark, t.landed_files, f"{root}/lake", f"{root}/survey")
+    assert rows_of(survey) == sorted(expected, key=repr)
