@@ -173,6 +173,7 @@ def skill_count_by_seniority(spark: SparkSession, root: str) -> DataFrame:
 # --- data quality ------------------------------------------------------------
 
 def posting_validation_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw posting tagged with the validity rules it breaks and a validity flag."""
     return quality.posting_validation(Tables(spark, root).job_postings)
 
 
@@ -350,6 +351,7 @@ def postings_upsert_merge(spark: SparkSession, root: str) -> DataFrame:
 # available-now trigger and returns the served result.
 
 def streaming_daily_tech_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the postings table through the live daily tech counts and return the served counts."""
     run = run_folder(spark, "stream_daily_counts")
     q = live_marts.start_daily_tech_counts(spark, Tables(spark, root).path("job_postings"),
                                            f"{run}/checkpoint", f"{run}/served")
@@ -358,6 +360,7 @@ def streaming_daily_tech_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_company_ghost_state(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the postings table through the per-company ghost state and return the ghost mart from it."""
     run = run_folder(spark, "stream_ghost_state")
     q = live_marts.start_company_ghost_state(spark, Tables(spark, root).path("job_postings"),
                                              f"{run}/checkpoint", f"{run}/state")
@@ -366,6 +369,7 @@ def streaming_company_ghost_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_postings_ingest_restart(spark: SparkSession, root: str) -> DataFrame:
+    """Land the postings exports and ingest them with the restartable file stream; returns the raw rows."""
     from hirescope.sources import landing
 
     run = run_folder(spark, "stream_postings_ingest")
@@ -412,10 +416,12 @@ def validation_reason_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def seniority_model_evaluation(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Held-out accuracy of the seniority model next to the majority-category share."""
     return learning.seniority_model_report(clean_postings(spark, root), seed)
 
 
 def applicant_demand_evaluation(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Held-out ROC AUC and base rate of the applicant demand model."""
     return learning.applicant_demand_report(applicant_demand_model(spark, root, seed))
 
 
