@@ -32,8 +32,8 @@ from hirescope.workspace import materialize, run_folder
 def _staged(spark: SparkSession, root: str):
     t = Tables(spark, root)
     postings = models.clean_postings(t.job_postings)
-    skills = models.clean_job_skills(t.job_skills)
-    return t, postings, models.unified_jobs(postings, skills)
+    links = models.clean_job_skills(t.job_skills)
+    return t, postings, models.unified_jobs(postings, links)
 
 
 # --- core models -----------------------------------------------------------
