@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from hirescope import rules
 
-# Relative standard deviation of the distinct-count sketch. At 0.02 the
-# 5 % + 1 error bound holds with a wide margin (over two standard deviations).
-DISTINCT_RSD = 0.02
+# Relative standard deviation of the distinct-count sketch. The 5 % + 1 bound
+# must hold on every day; at 0.01 it is five standard deviations away, so even
+# years of days stay inside it. The sketch is about 16 KB per day.
+DISTINCT_RSD = 0.01
 # Quantile sketch accuracy: rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
