@@ -223,6 +223,11 @@ def skill_demand_by_seniority(spark: SparkSession, root: str) -> DataFrame:
     return skills.skill_demand_by_seniority(jobs, t.job_skills, t.skill_names)
 
 
+def skill_gap_by_seniority(spark: SparkSession, root: str) -> DataFrame:
+    t, _, jobs = _staged(spark, root)
+    return skills.skill_gap_by_seniority(jobs, t.job_skills, t.skill_names)
+
+
 def skill_pair_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
     t, _, jobs = _staged(spark, root)
     return skills.skill_pair_cooccurrence(jobs, t.job_skills)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirescope import rules
 from hirescope.functions.scalars import percent
 from hirescope.functions.text import normalized_codes
 from hirescope.workspace import materialize
@@ -46,27 +47,61 @@ def skill_code_normalization(skills: DataFrame, skill_names: DataFrame) -> DataF
     )
 
 
-def skill_demand_by_seniority(jobs: DataFrame, skills: DataFrame, skill_names: DataFrame) -> DataFrame:
-    """How often tech postings of each seniority category carry each code."""
+def _postings_by_category_and_code(jobs: DataFrame, skills: DataFrame) -> DataFrame:
+    """(seniority_category, code, postings, category_rows): tech posting rows
+    of each category carrying each normalized code, and all tech rows of the
+    category."""
     tech = jobs.where(F.col("is_tech_role"))
     # Read twice below (pairing and category totals): computed once.
     per_job = materialize(tech.groupBy("job_id", "seniority_category").agg(F.count(F.lit(1)).alias("_rows")))
-    per_cat = per_job.groupBy("seniority_category").agg(F.sum("_rows").alias("_cat_rows"))
+    per_cat = per_job.groupBy("seniority_category").agg(F.sum("_rows").cast("long").alias("category_rows"))
     paired = per_job.join(job_codes(skills), "job_id")
-    demand = paired.groupBy("seniority_category", F.col("code").alias("skill_abr")).agg(
-        F.sum("_rows").cast("long").alias("postings")
-    )
-    names = skill_names.select("skill_abr", "skill_name")
+    demand = paired.groupBy("seniority_category", "code").agg(F.sum("_rows").cast("long").alias("postings"))
+    return demand.join(per_cat, "seniority_category")
+
+
+def skill_demand_by_seniority(jobs: DataFrame, skills: DataFrame, skill_names: DataFrame) -> DataFrame:
+    """How often tech postings of each seniority category carry each code."""
+    names = skill_names.select(F.col("skill_abr").alias("code"), "skill_name")
     return (
-        demand.join(per_cat, "seniority_category")
-        .join(F.broadcast(names), "skill_abr", "left")
+        _postings_by_category_and_code(jobs, skills)
+        .join(F.broadcast(names), "code", "left")
         .select(
-            "seniority_category", "skill_abr", "skill_name", "postings",
-            percent("postings", "_cat_rows").alias("pct_of_category"),
+            "seniority_category", F.col("code").alias("skill_abr"), "skill_name", "postings",
+            percent("postings", "category_rows").alias("pct_of_category"),
         )
     )
 
 
+def skill_gap_by_seniority(jobs: DataFrame, skills: DataFrame, skill_names: DataFrame) -> DataFrame:
+    """Per skill code, the share of entry-level and of mid-level tech postings
+    asking for it and the gap in percentage points (entry minus mid): skills
+    that junior roles are asked for as often as experienced ones point to
+    experience inflation.
+
+    The pivot runs over one row per (category, code), a size bounded by the
+    skill vocabulary.
+    """
+    rows = _postings_by_category_and_code(jobs, skills).where(
+        F.col("seniority_category").isin(rules.ENTRY_LEVEL, rules.MID_LEVEL))
+    share = F.col("postings").cast("double") / F.col("category_rows").cast("double") * F.lit(100.0)
+    per_code = rows.groupBy("code").agg(
+        F.coalesce(F.sum(F.when(F.col("seniority_category") == rules.ENTRY_LEVEL, F.col("postings"))), F.lit(0))
+        .cast("long").alias("entry_postings"),
+        F.coalesce(F.sum(F.when(F.col("seniority_category") == rules.MID_LEVEL, F.col("postings"))), F.lit(0))
+        .cast("long").alias("mid_postings"),
+        F.coalesce(F.sum(F.when(F.col("seniority_category") == rules.ENTRY_LEVEL, share)), F.lit(0.0)).alias("_e"),
+        F.coalesce(F.sum(F.when(F.col("seniority_category") == rules.MID_LEVEL, share)), F.lit(0.0)).alias("_m"),
+    )
+    names = skill_names.select(F.col("skill_abr").alias("code"), "skill_name")
+    return per_code.join(F.broadcast(names), "code", "left").select(
+        F.col("code").alias("skill_abr"), "skill_name",
+        "entry_postings", F.round("_e", 1).alias("entry_pct"),
+        "mid_postings", F.round("_m", 1).alias("mid_pct"),
+        F.round(F.col("_e") - F.col("_m"), 1).alias("gap_pct_points"),
+    )
+
+
 def skill_pair_cooccurrence(jobs: DataFrame, skills: DataFrame) -> DataFrame:
     """Pairs of codes asked for together on tech postings, with their lift.
 
@@ -151,3 +186,22 @@ APPROX_TOP_SKILLS_EXACT_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, code) AS BIGINT) AS rank, code, count(*) AS estimated_rows
 FROM ({SKILL_PIECES_SQL}) GROUP BY code ORDER BY rank LIMIT 10
 """
+
+SKILL_GAP_BY_SENIORITY_SQL = f"""
+WITH j AS (SELECT * FROM ({UNIFIED_JOBS_SQL}) WHERE is_tech_role),
+     c AS (SELECT DISTINCT job_id, code FROM ({SKILL_PIECES_SQL}) WHERE job_id IS NOT NULL),
+     n AS (SELECT seniority_category, count(*) AS rows FROM j GROUP BY ALL),
+     d AS (SELECT j.seniority_category, c.code, count(*) AS postings FROM j JOIN c USING (job_id)
+           WHERE j.seniority_category IN ('Entry Level', 'Mid Level') GROUP BY ALL),
+     s AS (SELECT d.code, d.seniority_category, d.postings, d.postings / n.rows * 100 AS share
+           FROM d JOIN n USING (seniority_category)),
+     p AS (SELECT code,
+                  coalesce(sum(postings) FILTER (WHERE seniority_category = 'Entry Level'), 0) AS entry_postings,
+                  coalesce(sum(postings) FILTER (WHERE seniority_category = 'Mid Level'), 0) AS mid_postings,
+                  coalesce(sum(share) FILTER (WHERE seniority_category = 'Entry Level'), 0) AS e,
+                  coalesce(sum(share) FILTER (WHERE seniority_category = 'Mid Level'), 0) AS m
+           FROM s GROUP BY code)
+SELECT code AS skill_abr, k.skill_name, CAST(entry_postings AS BIGINT) AS entry_postings, round(e, 1) AS entry_pct,
+       CAST(mid_postings AS BIGINT) AS mid_postings, round(m, 1) AS mid_pct, round(e - m, 1) AS gap_pct_points
+FROM p LEFT JOIN skill_names k ON k.skill_abr = p.code
+"""

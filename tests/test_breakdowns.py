@@ -30,6 +30,7 @@ CASES = [
     ("skill_demand_by_seniority", S.SKILL_DEMAND_BY_SENIORITY_SQL),
     ("skill_pair_cooccurrence", S.SKILL_PAIR_COOCCURRENCE_SQL),
     ("approx_top_skills", S.APPROX_TOP_SKILLS_EXACT_SQL),
+    ("skill_gap_by_seniority", S.SKILL_GAP_BY_SENIORITY_SQL),
     ("industry_mix_of_tech_postings", I.INDUSTRY_MIX_OF_TECH_POSTINGS_SQL),
     ("industry_entry_competition", I.INDUSTRY_ENTRY_COMPETITION_SQL),
     ("company_size_ghost_rate", I.COMPANY_SIZE_GHOST_RATE_SQL),
