@@ -39,12 +39,17 @@ def _delete(spark: SparkSession, path: str) -> None:
 def _write_buckets(merged: DataFrame, table_path: str) -> None:
     """Replace the buckets present in ``merged``, one file per bucket.
 
-    The rows are first written to a staging folder (the table's touched
-    buckets are inputs of ``merged``, and a folder cannot be overwritten
-    while it is read), then moved into place by dynamic partition overwrite;
-    the staging folder, made by this call, is removed afterwards.
+    When the table exists, the rows are first written to a staging folder
+    (the table's touched buckets are inputs of ``merged``, and a folder cannot
+    be overwritten while it is read), then moved into place by dynamic
+    partition overwrite; the staging folder, made by this call, is removed
+    afterwards. A new table is written directly.
     """
     spark = merged.sparkSession
+    if not _exists(spark, table_path):
+        # Nothing is read from the table yet, so the buckets go straight in.
+        merged.repartition(F.col(BUCKET)).write.mode("overwrite").partitionBy(BUCKET).parquet(table_path)
+        return
     staging = f"{table_path.rstrip('/')}__staging-{uuid.uuid4().hex[:12]}"
     merged.repartition(F.col(BUCKET)).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
     (

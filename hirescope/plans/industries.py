@@ -23,6 +23,8 @@ def _industry_pairs(industries: DataFrame) -> DataFrame:
 
 
 def _named(per_industry: DataFrame, industry_names: DataFrame) -> DataFrame:
+    # The industry lookup is a fixed table (150 rows) that does not grow with
+    # the postings, so broadcasting it is safe at any data size.
     names = industry_names.select("industry_id", "industry_name")
     return per_industry.join(F.broadcast(names), "industry_id", "left")
 
