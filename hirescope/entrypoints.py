@@ -302,17 +302,20 @@ def stratified_posting_sample(spark: SparkSession, root: str, fraction: float =
 
 def ingest_postings_export(spark: SparkSession, root: str) -> DataFrame:
     run = run_folder(spark, "ingest_postings")
-    return ingest.ingest_postings_export(spark, Tables(spark, root).landed_files, f"{run}/lake", f"{run}/raw_postings")
+    return ingest.ingest_postings_export(
+        spark, Tables(spark, root).landed_files, f"{run}/lake", f"{run}/raw_postings", f"{run}/audit")
 
 
 def ingest_skills_export(spark: SparkSession, root: str) -> DataFrame:
     run = run_folder(spark, "ingest_skills")
-    return ingest.ingest_skills_export(spark, Tables(spark, root).landed_files, f"{run}/lake", f"{run}/raw_skills")
+    return ingest.ingest_skills_export(
+        spark, Tables(spark, root).landed_files, f"{run}/lake", f"{run}/raw_skills", f"{run}/audit")
 
 
 def ingest_survey_archives(spark: SparkSession, root: str) -> DataFrame:
     run = run_folder(spark, "ingest_survey")
-    return ingest.ingest_survey_archives(spark, Tables(spark, root).landed_files, f"{run}/lake", f"{run}/raw_survey")
+    return ingest.ingest_survey_archives(
+        spark, Tables(spark, root).landed_files, f"{run}/lake", f"{run}/raw_survey", audit_table=f"{run}/audit")
 
 
 def ingest_file_audit(spark: SparkSession, root: str) -> DataFrame:

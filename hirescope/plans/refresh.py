@@ -82,7 +82,10 @@ def end_to_end_files_to_marts(spark: SparkSession, files: DataFrame, lake_root:
     tables, then refresh the marts from the freshly parsed postings and
     skills. Any ingest failure stops the run before a mart is written."""
     root = warehouse_root.rstrip("/")
-    postings = ingest.ingest_postings_export(spark, files, lake_root, f"{root}/raw/job_postings")
-    skills = ingest.ingest_skills_export(spark, files, lake_root, f"{root}/raw/job_skills")
-    ingest.ingest_survey_archives(spark, files, lake_root, f"{root}/raw/survey_responses")
+    postings = ingest.ingest_postings_export(
+        spark, files, lake_root, f"{root}/raw/job_postings", audit_table=f"{root}/audit/job_postings")
+    skills = ingest.ingest_skills_export(
+        spark, files, lake_root, f"{root}/raw/job_skills", audit_table=f"{root}/audit/job_skills")
+    ingest.ingest_survey_archives(
+        spark, files, lake_root, f"{root}/raw/survey_responses", audit_table=f"{root}/audit/survey_responses")
     return refresh_job_market_marts(postings, skills, f"{root}/marts")

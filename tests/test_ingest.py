@@ -303,3 +303,14 @@ def test_landed_skills_and_survey_match_brute_force(spark, data_dir, folder):
         expected += [row + (year,) for row in expected_rows({"m": renamed}, SURVEY_COLUMNS)]
     survey = ingest.ingest_survey_archives(spark, t.landed_files, f"{root}/lake", f"{root}/survey")
     assert rows_of(survey) == sorted(expected, key=repr)
+
+
+def test_ingest_records_file_audit(spark, sf001):
+    t = Tables(spark, sf001)
+    root = fresh()
+    ingest.ingest_postings_export(spark, t.landed_files, f"{root}/lake", f"{root}/raw", f"{root}/audit")
+    audit = {r["path"]: (r["size_bytes"], r["line_count"]) for r in spark.read.parquet(f"{root}/audit").collect()}
+    for r in t.landed_files.where(F.col("path").contains("postings_")).collect():
+        data = bytes(r["content"])
+        lines = data.count(b"\n") + (1 if data and not data.endswith(b"\n") else 0)
+        assert audit[r["path"]] == (len(data), lines)
