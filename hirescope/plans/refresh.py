@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hirescope.plans import ingest, models
 from hirescope.sinks.writers import write_partitioned_sorted, write_sorted
-from hirescope.workspace import ensure_checkpoint_dir
+from hirescope.workspace import materialize
 
 MART_COLUMNS = {
     "seniority_trends": (
@@ -41,9 +41,7 @@ def build_marts(postings_raw: DataFrame, skills_raw: DataFrame) -> dict[str, Dat
     narrow tech rows."""
     clean = models.clean_postings(postings_raw)
     jobs = models.unified_jobs(clean, models.clean_job_skills(skills_raw))
-    narrow = jobs.where(F.col("is_tech_role")).select(*_MART_INPUT)
-    ensure_checkpoint_dir(postings_raw.sparkSession)
-    narrow = narrow.checkpoint(eager=True)
+    narrow = materialize(jobs.where(F.col("is_tech_role")).select(*_MART_INPUT))
     return {
         "seniority_trends": models.seniority_trends(narrow),
         "ghost_postings": models.ghost_postings(narrow),

@@ -314,3 +314,11 @@ def test_ingest_records_file_audit(spark, sf001):
         data = bytes(r["content"])
         lines = data.count(b"\n") + (1 if data and not data.endswith(b"\n") else 0)
         assert audit[r["path"]] == (len(data), lines)
+
+
+def test_header_with_byte_order_mark(spark):
+    data = ("\ufeff" + HEADER + "\n8,1.0,A,T,Entry level\n").encode("utf-8")
+    root = fresh()
+    out = ingest.ingest_postings_export(
+        spark, landed(spark, {"raw/linkedin_2023_2024/postings_bom.csv": data}), f"{root}/lake", f"{root}/raw")
+    assert [(r["job_id"], r["company_id"]) for r in out.collect()] == [(8, 1.0)]
