@@ -404,10 +404,10 @@ def seniority_label_imputation(spark: SparkSession, root: str, seed: int = 42) -
     return learning.seniority_label_imputation(clean_postings(spark, root), seed, model_path)
 
 
-def applicant_demand_model(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+def applicant_demand_model(spark: SparkSession, root: str) -> DataFrame:
     t, _, jobs = _staged(spark, root)
     model_path = f"{run_folder(spark, 'demand_model')}/model"
-    return learning.applicant_demand_model(jobs, t.companies, seed, model_path)
+    return learning.applicant_demand_model(jobs, t.companies, model_path)
 
 
 def survey_schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
@@ -428,9 +428,9 @@ def seniority_model_evaluation(spark: SparkSession, root: str, seed: int = 42) -
     return learning.seniority_model_report(clean_postings(spark, root), seed)
 
 
-def applicant_demand_evaluation(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+def applicant_demand_evaluation(spark: SparkSession, root: str) -> DataFrame:
     """Held-out ROC AUC and base rate of the applicant demand model."""
-    return learning.applicant_demand_report(applicant_demand_model(spark, root, seed))
+    return learning.applicant_demand_report(applicant_demand_model(spark, root))
 
 
 def applicants_per_listing_day(spark: SparkSession, root: str) -> DataFrame:

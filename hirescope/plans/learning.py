@@ -2,9 +2,10 @@
 
 Both models are fitted by distributed Spark ML estimators (feature hashing,
 Naive Bayes, logistic regression), so training data never passes
-through the driver. Hold-out sets are chosen per job id by a seeded hash,
-which keeps every row of a job id on one side and gives the same split for
-the same seed and input.
+through the driver. The seniority model holds out job ids chosen by a seeded
+hash, which keeps every row of a job id on one side and gives the same split
+for the same seed and input; the demand model holds out the latest listing
+days, as it predicts postings yet to come.
 """
 
 from __future__ import annotations
@@ -119,6 +120,7 @@ def demand_features(jobs: DataFrame, companies: DataFrame) -> DataFrame:
     rows = jobs.where(F.col("is_tech_role")).join(directory, "company_id", "left")
     return rows.select(
         "job_id", "company_id", "company_name", "job_title", "applicant_count",
+        F.unix_date("posted_date").alias("listed_day"),
         F.coalesce("seniority_category", F.lit(rules.UNKNOWN_LEVEL)).alias("seniority_category"),
         F.coalesce("work_type", F.lit("unknown")).alias("work_type"),
         F.coalesce(F.col("is_remote").cast("double"), F.lit(0.0)).alias("remote"),
@@ -139,21 +141,30 @@ def _company_prior(train: DataFrame, strength: float = 5.0) -> tuple[DataFrame,
     ), base
 
 
-def applicant_demand_model(jobs: DataFrame, companies: DataFrame, seed: int = 42, model_path: str | None = None) -> DataFrame:
+def applicant_demand_model(
+    jobs: DataFrame, companies: DataFrame, model_path: str | None = None, holdout_share: float = 0.2,
+) -> DataFrame:
     """Probability that each tech posting draws 50 or more applicants, from
-    listing-time features, with the model fitted on postings with a known
-    applicant count outside a seeded 20 % hold-out of job ids.
+    features known when it is listed.
+
+    The model is fitted on postings with a known applicant count listed
+    before a cutoff day (the earliest 80 % of listing days by default) and
+    judged on the later ones, as it would be used. A company's history
+    feature comes from the training period only, so no later posting informs
+    an earlier one.
 
     Returns job_id, company_name, ghost_probability, predicted_ghost,
     actual_ghost (NULL when the count is unknown) and in_holdout.
     """
-    # Features are read by the prior, every fitting pass and the scoring.
+    # Features are read by the cutoff, the prior, every fitting pass and the scoring.
     feats = materialize(demand_features(jobs, companies))
-    hold = held_out("job_id", seed)
     known = feats.where(F.col("applicant_count").isNotNull())
-    train = known.where(~hold)
+    cutoff = known.agg(F.percentile_approx("listed_day", 1.0 - holdout_share, 10_000).alias("_cutoff"))
+    dated = feats.join(F.broadcast(cutoff), how="inner", on=F.lit(True))
+    hold = F.col("listed_day") > F.col("_cutoff")
+    train = dated.where(F.col("applicant_count").isNotNull() & ~hold)
     prior, base = _company_prior(train)
-    with_prior = feats.join(prior, "company_id", "left").join(base, how="inner", on=F.lit(True)).withColumn(
+    with_prior = dated.join(prior, "company_id", "left").join(base, how="inner", on=F.lit(True)).withColumn(
         "prior", F.coalesce("prior", "_p0"))
     pipeline = Pipeline(stages=[
         StringIndexer(inputCols=["seniority_category", "work_type"], outputCols=["_sen_i", "_wt_i"],
@@ -173,7 +184,7 @@ def applicant_demand_model(jobs: DataFrame, companies: DataFrame, seed: int = 42
         "job_id", "company_name", "ghost_probability",
         (F.col("ghost_probability") >= 0.5).alias("predicted_ghost"),
         F.when(F.col("applicant_count").isNotNull(), F.col("label") == 1.0).alias("actual_ghost"),
-        hold.alias("in_holdout"),
+        F.coalesce(hold, F.lit(False)).alias("in_holdout"),
     )
 
 

@@ -59,10 +59,16 @@ def test_imputation_is_reproducible(spark, sf001):
     assert ra == rb
 
 
-def test_demand_model_ranks_held_out_postings_better_than_chance(spark, data_dir):
+def test_demand_model_ranks_later_postings_better_than_chance(spark, data_dir):
     scored = E.applicant_demand_model(spark, f"{data_dir}/sf0.1")
     report = learning.applicant_demand_report(scored).first()
     assert report["held_out_rows"] > 100
     assert report["roc_auc"] > 0.6
-    tech = E.unified_jobs(spark, f"{data_dir}/sf0.1").where("is_tech_role").count()
-    assert scored.count() == tech
+    tech = E.unified_jobs(spark, f"{data_dir}/sf0.1").where("is_tech_role")
+    assert scored.count() == tech.count()
+    # The hold-out is the latest listing days: every held-out posting is
+    # listed no earlier than every training posting.
+    days = scored.join(tech.select("job_id", "posted_date").distinct(), "job_id")
+    last_train = days.where("not in_holdout").agg(F.max("posted_date")).first()[0]
+    first_held = days.where("in_holdout").agg(F.min("posted_date")).first()[0]
+    assert last_train < first_held
