@@ -27,3 +27,11 @@ def test_title_rule_runs_once_per_distinct_title(spark, sf001):
     plan = _plan(E.tech_title_classification(spark, sf001))
     agg_at = plan.index("HashAggregate(keys=[title")
     assert "contains" not in plan[agg_at:], "terms are matched after titles are grouped"
+
+
+def test_totals_do_not_rescan_the_input(spark, sf001):
+    for name in ("seniority_trends", "experience_label_profile", "survey_language_popularity",
+                 "ai_tools_usage_by_country", "posting_day_gaps"):
+        df = getattr(E, name)(spark, sf001)
+        df.write.format("noop").mode("overwrite").save()
+        assert _plan(df).count("FileScan") == 1, name
