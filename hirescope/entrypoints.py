@@ -66,6 +66,10 @@ def entry_level_competition(spark: SparkSession, root: str) -> DataFrame:
     return models.entry_level_competition(_staged(spark, root)[2])
 
 
+def long_listed_ghost_postings(spark: SparkSession, root: str) -> DataFrame:
+    return models.long_listed_ghost_postings(_staged(spark, root)[2])
+
+
 # --- dashboard tiles and findings --------------------------------------------
 
 def _trends(spark: SparkSession, root: str) -> DataFrame:

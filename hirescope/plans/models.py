@@ -163,6 +163,31 @@ def ghost_postings(
     )
 
 
+def long_listed_ghost_postings(
+    jobs: DataFrame,
+    min_applicants: int = rules.GHOST_MIN_APPLICANTS,
+    min_days: int = rules.GHOST_MIN_DAYS_LISTED,
+    min_postings: int = rules.MIN_COMPANY_POSTINGS,
+    data_source: str = rules.DATA_SOURCE,
+) -> DataFrame:
+    """The ghost-postings mart with the stricter definition: 50 or more
+    applicants and listed for at least 30 days (an unknown listing span does
+    not count), next to the applicants-only count of the standard mart."""
+    many = threshold_flag("applicant_count", min_applicants)
+    long_listed = many & F.coalesce(F.col("days_listed") >= F.lit(min_days), F.lit(False))
+    grouped = ghost_eligible(jobs, data_source).groupBy("company_name").agg(
+        F.count(F.lit(1)).alias("total_tech_postings"),
+        count_where(many).alias("ghost_posting_count"),
+        count_where(long_listed).alias("long_listed_ghosts"),
+    )
+    return having_min_count(grouped, "total_tech_postings", min_postings).select(
+        "company_name", "total_tech_postings", "ghost_posting_count",
+        percent("ghost_posting_count", "total_tech_postings").alias("ghost_pct"),
+        "long_listed_ghosts",
+        percent("long_listed_ghosts", "total_tech_postings").alias("long_listed_ghost_pct"),
+    )
+
+
 def entry_level_competition(jobs: DataFrame, min_postings: int = rules.MIN_COMPANY_POSTINGS) -> DataFrame:
     """Per company name, entry-level tech postings with a known applicant count:
     mean applicants and days listed and the remote versus on-site split."""
@@ -271,3 +296,17 @@ FROM ({UNIFIED_JOBS_SQL})
 WHERE is_tech_role AND seniority_category = 'Entry Level' AND applicant_count IS NOT NULL
 GROUP BY company_name HAVING count(*) >= {rules.MIN_COMPANY_POSTINGS}
 """
+
+LONG_LISTED_GHOST_POSTINGS_SQL = f"""
+SELECT company_name, count(*) AS total_tech_postings,
+       count(*) FILTER (WHERE applicant_count >= {rules.GHOST_MIN_APPLICANTS}) AS ghost_posting_count,
+       round(count(*) FILTER (WHERE applicant_count >= {rules.GHOST_MIN_APPLICANTS}) / count(*) * 100, 1) AS ghost_pct,
+       count(*) FILTER (WHERE applicant_count >= {rules.GHOST_MIN_APPLICANTS}
+                          AND days_listed >= {rules.GHOST_MIN_DAYS_LISTED}) AS long_listed_ghosts,
+       round(count(*) FILTER (WHERE applicant_count >= {rules.GHOST_MIN_APPLICANTS}
+                                AND days_listed >= {rules.GHOST_MIN_DAYS_LISTED}) / count(*) * 100, 1)
+         AS long_listed_ghost_pct
+FROM ({UNIFIED_JOBS_SQL})
+WHERE is_tech_role AND data_source = '{rules.DATA_SOURCE}' AND applicant_count IS NOT NULL
+GROUP BY company_name HAVING count(*) >= {rules.MIN_COMPANY_POSTINGS}
+"""

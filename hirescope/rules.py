@@ -68,6 +68,8 @@ SENIORITY_CATEGORIES = (ENTRY_LEVEL, MID_LEVEL, SENIOR_LEVEL, UNKNOWN_LEVEL)
 
 # A posting with at least this many applicants is a possible ghost posting.
 GHOST_MIN_APPLICANTS = 50
+# The stricter reading also requires the posting to stay listed this long.
+GHOST_MIN_DAYS_LISTED = 30
 # Company marts drop companies with fewer rows than this.
 MIN_COMPANY_POSTINGS = 2
 

@@ -19,6 +19,7 @@ CASES = [
     ("seniority_trends", M.SENIORITY_TRENDS_SQL),
     ("ghost_postings", M.GHOST_POSTINGS_SQL),
     ("entry_level_competition", M.ENTRY_LEVEL_COMPETITION_SQL),
+    ("long_listed_ghost_postings", M.LONG_LISTED_GHOST_POSTINGS_SQL),
 ]
 
 
