@@ -322,3 +322,18 @@ def test_header_with_byte_order_mark(spark):
     out = ingest.ingest_postings_export(
         spark, landed(spark, {"raw/linkedin_2023_2024/postings_bom.csv": data}), f"{root}/lake", f"{root}/raw")
     assert [(r["job_id"], r["company_id"]) for r in out.collect()] == [(8, 1.0)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_file_audit_on_landed_files(spark, data_dir, folder):
+    t = Tables(spark, f"{data_dir}/{folder}")
+    expected = {}
+    for r in t.landed_files.collect():
+        data = bytes(r["content"])
+        if r["path"].endswith(".zip"):
+            data = zipfile.ZipFile(io.BytesIO(data)).read("survey_results_public.csv")
+        lines = data.count(b"\n") + (1 if data and not data.endswith(b"\n") else 0)
+        expected[r["path"]] = (r["length"] > 0, r["length"], lines if r["length"] > 0 else None)
+    got = {r["path"]: (r["present"], r["size_bytes"], r["line_count"])
+           for r in ingest.ingest_file_audit(t.landed_files).collect()}
+    assert got == expected
