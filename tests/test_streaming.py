@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from hirescope.plans import ingest, models
@@ -43,8 +44,9 @@ def test_daily_counts_survive_restart_with_late_rows(spark, odd):
     assert_same_rows(rows_of(spark.read.parquet(served)), rows_of(expected))
 
 
-def test_company_ghost_state_matches_batch_mart(spark, sf001):
-    t = Tables(spark, sf001)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_company_ghost_state_matches_batch_mart(spark, data_dir, folder):
+    t = Tables(spark, f"{data_dir}/{folder}")
     raw = t.job_postings
     run = tempfile.mkdtemp(prefix="hirescope-stream-")
     src, ckpt, state = f"{run}/src", f"{run}/ckpt", f"{run}/state"
