@@ -101,11 +101,13 @@ def brute_pairs(rows, min_words=50):
     return best
 
 
-def test_near_duplicates_exact_and_recall(spark, odd):
-    clean = E.clean_postings(spark, odd)
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_near_duplicates_exact_and_recall(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    clean = E.clean_postings(spark, root)
     rows = [(r[0], r[1]) for r in clean.select("job_id", "job_description").collect()]
     truth = brute_pairs(rows)
-    got = {(r[0], r[1]): r[2] for r in E.description_near_duplicate_postings(spark, odd).collect()}
+    got = {(r[0], r[1]): r[2] for r in E.description_near_duplicate_postings(spark, root).collect()}
     for pair, sim in got.items():
         assert sim >= 0.8 and abs(truth[pair] - sim) < 1e-12, pair
     strong = [p for p, s in truth.items() if s >= 0.9]
