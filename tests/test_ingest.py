@@ -190,8 +190,9 @@ def test_file_audit_counts_physical_lines(spark):
     assert got["raw/stackoverflow_survey/1/survey_2023.zip"][2] == 3
 
 
-def test_landed_exports_match_brute_force(spark, sf001):
-    t = Tables(spark, sf001)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_landed_exports_match_brute_force(spark, data_dir, folder):
+    t = Tables(spark, f"{data_dir}/{folder}")
     files = {r["path"]: bytes(r["content"]) for r in t.landed_files.collect() if "postings_" in r["path"]}
     root = fresh()
     out = ingest.ingest_postings_export(spark, t.landed_files, f"{root}/lake", f"{root}/raw")
