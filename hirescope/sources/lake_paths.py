@@ -20,18 +20,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return str(system.makeQualified(hadoop).toString()).rstrip("/")
 
 
-def arrow_uri(uri: str) -> str:
-    """The URI as Arrow spells it: ``file:///x`` for ``file:/x``, ``s3://`` for ``s3a://``."""
+def open_lake(uri: str):
+    """(Arrow file system, path in it) of a full URI, e.g. ``file:/x`` or ``s3a://bucket/x``."""
+    import pyarrow.fs as pafs
+
     scheme, colon, rest = uri.partition(":")
     if not colon or "/" in scheme:
         raise ValueError(f"a full URI is needed, not {uri!r}; resolve it with qualified()")
     if scheme == "file":
-        return "file:///" + rest.lstrip("/")
-    return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}"
-
-
-def open_lake(uri: str):
-    """(Arrow file system, path in it) of a full URI."""
-    import pyarrow.fs as pafs
-
-    return pafs.FileSystem.from_uri(arrow_uri(uri))
+        return pafs.LocalFileSystem(), "/" + rest.lstrip("/")
+    return pafs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
