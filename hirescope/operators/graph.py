@@ -1,14 +1,12 @@
-"""Connected components of a bipartite graph between ids and shared keys.
-
-Two ids belong together when they share a key, transitively. Components are
-found by min-label propagation: every key takes the smallest label among its
-ids, every id takes the smallest label among its keys, until nothing changes.
-Each half-step is a partially aggregated ``groupBy``, so a key shared by a
-large share of all ids is reduced on the map side before the shuffle; the
-number of rounds is the longest id-key-id chain, not the data size. The label
-table is checkpointed every few rounds in the session's checkpoint folder so
-the plan does not grow with the rounds and a lost executor recomputes from
-the last checkpoint.
+"""Connected components of links between rows.
+
+Links are rewired in rounds towards the smallest id that each end can see: a
+large step hands a node's larger neighbours to its smallest neighbour, a small
+step does the same for the smaller ones. Both keep the components and halve
+long chains, so the rounds grow with the logarithm of the longest chain. Each
+step aggregates on the map side before it shuffles, so a node that a large
+share of the links meet in is no bottleneck, and each round is checkpointed in
+the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -16,39 +14,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.workspace import ensure_checkpoint_dir
+from hirescope.workspace import materialize
+
+
+def _rewire(links: DataFrame, larger_only: bool) -> DataFrame:
+    """Hand the far ends of each node's links to its smallest neighbour."""
+    least = links.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
+    handed = links.join(least, "a").where("b > a" if larger_only else "b != least")
+    moved = handed.select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return moved if larger_only else moved.unionByName(least.select("a", F.col("least").alias("b")))
+
+
+def linked_components(links: DataFrame, left: str = "a", right: str = "b") -> DataFrame:
+    """(node, component) for every node with a link to another; a component is
+    named by its smallest node. Links have no direction and may repeat; a
+    missing end links nothing."""
+    ends = links.select(F.col(left).alias("a"), F.col(right).alias("b")).where("a != b")
+    links = materialize(ends.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    state = None
+    while True:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        large = _rewire(both, larger_only=True).where("a != b").distinct()
+        links = materialize(_rewire(large, larger_only=False).where("a != b").distinct())
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == state:
+            roots = links.select(F.col("b").alias("node")).distinct().withColumn("component", F.col("node"))
+            return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
+        state = now
 
 
-def connected_components(
-    edges: DataFrame, nodes: DataFrame, id_col: str = "id", key_col: str = "key",
-    max_rounds: int = 100, checkpoint_every: int = 3,
-) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame, id_col: str = "id", key_col: str = "key") -> DataFrame:
     """Component label (the smallest id in the component) of every node.
 
-    ``edges`` holds (id, key) links, ``nodes`` every id (including ids with no
-    key). Returns (id, component).
+    ``edges`` holds (id, key) pairs: two ids belong together when they share a
+    key, transitively. ``nodes`` holds every id, also those without a key.
+    Returns (id, component).
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    links = edges.select(F.col(id_col).alias("id"), F.col(key_col).alias("key")).distinct()
-    links = links.checkpoint(eager=True)
-    labels = nodes.select(F.col(id_col).alias("id")).distinct().withColumn("label", F.col("id"))
-    labels = labels.checkpoint(eager=True)
-    previous = None
-    for round_no in range(1, max_rounds + 1):
-        key_label = links.join(labels, "id").groupBy("key").agg(F.min("label").alias("key_label"))
-        offered = links.join(key_label, "key").groupBy("id").agg(F.min("key_label").alias("offer"))
-        updated = labels.join(offered, "id", "left").select(
-            "id",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("_changed"),
-        )
-        updated = updated.checkpoint(eager=True) if round_no % checkpoint_every == 0 else updated.cache()
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        if previous is not None:
-            previous.unpersist()
-        previous = updated
-        labels = updated.select("id", "label")
-        if not changed:
-            return labels.select(F.col("id").alias(id_col), F.col("label").alias("component"))
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+    pairs = edges.select(F.col(id_col).alias("id"), F.col(key_col).alias("key"))
+    first = pairs.groupBy("key").agg(F.min("id").alias("first"))
+    found = linked_components(pairs.join(first, "key"), "id", "first")
+    every = nodes.select(F.col(id_col).alias("id")).distinct()
+    labelled = every.join(found, every["id"] == found["node"], "left")
+    return labelled.select(F.col("id").alias(id_col), F.coalesce("component", "id").alias("component"))
