@@ -30,9 +30,12 @@ CLASSES = 1 << 16
 
 def _runs(line: Column) -> Column:
     """Hashes of a line's runs of words; none for a shorter line."""
+    def hashed(words: Column) -> Column:
+        starts = F.when(F.size(words) >= RUN, F.sequence(F.lit(0), F.size(words) - RUN)).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda k: F.xxhash64(*(F.get(words, k + j) for j in range(RUN))))
+
     words = F.array_remove(F.split(F.lower(line), r"[\x09-\x0D ]+"), "")
-    starts = F.when(F.size(words) >= RUN, F.sequence(F.lit(0), F.size(words) - RUN)).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda k: F.xxhash64(*(F.get(words, k + j) for j in range(RUN))))
+    return F.get(F.transform(F.array(words), hashed), F.lit(0))  # as a lambda's argument the line is split once, not for each run
 
 
 def _lines(docs: DataFrame, text_col: str) -> DataFrame:
@@ -87,10 +90,10 @@ def repeated_lines(docs: DataFrame, threshold: int = 80, text_col: str = "text")
     tokens = _with_tokens(_lines(docs, text_col), places)
     n = F.size("tokens")
     folder = run_folder(spark, "line-dedup")
-    tokens.where(n > 0).select(
+    tokens.select(
         "doc_id", "version", "line_no", n.alias("n"), F.xxhash64("tokens").alias("set_a"), F.hash("tokens").alias("set_b"),
         F.slice("tokens", F.lit(1), F.floor(n * (100 - threshold) / 100).cast("int") + 1).alias("prefix")).write.parquet(folder)
-    lines = spark.read.parquet(folder)
+    lines = spark.read.parquet(folder).where("n > 0")
 
     key = ["set_a", "set_b", "n"]
     nodes = lines.groupBy(*key).agg(F.min(F.struct("doc_id", "version", "line_no")).alias("first"), F.first("prefix").alias("prefix"))
