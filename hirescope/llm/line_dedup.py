@@ -105,13 +105,11 @@ def repeated_lines(docs: DataFrame, threshold: int = 80, text_col: str = "text")
     shared = materialize(shared)
 
     wanted = shared.select("node", "first.*").distinct()
-    documents = wanted.select("doc_id", "version").distinct()
-    same = lambda a, b, *names: [a[c].eqNullSafe(b[c]) for c in names]
-    texts = docs.withColumn("version", F.xxhash64(text_col))
-    texts = texts.join(documents, same(texts, documents, "doc_id", "version"), "left_semi")
-    found = _lines(texts, text_col)
-    sets = found.join(wanted, same(found, wanted, "doc_id", "version", "line_no")).select("node", "line").dropDuplicates(["node"])
-    sets = materialize(_with_tokens(sets, places))
+    documents = wanted.groupBy("doc_id", "version").agg(F.collect_list(F.struct("line_no", "node")).alias("wanted"))
+    texts = docs.groupBy("doc_id", F.xxhash64(text_col).alias("version")).agg(F.first(text_col).alias("text"))  # repeated rows once
+    found = texts.join(documents, texts["doc_id"].eqNullSafe(documents["doc_id"]) & (texts["version"] == documents["version"]))
+    found = found.select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("own"))
+    sets = materialize(_with_tokens(found.select("own.node", F.get("lines", F.col("own.line_no")).alias("line")), places))
 
     earliest = shared.groupBy("token").agg(F.min(F.struct("first", "node", "n", "at")).alias("other"))
     to_earliest = shared.join(earliest, "token").where(

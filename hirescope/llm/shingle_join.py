@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.llm.words import mixed, shingle_sets
@@ -31,6 +31,8 @@ from hirescope.workspace import materialize, run_folder
 #: Shingles are counted by the leading bits of their hash.
 CLASS_BITS = 21
 _BATCH = 1000
+#: Bits of a set's sketch.
+SKETCH_BITS = 1024
 
 
 def _sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -72,8 +74,25 @@ def prefix_keys(shingles: np.ndarray, frequent: np.ndarray, threshold: int) -> n
     return np.concatenate([rare[:prefix], mixed(often[:-1] * np.uint64(0x9E3779B97F4A7C15) + often[1:])])
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """A bit for each hash slot that an odd number of the shingles falls into.
+
+    Each shingle that only one of two sets has flips one bit, so two sets
+    differ by at least as many shingles as their sketches have unequal bits.
+    """
+    slots = np.bincount((shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS)
+    return np.packbits((slots & 1).astype(bool)).view(np.int64)
+
+
+def _can_be_similar(n_a: Column, sketch_a: Column, n_b: Column, sketch_b: Column, threshold: int) -> Column:
+    """Whether sizes and sketches leave room for the threshold; never false for similar sets."""
+    unequal = F.aggregate(F.zip_with(sketch_a, sketch_b, lambda x, y: F.bit_count(x.bitwiseXOR(y)).cast("long")), F.lit(0).cast("long"), lambda x, y: x + y)
+    sizes = 100 * F.least(n_a, n_b) >= threshold * F.greatest(n_a, n_b)
+    return sizes & ((100 + threshold) * (n_a + n_b - unequal) >= 2 * threshold * (n_a + n_b))
+
+
 def _describe(docs: DataFrame, size: int, threshold: int, frequent: np.ndarray) -> DataFrame:
-    """Per document its set's size and 128-bit signature, and its keys."""
+    """Per document its set's size, 128-bit signature and sketch, and its keys."""
     shared = docs.sparkSession.sparkContext.broadcast(np.packbits(frequent))  # a bit for each class
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,31 +103,36 @@ def _describe(docs: DataFrame, size: int, threshold: int, frequent: np.ndarray)
                 sets = shingle_sets(rows.column(1), size)
                 signed = [np.array([mixed(s ^ np.uint64(k)).sum(dtype=np.uint64) for k in (1, 2)]).tobytes() if len(s) else None for s in sets]
                 yield pa.RecordBatch.from_arrays([
-                    rows.column(0), pa.array(map(len, sets), pa.int64()), pa.array(signed, pa.binary()),
+                    rows.column(0), rows.column(2), pa.array(map(len, sets), pa.int64()), pa.array(signed, pa.binary()),
+                    pa.array(map(parity_sketch, sets), pa.list_(pa.int64())),
                     pa.array([prefix_keys(s, often, threshold).view(np.int64) for s in sets], pa.list_(pa.int64())),
-                ], names=["doc_id", "n_shingles", "signature", "keys"])
+                ], names=["doc_id", "version", "n_shingles", "signature", "sketch", "keys"])
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, signature binary, keys array<long>")
+    return docs.mapInArrow(run, "doc_id long, version long, n_shingles long, signature binary, sketch array<long>, keys array<long>")
 
 
 def _shingles_of(docs: DataFrame, size: int, wanted: DataFrame) -> DataFrame:
-    """(node, shingles) of the wanted (node, signature, first_doc) sets."""
+    """(node, shingles) of the wanted (node, doc_id, version) texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, _BATCH):
-                sets = [s for s in shingle_sets(batch.column(1).slice(start, _BATCH), size) if len(s)]
-                signed = [np.array([mixed(s ^ np.uint64(k)).sum(dtype=np.uint64) for k in (1, 2)]).tobytes() for s in sets]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(signed, pa.binary()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], names=["signature", "shingles"])
-
-    first = wanted.select(F.col("first_doc").alias("doc_id"))
-    texts = docs.join(first, docs["doc_id"].eqNullSafe(first["doc_id"]), "left_semi")
-    found = texts.mapInArrow(run, "signature binary, shingles array<long>")
-    return found.join(wanted.select("signature", "node"), "signature").dropDuplicates(["node"]).select("node", "shingles")
-
-
-def _similar(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
-    """The (a, b) pairs that reach the threshold, by their whole sets."""
+                rows = batch.slice(start, _BATCH)
+                sets = pa.array([s.view(np.int64) for s in shingle_sets(rows.column(1), size)], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([rows.column(0), sets], names=["node", "shingles"])
+
+    same = docs["doc_id"].eqNullSafe(wanted["doc_id"]) & (docs["version"] == wanted["version"])
+    texts = docs.join(wanted, same).select("node", "text").dropDuplicates(["node"])  # repeated rows once
+    return texts.mapInArrow(run, "node long, shingles array<long>")
+
+
+def _similar(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, threshold: int) -> DataFrame:
+    """The distinct (a, b) pairs that reach the threshold, by their whole sets."""
+    of = lambda end: nodes.select(F.col("node").alias(end), F.col("n").alias(f"n_{end}"), F.col("sketch").alias(f"sketch_{end}"))
+    possible = pairs.join(of("a"), "a").join(of("b"), "b").where(
+        _can_be_similar(F.col("n_a"), F.col("sketch_a"), F.col("n_b"), F.col("sketch_b"), threshold))
+    pairs = materialize(possible.select("a", "b"))
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    sets = materialize(_shingles_of(docs, size, nodes.join(ends, "node").select("node", "first.doc_id", "first.version")))
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
     both = F.size(F.array_intersect("of_a", "of_b"))
@@ -139,38 +163,33 @@ def similar_groups(
     if not 50 < threshold <= 100:
         raise ValueError("threshold must be above 50 and at most 100 percent")
     spark = docs.sparkSession
-    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).withColumn("version", F.xxhash64("text"))
     folder = run_folder(spark, "shingle-join")
     _describe(docs, size, threshold, frequent_classes(docs, size, share)).write.parquet(folder)
     described = spark.read.parquet(folder)
 
     # Equal sets are one node.
     nodes = described.where("signature IS NOT NULL").groupBy("signature").agg(
-        F.min("doc_id").alias("first_doc"), F.first("n_shingles").alias("n"), F.first("keys").alias("keys"))
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "version")).alias("first"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"), F.first("keys").alias("keys"))
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
     index = nodes.select(F.explode("keys").alias("key"), "node")
     crowded = index.groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("centre")).where("n > 1").drop("n")
-    shared = materialize(index.join(crowded, "key").join(nodes.select("node", "n"), "node"))
-    wanted = nodes.join(shared.select("node").distinct(), "node").select("node", "signature", "first_doc")
-    sets = materialize(_shingles_of(docs, size, wanted))
-
-    sizes = nodes.select(F.col("node").alias("centre"), F.col("n").alias("n_centre"))
-    fits = lambda a, b: 100 * F.least(a, b) >= threshold * F.greatest(a, b)
-    to_centre = shared.where("node != centre").select(F.col("node").alias("a"), F.col("centre"), "n").distinct().join(sizes, "centre")
-    links = materialize(_similar(to_centre.where(fits("n", "n_centre")).select("a", F.col("centre").alias("b")), sets, threshold))
+    shared = materialize(index.join(crowded, "key"))
+    to_centre = shared.where("node != centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
+    links = materialize(_similar(to_centre, docs, nodes, size, threshold))
     apart = _grouped(shared, links)
 
     # Between groups: the largest group of a key meets only the rest of the key.
     largest = apart.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("largest"))
     others = apart.join(largest, "key").where("component != largest").select(
-        "key", F.col("node").alias("a"), F.col("component").alias("of_a"), F.col("n").alias("n_a"), "largest")
-    every = apart.select("key", F.col("node").alias("b"), F.col("component").alias("of_b"), F.col("n").alias("n_b"))
-    met = others.join(every, "key").where((F.col("of_a") != F.col("of_b")) & fits("n_a", "n_b") & ((F.col("of_b") == F.col("largest")) | (F.col("a") < F.col("b"))))
+        "key", F.col("node").alias("a"), F.col("component").alias("of_a"), "largest")
+    every = apart.select("key", F.col("node").alias("b"), F.col("component").alias("of_b"))
+    met = others.join(every, "key").where((F.col("of_a") != F.col("of_b")) & ((F.col("of_b") == F.col("largest")) | (F.col("a") < F.col("b"))))
     rest = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = materialize(links.unionByName(_similar(rest, sets, threshold)))
+    links = materialize(links.unionByName(_similar(rest, docs, nodes, size, threshold)))
 
-    grouped = nodes.join(linked_components(links), "node", "left").select("signature", "first_doc", F.coalesce("component", "node").alias("component"))
-    named = grouped.groupBy("component").agg(F.min("first_doc").alias("component_id"))
+    grouped = nodes.join(linked_components(links), "node", "left").select("signature", "first.doc_id", F.coalesce("component", "node").alias("component"))
+    named = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     by_set = grouped.join(named, "component").select("signature", "component_id")
     return described.select("doc_id", "n_shingles", "signature").join(by_set, "signature", "left").select(
         "doc_id", "n_shingles", F.when(F.col("signature").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
