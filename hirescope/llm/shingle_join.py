@@ -31,6 +31,8 @@ from hirescope.workspace import materialize, run_folder
 #: Shingles are counted by the leading bits of their hash.
 CLASS_BITS = 21
 _BATCH = 1000
+#: Slots of text hashes in which wanted texts are marked before a join.
+_SLOTS = 1 << 20
 #: Bits of a set's sketch.
 SKETCH_BITS = 1024
 
@@ -120,6 +122,18 @@ def _shingles_of(docs: DataFrame, size: int, wanted: DataFrame) -> DataFrame:
                 sets = pa.array([s.view(np.int64) for s in shingle_sets(rows.column(1), size)], pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([rows.column(0), sets], names=["node", "shingles"])
 
+    slot = F.pmod("version", F.lit(_SLOTS))
+    taken = np.zeros(_SLOTS, bool)
+    taken[[r[0] for r in wanted.select(slot).distinct().collect()]] = True  # at most one row per slot
+    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(taken))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows in a taken slot, so that few other texts are shuffled."""
+        held = np.unpackbits(shared.value).astype(bool)
+        for batch in batches:
+            yield batch.filter(pa.array(held[batch.column(2).to_numpy() % _SLOTS]))
+
+    docs = docs.mapInArrow(pick, "doc_id long, text string, version long")
     same = docs["doc_id"].eqNullSafe(wanted["doc_id"]) & (docs["version"] == wanted["version"])
     texts = docs.join(wanted, same).select("node", "text").dropDuplicates(["node"])  # repeated rows once
     return texts.mapInArrow(run, "node long, shingles array<long>")
