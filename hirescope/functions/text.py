@@ -26,15 +26,20 @@ def is_blank(c: Column | str) -> Column:
     return _col(c).rlike(r"(?U)\A\s*\z")
 
 
+def _lower_each(c: Column) -> Column:
+    """Lower-case per character: a capital sigma gives the same letter anywhere in a word."""
+    return F.lower(F.translate(c, "\u03a3", "\u03c3"))
+
+
 def name_key(c: Column | str) -> Column:
     """Normal form of a name: edges trimmed, inner runs collapsed to one space,
     lower-cased per character."""
-    return F.lower(F.regexp_replace(strip_blank(c), _INNER_SPACE, " "))
+    return _lower_each(F.regexp_replace(strip_blank(c), _INNER_SPACE, " "))
 
 
 def trimmed_lower(c: Column | str) -> Column:
     """Edges trimmed and lower-cased; inner white space is kept."""
-    return F.lower(strip_blank(c))
+    return _lower_each(strip_blank(c))
 
 
 def contains_any(lowered: Column, terms: Iterable[str]) -> Column:

@@ -174,7 +174,7 @@ def applicant_demand_model(
         HashingTF(inputCol="_words", outputCol="_title", numFeatures=1 << 12),
         VectorAssembler(inputCols=["_sen", "_wt", "remote", "company_size", "years", "prior", "_title"],
                         outputCol="_features"),
-        LogisticRegression(labelCol="label", featuresCol="_features", maxIter=20, regParam=0.01),
+        LogisticRegression(labelCol="label", featuresCol="_features", maxIter=1000, regParam=0.01),
     ])
     model = pipeline.fit(with_prior.where(F.col("applicant_count").isNotNull() & ~hold))
     if model_path:
