@@ -20,8 +20,8 @@ import numpy as np
 KEPT_PIECES = 1_000_000
 KEPT_LENGTH = 64
 
-_SPACE_NOT_BEFORE_WORD = re.compile(r" (?:\s|\Z)")
-_SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
+_CUT_ELSEWHERE = re.compile(r"[ \n](?:\s|\Z)")
+_CUT = re.compile(r"[ \n](?=\S)")
 
 
 class PieceMemory(dict):
@@ -40,17 +40,6 @@ class PieceMemory(dict):
         return encoded
 
 
-def words_after_spaces(text: str) -> tuple[str, list[str]]:
-    """The text up to its first inner word, then the rest cut before each
-    space that a word follows; the pieces come without that space.
-
-    ``head + " " + " ".join(rest)`` is the text again. Byte-level tokenizers
-    attach such a space to the word behind it, so they always cut there.
-    """
-    cut = text.split(" ") if not _SPACE_NOT_BEFORE_WORD.search(text) else _SPACE_BEFORE_WORD.split(text)
-    return cut[0], cut[1:]
-
-
 def words_between_blanks(text: str) -> list[str]:
     """Runs between blanks and line ends, for tokenizers that drop white space."""
     return text.replace("\n", " ").split(" ")
@@ -61,15 +50,31 @@ def as_bytes(ids) -> bytes:
 
 
 class ByteLevelIds:
-    """Whole-text ids (little-endian unsigned 32-bit) of a byte-level tokenizer."""
+    """Whole-text ids (little-endian unsigned 32-bit) of a byte-level tokenizer.
+
+    Such a tokenizer always cuts before a blank or line end that a word
+    follows, whatever stands in front of it.
+    """
 
     def __init__(self, encode: Callable[[str], bytes]):
-        self.head = encode
-        self.rest = PieceMemory(lambda word: encode(" " + word))
+        self.encode = encode
+        self.heads = PieceMemory(lambda word: encode("\n" + word))
+        self.words = PieceMemory(lambda word: encode(" " + word))
 
     def __call__(self, text: str) -> bytes:
-        head, rest = words_after_spaces(text)
-        return self.head(head) + b"".join(map(self.rest.__getitem__, rest))
+        if _CUT_ELSEWHERE.search(text):
+            cuts = [0, *(m.start() for m in _CUT.finditer(text)), len(text)]
+            return b"".join(
+                self.words[text[a + 1:b]] if text[a:a + 1] == " " and a else self.encode(text[a:b]) if not a else self.heads[text[a + 1:b]]
+                for a, b in zip(cuts, cuts[1:]) if b > a)
+        first, *lines = text.split("\n")
+        head, *words = first.split(" ")
+        found = [self.encode(head), *map(self.words.__getitem__, words)]
+        for line in lines:
+            head, *words = line.split(" ")
+            found.append(self.heads[head])
+            found += map(self.words.__getitem__, words)
+        return b"".join(found)
 
 
 class WordIds:
