@@ -138,24 +138,23 @@ def fit_languages(
         "text IS NOT NULL AND language IS NOT NULL")
     frequency, n = document_frequencies(labelled, "text")
     idf = np.log((1 + n) / (1 + frequency)) + 1
-    grams = "id string, columns array<int>, counts array<double>, language string"
+    grams = "id string, columns array<int>, counts array<float>, language string"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [letter_grams(text.as_py()) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([c for c, _ in found], pa.list_(pa.int32())), pa.array([v for _, v in found], pa.list_(pa.float64())), batch.column(2)],
+                [batch.column(0), pa.array([c for c, _ in found], pa.list_(pa.int32())), pa.array([v for _, v in found], pa.list_(pa.float32())), batch.column(2)],
                 names=["id", "columns", "counts", "language"])
 
     share = int(min(1.0, most_rows / max(n, 1)) * 1_000_000)
     drawn = labelled.withColumn("id", F.col("id").cast("string")).where(F.pmod(F.xxhash64("id", "text"), F.lit(1_000_000)) < share)
-    sample = sorted((r for r in drawn.mapInArrow(run, grams).collect() if r["columns"]), key=lambda r: (r.id or "", r["columns"], r.language))
-    languages = sorted({r.language for r in sample})
+    sample = drawn.mapInArrow(run, grams).toArrow().to_pandas()
+    sample = sample[sample["columns"].map(len) > 0].sort_values(["id", "language"], kind="stable")
+    languages = sorted(set(sample["language"]))
     model = LanguageModel(languages, idf, np.zeros((COLUMNS, len(languages))), np.zeros(len(languages)))
-    rows = []
-    for r in sample:
-        columns = np.array(r["columns"], np.int64)
-        rows.append((columns, model.vector(columns, np.array(r.counts)), languages.index(r.language)))
+    rows = [(columns.astype(np.int64), model.vector(columns, counts), languages.index(language))
+            for columns, counts, language in zip(sample["columns"], sample["counts"], sample["language"])]
     held = rows[::5] if len(rows) >= 50 else []
     train_ftrl(model, [r for k, r in enumerate(rows) if k % 5] if held else rows)
     if held:

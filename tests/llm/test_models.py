@@ -1,0 +1,43 @@
+"""The learned models on held-out rows, odd rows and empty tables."""
+
+from __future__ import annotations
+
+import random
+
+from hirescope.llm import language_id, quality_model
+
+# Made-up words of two invented languages.
+SOUNDS = {"aa": ["lo", "mi", "ra", "te"], "bb": ["schk", "ung", "dorf", "wex"]}
+
+
+def _text(rng, sounds, n):
+    return " ".join("".join(rng.choices(sounds, k=rng.randint(1, 3))) for _ in range(n))
+
+
+def test_languages_of_unseen_texts(spark):
+    rng = random.Random(1)
+    rows = [(k, _text(rng, SOUNDS[name], rng.randint(5, 60)), name) for k in range(300) for name in [rng.choice(["aa", "bb"])]]
+    learned = spark.createDataFrame([*rows[:200], (None, None, "aa"), (1, "12 !", "bb")], "doc_id long, text string, lang string")
+    model = language_id.fit_languages(learned)
+    asked = spark.createDataFrame([*rows[200:], (-1, None, "x"), (-2, "12 !?", "x")], "doc_id long, text string, score string")
+    got = {r.doc_id: r for r in language_id.identify_languages(asked, model).collect()}
+    assert sum(got[k].lang_pred == name for k, _, name in rows[200:]) >= 98
+    assert all(0 <= r.score <= 1 for r in got.values())
+    assert got[-1].lang_pred == got[-2].lang_pred == "und"
+    nothing = language_id.fit_languages(learned.limit(0))
+    assert language_id.identify_languages(asked, nothing).where("lang_pred = 'und'").count() == 102
+
+
+def test_grades_of_unseen_texts(spark):
+    rng = random.Random(2)
+    dirt = [0.9, 0.4, 0.0]
+    rows = [(k, " ".join(w + ("###" if rng.random() < dirt[k % 3] else "") for w in _text(rng, SOUNDS["aa"], 40).split()), k % 3) for k in range(450)]
+    rated = spark.createDataFrame([*rows[:300], (None, None, 1), (7, "a b", None)], "doc_id long, text string, grade int")
+    model = quality_model.fit_quality(rated)
+    assert model.thresholds[0] < model.thresholds[1]
+    asked = spark.createDataFrame([*rows[300:], (-1, None, 0), (-2, "", 0)], "doc_id long, text string, kept int")
+    got = {r.doc_id: r for r in quality_model.grade_documents(asked, model, least_grade=2).collect()}
+    assert len(got) == 152
+    assert sum(got[k].kept == (grade == 2) for k, _, grade in rows[300:]) >= 140
+    nothing = quality_model.fit_quality(rated.limit(0))
+    assert quality_model.grade_documents(asked, nothing).where("kept").count() == 152
