@@ -21,6 +21,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -36,7 +37,7 @@ CLASS_BITS = 16
 #: Bits of a token: its class's place by rarity, then more of its hash.
 TOKEN_BITS = 44
 #: Slots in which values are marked that a later step wants.
-SLOTS = 1 << 22
+SLOTS = 1 << 24
 _BATCH = 500
 
 
@@ -136,7 +137,7 @@ def _describe(docs: DataFrame, places, threshold: int) -> DataFrame:
         run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, version long, line_no int, node long, n int, sketch long, prefix array<long>")
 
 
-def _shared_tokens(lines: DataFrame) -> DataFrame:
+def _shared_tokens(lines: DataFrame, sets: DataFrame) -> DataFrame:
     """(token, at, node, n, sketch, first): each set under those tokens of its
     prefix that another set's prefix has too, with the set's first line."""
     tokens = lines.select(F.explode("prefix").alias("token"), "node")
@@ -146,20 +147,20 @@ def _shared_tokens(lines: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.unpackbits(taken.value).astype(bool)
         for batch in batches:
+            _, once = np.unique(batch.column(1).to_numpy(), return_index=True)  # copies of a line are one set
+            batch = batch.take(pa.array(once))
             prefix = batch.column(0)
             token, counts = prefix.flatten().to_numpy(), pc.list_value_length(prefix).to_numpy()
             at = np.arange(len(token)) - np.repeat(np.cumsum(counts) - counts, counts)
             kept = np.flatnonzero(held[token % SLOTS])
             row = pa.array(np.repeat(np.arange(len(counts)), counts)[kept])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(token[kept]), pa.array(at[kept], pa.int32()), *(batch.column(k).take(row) for k in range(1, 7))],
-                names=["token", "at", "node", "n", "sketch", "doc_id", "version", "line_no"])
+                [pa.array(token[kept]), pa.array(at[kept], pa.int32()), *(batch.column(k).take(row) for k in (1, 2, 3))],
+                names=["token", "at", "node", "n", "sketch"])
 
-    kind = lines.schema["doc_id"].dataType.simpleString()
-    index = lines.select("prefix", "node", "n", "sketch", "doc_id", "version", "line_no").mapInArrow(
-        run, f"token long, at int, node long, n int, sketch long, doc_id {kind}, version long, line_no int")
-    sets = index.groupBy("token", "at", "node", "n", "sketch").agg(F.min(F.struct("doc_id", "version", "line_no")).alias("first"))
-    return materialize(sets.join(crowded, "token"))
+    index = lines.select("prefix", "node", "n", "sketch").mapInArrow(run, "token long, at int, node long, n int, sketch long")
+    shared = materialize(index.join(crowded, "token").distinct())
+    return materialize(shared.join(sets.select("node", "first"), "node"))
 
 
 def _room(a: Column, b: Column, threshold: int) -> Column:
@@ -225,7 +226,9 @@ def repeated_lines(docs: DataFrame, threshold: int = 80) -> DataFrame:
     _describe(docs, places, threshold).write.parquet(folder)
     lines = spark.read.parquet(folder)
 
-    shared = _shared_tokens(lines)
+    place = F.struct("doc_id", "version", "line_no")
+    sets = materialize(lines.groupBy("node").agg(F.min(place).alias("first"), F.count("*").alias("copies")))
+    shared = _shared_tokens(lines, sets)
     own = F.struct("node", "first", "n", "at", "sketch")
     earliest = shared.groupBy("token").agg(F.min(F.struct("first", "node", "n", "at", "sketch")).alias("earlier"))
     to_earliest = shared.join(earliest, "token").select(own.alias("later"), "earlier").where(
@@ -237,9 +240,7 @@ def repeated_lines(docs: DataFrame, threshold: int = 80) -> DataFrame:
         (F.col("earlier.first") < F.col("later.first")) & _room(F.col("later"), F.col("earlier"), threshold))
     matched = proved.unionByName(_matches(met, docs, places, threshold)).withColumn("matched", F.lit(True))
 
-    place = F.struct("doc_id", "version", "line_no")
-    sets = lines.groupBy("node").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    judged = sets.join(matched, "node", "left").where("matched OR first != last")
+    judged = sets.join(matched, "node", "left").where("matched OR copies > 1").drop("copies")
     return lines.select("doc_id", "version", "line_no", "node").join(judged, "node").where(
         F.col("matched") | ~place.eqNullSafe(F.col("first"))).select("doc_id", "version", "line_no").distinct()
 
@@ -252,11 +253,21 @@ def remove_repeated_lines(docs: DataFrame, threshold: int = 80, id_col: str = "d
     they are, one row per input row; rows of equal id and text are one document.
     """
     own = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("text IS NOT NULL")
-    repeated = repeated_lines(own, threshold).groupBy("doc_id", "version").agg(F.collect_list("line_no").alias("_lines"))
-    repeated = repeated.select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), "_lines")
-    columns = [F.col(f"`{c}`") for c in docs.columns if c.lower() != "n_lines_removed" and c != text_col]
-    joined = docs.join(repeated, docs[id_col].eqNullSafe(F.col("_id")) & (F.xxhash64(docs[text_col]) == F.col("_version")), "left")
-    kept = F.filter(F.split(text_col, "\n"), lambda line, k: ~F.array_contains("_lines", k))
-    text = F.when(F.col("_lines").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
-    result = joined.select(*columns, text.alias(text_col), F.coalesce(F.size("_lines"), F.lit(0)).alias("n_lines_removed"))
-    return result.select(*(c for c in docs.columns if c.lower() != "n_lines_removed"), "n_lines_removed")
+    repeated = repeated_lines(own, threshold).groupBy("doc_id", "version").agg(F.collect_list("line_no").alias("_dedup_lines"))
+    repeated = materialize(repeated.select(F.col("doc_id").alias("_dedup_id"), F.col("version").alias("_dedup_version"), "_dedup_lines"))
+    taken = _marked(repeated.select("_dedup_version"))
+
+    @F.pandas_udf("boolean")
+    def may_change(version: pd.Series) -> pd.Series:
+        return pd.Series(np.unpackbits(taken.value).astype(bool)[version.to_numpy() % SLOTS])
+
+    columns = [c for c in docs.columns if c.lower() != "n_lines_removed"]
+    docs = docs.select(*(F.col(f"`{c}`") for c in columns))
+    version = F.xxhash64(F.col(text_col))
+    unchanged = docs.where(~may_change(version)).withColumn("n_lines_removed", F.lit(0))  # without a shuffle
+    rest = docs.where(may_change(version))
+    joined = rest.join(repeated, rest[id_col].eqNullSafe(F.col("_dedup_id")) & (F.xxhash64(rest[text_col]) == F.col("_dedup_version")), "left")
+    kept = F.filter(F.split(text_col, "\n"), lambda line, k: ~F.array_contains("_dedup_lines", k))
+    text = F.when(F.col("_dedup_lines").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
+    changed = joined.withColumns({text_col: text, "n_lines_removed": F.coalesce(F.size("_dedup_lines"), F.lit(0))})
+    return unchanged.unionByName(changed.drop("_dedup_id", "_dedup_version", "_dedup_lines"))
