@@ -17,6 +17,7 @@ from hirescope.plans import (
     ingest,
     learning,
     models,
+    outcomes,
     quality,
     refresh,
     reports,
@@ -443,3 +444,39 @@ def applicants_per_listing_day(spark: SparkSession, root: str) -> DataFrame:
 
 def repost_cadence(spark: SparkSession, root: str) -> DataFrame:
     return reports.repost_cadence(clean_postings(spark, root))
+
+
+# --- outcomes and history ------------------------------------------------------
+
+def _jobs_and_closures(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    tables, _, jobs = _staged(spark, root)
+    return jobs, tables.read("posting_closures")
+
+
+def unfilled_ghost_postings(spark: SparkSession, root: str) -> DataFrame:
+    """Per company, postings in high demand that expired without a hire."""
+    return outcomes.unfilled_ghost_postings(*_jobs_and_closures(spark, root))
+
+
+def ghost_rule_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How well each applicant threshold finds postings that expired unfilled."""
+    return outcomes.ghost_rule_backtest(*_jobs_and_closures(spark, root))
+
+
+def time_to_fill_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Share of tech postings still unfilled by days since posting."""
+    return outcomes.time_to_fill_curve(*_jobs_and_closures(spark, root))
+
+
+def posting_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Write every version of each posting with its validity period; the table
+    can be read as of any time with ``outcomes.postings_as_of``."""
+    folder = run_folder(spark, "posting-history")
+    outcomes.posting_version_history(Tables(spark, root).job_postings).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def skill_gap_by_industry(spark: SparkSession, root: str) -> DataFrame:
+    """Per industry, how often entry-level and mid-level postings ask for each skill."""
+    tables, _, jobs = _staged(spark, root)
+    return industries.skill_gap_by_industry(jobs, tables.job_skills, tables.job_industries, tables.industry_names, tables.skill_names)

@@ -15,6 +15,8 @@ from hirescope.functions.classify import threshold_flag
 from hirescope.functions.scalars import count_where, percent
 from hirescope.plans.models import ghost_eligible
 from hirescope.plans.models import UNIFIED_JOBS_SQL
+from hirescope.plans.skills import SKILL_PIECES_SQL, job_codes
+from hirescope.workspace import materialize
 
 
 def _industry_pairs(industries: DataFrame) -> DataFrame:
@@ -44,6 +46,25 @@ def industry_mix_of_tech_postings(jobs: DataFrame, industries: DataFrame, indust
     )
 
 
+def skill_gap_by_industry(jobs: DataFrame, skills: DataFrame, industries: DataFrame, industry_names: DataFrame, skill_names: DataFrame) -> DataFrame:
+    """Per industry and skill code, the share of entry-level and of mid-level
+    tech postings that ask for it, and the gap in percentage points."""
+    per_job = jobs.where(F.col("is_tech_role") & F.col("seniority_category").isin(rules.ENTRY_LEVEL, rules.MID_LEVEL)).groupBy("job_id").agg(
+        count_where(F.col("seniority_category") == rules.ENTRY_LEVEL).alias("_entry"),
+        count_where(F.col("seniority_category") == rules.MID_LEVEL).alias("_mid"))
+    linked = materialize(per_job.join(_industry_pairs(industries), "job_id"))
+    totals = linked.groupBy("industry_id").agg(
+        F.sum("_entry").cast("long").alias("entry_postings"), F.sum("_mid").cast("long").alias("mid_postings"))
+    asking = linked.join(job_codes(skills), "job_id").groupBy("industry_id", F.col("code").alias("skill_abr")).agg(
+        F.sum("_entry").alias("_entry"), F.sum("_mid").alias("_mid"))
+    shares = asking.join(totals, "industry_id").withColumns({
+        "entry_pct": F.try_divide(F.col("_entry") * 100, "entry_postings"), "mid_pct": F.try_divide(F.col("_mid") * 100, "mid_postings")})
+    named = _named(shares, industry_names).join(F.broadcast(skill_names.select("skill_abr", "skill_name")), "skill_abr", "left")  # a fixed lookup
+    return named.select(
+        "industry_id", "industry_name", "skill_abr", "skill_name", "entry_postings", "mid_postings", "entry_pct", "mid_pct",
+        (F.col("entry_pct") - F.col("mid_pct")).alias("gap_points"))
+
+
 def industry_entry_competition(
     jobs: DataFrame, industries: DataFrame, industry_names: DataFrame,
     min_postings: int = rules.MIN_COMPANY_POSTINGS, min_applicants: int = rules.GHOST_MIN_APPLICANTS,
@@ -129,3 +150,16 @@ SELECT c.company_size, count(*) AS eligible_postings, count(*) FILTER (WHERE app
 FROM j LEFT JOIN companies c ON CAST(c.company_id AS DOUBLE) = j.company_id
 GROUP BY c.company_size
 """
+
+SKILL_GAP_BY_INDUSTRY_SQL = f"""
+WITH j AS (SELECT job_id, seniority_category = 'Entry Level' AS entry FROM ({UNIFIED_JOBS_SQL})
+           WHERE is_tech_role AND seniority_category IN ('Entry Level', 'Mid Level')),
+     i AS (SELECT DISTINCT job_id, industry_id FROM job_industries WHERE industry_id IS NOT NULL),
+     c AS (SELECT DISTINCT job_id, code FROM ({SKILL_PIECES_SQL})),
+     t AS (SELECT industry_id, count(*) FILTER (WHERE entry) AS e, count(*) FILTER (WHERE NOT entry) AS m FROM j JOIN i USING (job_id) GROUP BY ALL),
+     a AS (SELECT industry_id, code, count(*) FILTER (WHERE entry) AS e, count(*) FILTER (WHERE NOT entry) AS m
+           FROM j JOIN i USING (job_id) JOIN c USING (job_id) GROUP BY ALL)
+SELECT a.industry_id, n.industry_name, a.code AS skill_abr, s.skill_name, t.e AS entry_postings, t.m AS mid_postings,
+       a.e * 100 / nullif(t.e, 0) AS entry_pct, a.m * 100 / nullif(t.m, 0) AS mid_pct, a.e * 100 / nullif(t.e, 0) - a.m * 100 / nullif(t.m, 0) AS gap_points
+FROM a JOIN t USING (industry_id) LEFT JOIN industry_names n USING (industry_id) LEFT JOIN skill_names s ON s.skill_abr = a.code
+"""

@@ -44,7 +44,7 @@ def _plain(v):
     return v
 
 
-def assert_same_rows(actual: list[tuple], expected: list[tuple]):
+def assert_same_rows(actual: list[tuple], expected: list[tuple], tolerance: float = 0.0101):
     assert len(actual) == len(expected), f"{len(actual)} rows != {len(expected)} rows"
     for a, e in zip(actual, expected):
         assert len(a) == len(e)
@@ -53,6 +53,6 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]):
                 # Rounded ratios may differ by one unit in the last kept digit
                 # between engines that round a double's binary value and its
                 # decimal text; anything larger is a real difference.
-                assert abs(x - y) <= 0.0101 + 1e-9, (a, e)
+                assert abs(x - y) <= tolerance + 1e-9, (a, e)
             else:
                 assert x == y, (a, e)
