@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirescope import rules
 from hirescope.plans import (
     companies,
     industries,
@@ -320,7 +321,7 @@ def ingest_skills_export(spark: SparkSession, root: str) -> DataFrame:
 def ingest_survey_archives(spark: SparkSession, root: str) -> DataFrame:
     run = run_folder(spark, "ingest_survey")
     return ingest.ingest_survey_archives(
-        spark, Tables(spark, root).landed_files, f"{run}/lake", f"{run}/raw_survey", audit_table=f"{run}/audit")
+        spark, Tables(spark, root).landed_files, f"{run}/lake", f"{run}/raw_survey", expected_years=rules.SURVEY_YEARS, audit_table=f"{run}/audit")
 
 
 def ingest_file_audit(spark: SparkSession, root: str) -> DataFrame:

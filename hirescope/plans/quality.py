@@ -129,11 +129,12 @@ def column_null_profile(raw: DataFrame) -> DataFrame:
         F.sum("_blank").cast("long").alias("blank_count"),
         F.count_if(~F.col("is_null")).alias("distinct_count"),
     )
-    order = F.create_map(*[x for i, f in enumerate(fields) for x in (F.lit(f.name), F.lit(i))])
-    return per_column.select(
-        "column_name", "total_rows", "null_count", "blank_count", "distinct_count",
-        percent("null_count", "total_rows", 2).alias("null_pct"),
-    ).orderBy(order[F.col("column_name")])
+    # One row per column, also when the table has no rows.
+    names = F.array(*[F.struct(F.lit(i).alias("_place"), F.lit(f.name).alias("column_name")) for i, f in enumerate(fields)])
+    every = raw.sparkSession.range(1).select(F.inline(names)).join(F.broadcast(per_column), "column_name", "left")
+    counts = ["total_rows", "null_count", "blank_count", "distinct_count"]
+    return every.orderBy("_place").select("column_name", *counts).fillna(0, counts).withColumn(
+        "null_pct", percent("null_count", "total_rows", 2))
 
 
 def negative_listing_duration_check(jobs: DataFrame) -> DataFrame:

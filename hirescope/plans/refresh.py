@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirescope import rules
 from hirescope.plans import ingest, models
 from hirescope.sinks.writers import write_partitioned_sorted, write_sorted
 from hirescope.workspace import materialize
@@ -85,5 +86,5 @@ def end_to_end_files_to_marts(spark: SparkSession, files: DataFrame, lake_root:
     skills = ingest.ingest_skills_export(
         spark, files, lake_root, f"{root}/raw/job_skills", audit_table=f"{root}/audit/job_skills")
     ingest.ingest_survey_archives(
-        spark, files, lake_root, f"{root}/raw/survey_responses", audit_table=f"{root}/audit/survey_responses")
+        spark, files, lake_root, f"{root}/raw/survey_responses", expected_years=rules.SURVEY_YEARS, audit_table=f"{root}/audit/survey_responses")
     return refresh_job_market_marts(postings, skills, f"{root}/marts")

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirescope import rules
 
 # Relative standard deviation of the distinct-count sketch. The 5 % + 1 bound
 # must hold on every day; at 0.01 it is five standard deviations away, so even
@@ -48,7 +47,11 @@ def approx_applicant_quantiles_by_seniority(jobs: DataFrame, accuracy: int = QUA
 
 def stratified_posting_sample(clean: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Keep each cleaned posting independently with probability ``fraction``
-    within every seniority category, reproducibly for a given seed and input."""
-    strata = {c: fraction for c in rules.SENIORITY_CATEGORIES}
-    picked = clean.select("job_id", "company_name", "job_title", "seniority_category", "applicant_count")
-    return picked.sampleBy("seniority_category", strata, seed)
+    within every seniority category. The same postings and seed give the same
+    sample, however the table is split: a seeded hash of a posting's values
+    decides, and of its number among equal postings."""
+    columns = ["job_id", "company_name", "job_title", "seniority_category", "applicant_count"]
+    counted = clean.groupBy(*columns).agg(F.count("*").cast("int").alias("_n"))
+    numbered = counted.select(*columns, F.explode(F.sequence(F.lit(1), "_n")).alias("_number"))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_number", *columns), F.lit(1 << 53)) / float(1 << 53)
+    return numbered.where(draw < fraction).select(*columns)

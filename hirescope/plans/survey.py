@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from hirescope import rules
 from hirescope.functions.scalars import count_where, percent, survey_year_from_file
 from hirescope.functions.text import split_pieces
-from hirescope.operators.relational import attach_scalar
 from hirescope.plans.models import UNIFIED_JOBS_SQL
 
 
@@ -133,9 +132,9 @@ def framework_demand_vs_usage(jobs: DataFrame, raw_survey: DataFrame, frameworks
     # One row per survey year: pick the latest with a window over that tiny frame.
     latest = F.max("survey_year").over(Window.partitionBy())
     usage = per_year.withColumn("_latest", latest).where(F.col("survey_year") == F.col("_latest"))
-    both = attach_scalar(demand, usage)
+    both = demand.join(F.broadcast(usage), F.lit(True), "left")  # one row each; without answers there is no usage
     rows = F.array(*[
-        F.struct(F.lit(name).alias("framework"), F.col(f"_p{i}").alias("postings"), F.col(f"_d{i}").alias("developers"))
+        F.struct(F.lit(name).alias("framework"), F.col(f"_p{i}").alias("postings"), F.coalesce(f"_d{i}", F.lit(0)).alias("developers"))
         for i, (name, _) in enumerate(frameworks)
     ])
     out = both.select("_tech", "_devs", F.inline(rows))

@@ -118,3 +118,6 @@ EXPERIENCE_BANDS = (
     ("11-20", 11, 20),
     ("21+", 21, None),
 )
+
+#: Years whose developer-survey archive must have been delivered.
+SURVEY_YEARS = (2022, 2023, 2024)
