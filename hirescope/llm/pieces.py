@@ -12,16 +12,16 @@ from __future__ import annotations
 import functools
 import os
 import re
+import struct
 from collections.abc import Callable
 
-import numpy as np
-
 #: Pieces a worker keeps (about 200 bytes each) and the longest piece kept.
 KEPT_PIECES = 1_000_000
 KEPT_LENGTH = 64
 
 _CUT_ELSEWHERE = re.compile(r"[ \n](?:\s|\Z)")
 _CUT = re.compile(r"[ \n](?=\S)")
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,:;!?#*$%&|<>]*)")
 
 
 class PieceMemory(dict):
@@ -46,20 +46,31 @@ def words_between_blanks(text: str) -> list[str]:
 
 
 def as_bytes(ids) -> bytes:
-    return np.array(ids, dtype="<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class ByteLevelIds:
     """Whole-text ids (little-endian unsigned 32-bit) of a byte-level tokenizer.
 
     Such a tokenizer always cuts before a blank or line end that a word
-    follows, whatever stands in front of it.
+    follows, whatever stands in front of it, and between letters and marks.
+    ``encode_letters`` may be a faster way for a blank with
+    letters behind it.
     """
 
-    def __init__(self, encode: Callable[[str], bytes]):
+    def __init__(self, encode: Callable[[str], bytes], encode_letters: Callable[[str], bytes] | None = None):
         self.encode = encode
+        self.encode_letters = encode_letters or (lambda letters: encode(" " + letters))
+        self.marks = PieceMemory(encode)
         self.heads = PieceMemory(lambda word: encode("\n" + word))
-        self.words = PieceMemory(lambda word: encode(" " + word))
+        self.words = PieceMemory(self._encode_word)
+
+    def _encode_word(self, word: str) -> bytes:
+        plain = _PLAIN_WORD.fullmatch(word)
+        if not plain:
+            return self.encode(" " + word)
+        letters, marks = plain.groups()
+        return self.words[letters] + self.marks[marks] if marks else self.encode_letters(letters)
 
     def __call__(self, text: str) -> bytes:
         if _CUT_ELSEWHERE.search(text):
@@ -100,11 +111,19 @@ def text_encoder(path: str) -> ByteLevelIds | WordIds:
     """
     import json
 
-    from tokenizers import Tokenizer
+    from tokenizers import Tokenizer, pre_tokenizers
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
     splits = json.loads(tokenizer.to_str())["pre_tokenizer"]
     encode = lambda piece: as_bytes(tokenizer.encode(piece, add_special_tokens=False).ids) if piece else b""
-    return ByteLevelIds(encode) if splits["type"] == "ByteLevel" else WordIds(encode)
+    if splits["type"] != "ByteLevel":
+        return WordIds(encode)
+    model, spell = tokenizer.model, pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+
+    def encode_letters(letters: str) -> bytes:
+        spelled = "Ġ" + letters if letters.isascii() else spell(" " + letters)[0][0]  # Ġ stands for a blank
+        return as_bytes([token.id for token in model.tokenize(spelled)])
+
+    return ByteLevelIds(encode, encode_letters)

@@ -10,7 +10,8 @@ from tokenizers import Tokenizer
 from hirescope.llm import token_files
 
 ROWS = [(7, "seven words  of text\nhere", 1), (None, "no id", 2), (3, None, 3), (3, "", 4), (5, "é" * 3000, 5), (7, "again", 6),
-        (2**40, "<|endoftext|> as text ", 7), (-4, " negative", 8)]
+        (2**40, "<|endoftext|> as text ", 7), (-4, " negative", 8),
+        (9, "a Größe.### Größe,b café!! it's. naïve: ×2 x<|endoftext|> end.\nend.", 9)]
 
 
 def test_files_hold_every_document_in_order(spark, tmp_path):
@@ -23,7 +24,7 @@ def test_files_hold_every_document_in_order(spark, tmp_path):
         library = Tokenizer.from_file(path)
         library.encode_special_tokens = True
         ids = [np.frombuffer(r.tokens, "<u4").tolist() for r in got]
-        assert [r.doc_id for r in got] == [None, -4, 3, 3, 5, 7, 7, 2**40]
+        assert [r.doc_id for r in got] == [None, -4, 3, 3, 5, 7, 7, 9, 2**40]
         assert [r.start for r in got] == np.cumsum([0, *map(len, ids)])[:-1].tolist()
         assert [r.n_tokens for r in got] == list(map(len, ids))
         expected = [(i, library.encode(t or "", add_special_tokens=False).ids + [0]) for i, t, _ in ROWS]
