@@ -179,8 +179,12 @@ def skill_count_by_seniority(spark: SparkSession, root: str) -> DataFrame:
 # --- data quality ------------------------------------------------------------
 
 def posting_validation_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Every raw posting tagged with the validity rules it breaks and a validity flag."""
-    return quality.posting_validation(Tables(spark, root).job_postings)
+    """Write valid and quarantined postings and the rows per broken rule to
+    their tables; every posting with the rules it breaks."""
+    run = run_folder(spark, "posting_quarantine")
+    tagged = quality.posting_validation(Tables(spark, root).job_postings)
+    quality.write_validated(tagged, f"{run}/valid", f"{run}/quarantine").write.parquet(f"{run}/reasons")
+    return tagged
 
 
 def duplicate_posting_report(spark: SparkSession, root: str) -> DataFrame:
@@ -318,6 +322,18 @@ def ingest_skills_export(spark: SparkSession, root: str) -> DataFrame:
         spark, Tables(spark, root).landed_files, f"{run}/lake", f"{run}/raw_skills", f"{run}/audit")
 
 
+def ingest_company_directory(spark: SparkSession, root: str) -> DataFrame:
+    """Land the delivered company files and keep each company's latest record."""
+    run = run_folder(spark, "ingest_companies")
+    return ingest.ingest_company_directory(spark, Tables(spark, root).read("landed_company_files"), f"{run}/lake", f"{run}/companies")
+
+
+def landed_postings_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Which records of every landed postings file arrived, differ or are missing."""
+    t = Tables(spark, root)
+    return ingest.landed_postings_reconciliation(spark, t.landed_files, t.job_postings, f"{run_folder(spark, 'reconciliation')}/lake")
+
+
 def ingest_survey_archives(spark: SparkSession, root: str) -> DataFrame:
     run = run_folder(spark, "ingest_survey")
     return ingest.ingest_survey_archives(
@@ -351,13 +367,15 @@ def end_to_end_files_to_marts(spark: SparkSession, root: str) -> DataFrame:
 
 def postings_upsert_merge(spark: SparkSession, root: str) -> DataFrame:
     """Merge the postings month by month of listing (their arrival order), then
-    merge the first month again, which must change nothing."""
+    merge the first month again, which changes nothing."""
     raw = Tables(spark, root).job_postings
-    month = F.date_format(F.timestamp_millis(F.col("listed_time").cast("long")), "yyyy-MM")
-    months = [r[0] for r in raw.select(month.alias("m")).distinct().orderBy("m").collect()]
-    batches = [(f"listed-{m}", raw.where(month == m)) for m in months]
+    month = F.date_trunc("month", F.timestamp_millis(F.col("listed_time").cast("long")))
+    starts = raw.select(month.alias("start")).where("start IS NOT NULL").distinct()
+    months = starts.select(F.unix_millis("start"), F.unix_millis(F.col("start") + F.expr("INTERVAL 1 MONTH"))).orderBy("start").collect()
+    batches = [("unlisted", raw.where("listed_time IS NULL"))]
+    batches += [(f"listed-{a}", raw.where((F.col("listed_time") >= float(a)) & (F.col("listed_time") < float(b)))) for a, b in months]
     table = f"{run_folder(spark, 'current_postings')}/current_postings"
-    return ingest.postings_upsert_merge(spark, batches + batches[:1], table)
+    return ingest.postings_upsert_merge(spark, batches + batches[1:2], table)
 
 
 # --- streaming ---------------------------------------------------------------------
@@ -405,9 +423,14 @@ def description_near_duplicate_postings(spark: SparkSession, root: str) -> DataF
     return companies.description_near_duplicate_postings(clean_postings(spark, root))
 
 
+def description_copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every mass-copied posting with its group's representative."""
+    return companies.description_copy_groups(Tables(spark, root).job_postings)
+
+
 def seniority_label_imputation(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     model_path = f"{run_folder(spark, 'seniority_model')}/model"
-    return learning.seniority_label_imputation(clean_postings(spark, root), seed, model_path)
+    return learning.seniority_label_imputation(clean_postings(spark, root), Tables(spark, root).read("posting_reviews"), seed, model_path)
 
 
 def applicant_demand_model(spark: SparkSession, root: str) -> DataFrame:
@@ -431,7 +454,7 @@ def validation_reason_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def seniority_model_evaluation(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """Held-out accuracy of the seniority model next to the majority-category share."""
-    return learning.seniority_model_report(clean_postings(spark, root), seed)
+    return learning.seniority_model_report(clean_postings(spark, root), Tables(spark, root).read("posting_reviews"), seed)
 
 
 def applicant_demand_evaluation(spark: SparkSession, root: str) -> DataFrame:

@@ -1,136 +1,46 @@
 """Merging batches of records into a keyed Parquet table.
 
-The table is partitioned into hash buckets of its key. Merging a batch
-rewrites only the buckets the batch touches (dynamic partition overwrite),
-never the whole table. Each stored row carries the ids of the batches it has
-absorbed, so merging a batch a second time, for instance after a failure
-between writing and recording it, changes nothing.
+Each batch is reduced to its latest record and record count per key and stored
+as a partition named by the batch's id, so merging writes no more than the
+batch and leaves all earlier files in place. Merging a batch again replaces its
+own partition by the same rows. Readers get one row per key, the latest of all
+partitions; :func:`compact` keeps their number small.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-BUCKET = "_bucket"
-BATCHES = "_batches"
-DEFAULT_BUCKETS = 32
-
-
-def bucket_of(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _delete(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-
-
-def _write_buckets(merged: DataFrame, table_path: str) -> None:
-    """Replace the buckets present in ``merged``, one file per bucket.
+BATCH = "merged_batch"
 
-    When the table exists, the rows are first written to a staging folder
-    (the table's touched buckets are inputs of ``merged``, and a folder cannot
-    be overwritten while it is read), then moved into place by dynamic
-    partition overwrite; the staging folder, made by this call, is removed
-    afterwards. A new table is written directly.
-    """
-    spark = merged.sparkSession
-    if not _exists(spark, table_path):
-        # Nothing is read from the table yet, so the buckets go straight in.
-        merged.repartition(F.col(BUCKET)).write.mode("overwrite").partitionBy(BUCKET).parquet(table_path)
-        return
-    staging = f"{table_path.rstrip('/')}__staging-{uuid.uuid4().hex[:12]}"
-    merged.repartition(F.col(BUCKET)).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(table_path)
-    )
-    _delete(spark, staging)
 
+def _latest(rows: DataFrame, key: str, order_col: str, columns: list[str], versions) -> DataFrame:
+    # A struct orders missing values first; max_by alone would skip them.
+    record = F.max_by(F.struct(*columns), F.struct(order_col)).alias("record")
+    return rows.groupBy(key).agg(record, versions.alias("versions")).select("record.*", "versions")
 
-def merge_latest(
-    table_path: str,
-    batch: DataFrame,
-    batch_id: str,
-    key: str,
-    order_col: str,
-    columns: Sequence[str],
-    buckets: int = DEFAULT_BUCKETS,
-) -> None:
-    """Merge ``batch`` into the table at ``table_path``.
 
-    Per key, the stored record is replaced by the batch's record with the
-    greatest ``order_col`` when that value is greater than the stored one;
-    ``versions`` counts every record ever merged for the key. Within one
-    batch, several records of a key are first reduced to their latest one.
-    """
-    spark = batch.sparkSession
-    record = F.struct(*[F.col(c) for c in columns])
-    incoming = batch.groupBy(key).agg(
-        F.max_by(record, F.col(order_col)).alias("_new"), F.count(F.lit(1)).alias("_n")
-    ).withColumn(BUCKET, bucket_of(key, buckets))
+def _store(rows: DataFrame, table_path: str, batch_id: str) -> None:
+    writer = rows.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(BATCH).parquet(table_path)
 
-    if _exists(spark, table_path):
-        touched = incoming.select(BUCKET).distinct()
-        stored = spark.read.parquet(table_path).join(touched, BUCKET, "left_semi")
-        old = stored.select(
-            key, F.struct(*[F.col(c) for c in columns]).alias("_old"), "versions", BATCHES, F.col(BUCKET).alias("_ob")
-        )
-    else:
-        old = incoming.where(F.lit(False)).select(
-            key, F.col("_new").alias("_old"), F.lit(None).cast("long").alias("versions"),
-            F.lit(None).cast("array<string>").alias(BATCHES), F.lit(None).cast("int").alias("_ob"),
-        )
-    joined = old.join(incoming, key, "full_outer")
-    seen = F.coalesce(F.array_contains(F.col(BATCHES), F.lit(batch_id)), F.lit(False))
-    take_new = F.col("_new").isNotNull() & ~seen & (
-        F.col("_old").isNull() | (F.col(f"_new.{order_col}") > F.col(f"_old.{order_col}"))
-    )
-    adds = F.col("_new").isNotNull() & ~seen
-    merged = joined.select(
-        F.when(take_new, F.col("_new")).otherwise(F.col("_old")).alias("_rec"),
-        (F.coalesce(F.col("versions"), F.lit(0)) + F.when(adds, F.col("_n")).otherwise(F.lit(0)))
-        .cast("long").alias("versions"),
-        F.when(adds, F.array_union(F.coalesce(F.col(BATCHES), F.array().cast("array<string>")), F.array(F.lit(batch_id))))
-        .otherwise(F.col(BATCHES)).alias(BATCHES),
-        F.coalesce(F.col(BUCKET), F.col("_ob")).alias(BUCKET),
-    ).select("_rec.*", "versions", BATCHES, BUCKET)
 
-    _write_buckets(merged, table_path)
+def merge_latest(table_path: str, batch: DataFrame, batch_id: str, key: str, order_col: str) -> None:
+    """Merge ``batch`` into the table at ``table_path``: per key, the record
+    with the greatest ``order_col`` of all batches counts."""
+    _store(_latest(batch, key, order_col, batch.columns, F.count("*")), table_path, batch_id)
 
 
-def read_merged(spark: SparkSession, table_path: str, columns: Sequence[str]) -> DataFrame:
-    """The merged table without its bookkeeping columns."""
-    return spark.read.parquet(table_path).select(*columns, "versions")
+def read_merged(spark: SparkSession, table_path: str, key: str, order_col: str, schema: T.StructType) -> DataFrame:
+    """One row per key: its latest record, of the given columns, and
+    ``versions``, the number of records merged for it."""
+    stored = spark.read.schema(T.StructType([*schema.fields, T.StructField("versions", T.LongType())])).parquet(table_path)
+    return _latest(stored, key, order_col, schema.names, F.sum("versions"))
 
 
-def replace_by_key(table_path: str, updates: DataFrame, key: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Replace the stored rows of every key present in ``updates`` (NULL is a
-    key like any other) and insert new keys; other rows stay. Only buckets
-    that hold an updated key are rewritten, and replaying the same updates
-    gives the same table."""
-    spark = updates.sparkSession
-    incoming = updates.withColumn(BUCKET, bucket_of(key, buckets))
-    if _exists(spark, table_path):
-        touched = incoming.select(BUCKET).distinct()
-        stored = spark.read.parquet(table_path).join(touched, BUCKET, "left_semi")
-        keys = incoming.select(F.col(key).alias("_k"))
-        kept = stored.join(keys, stored[key].eqNullSafe(keys["_k"]), "left_anti")
-        merged = kept.unionByName(incoming)
-    else:
-        merged = incoming
-    _write_buckets(merged, table_path)
+def compact(spark: SparkSession, table_path: str, new_path: str, key: str, order_col: str, schema: T.StructType) -> None:
+    """Write the table to ``new_path`` with one partition for all batches so
+    far. Later batches can be merged there; those in it must not be merged again."""
+    _store(read_merged(spark, table_path, key, order_col, schema), new_path, "compacted")

@@ -36,21 +36,13 @@ def _shingles_of(words: F.Column, width: int) -> F.Column:
     return F.array_sort(F.array_distinct(hashed))
 
 
-def shingle_set(text_col: str, width: int) -> F.Column:
-    """Sorted distinct 64-bit hashes of the text's runs of ``width`` words.
-
-    The runs are built by zipping ``width`` shifted copies of the word array
-    and hashing each tuple of words (hashing the words one after another, so
-    word boundaries matter). The word array is bound once to a lambda
-    variable; referring to the tokenizing expression inside the lambda would
-    tokenize the text again for every run.
-    """
-    return F.transform(F.array(word_tokens(text_col)), lambda w: _shingles_of(w, width))[0]
-
-
 def words_and_shingles(text_col: str, width: int) -> F.Column:
-    """struct(words: the number of words, shingles: as :func:`shingle_set`),
-    tokenizing the text once."""
+    """struct(words: the number of words, shingles: the sorted distinct 64-bit
+    hashes of the runs of ``width`` words).
+
+    The word array is bound once to a lambda variable; referring to the
+    tokenizing expression inside the lambda would tokenize the text for every run.
+    """
     return F.transform(
         F.array(word_tokens(text_col)),
         lambda w: F.struct(F.size(w).alias("words"), _shingles_of(w, width).alias("shingles")),
@@ -127,3 +119,45 @@ def near_duplicate_pairs(
         F.least("da", "db").alias(f"{id_col}_a"), F.greatest("da", "db").alias(f"{id_col}_b"), "similarity"
     )
     return ordered.groupBy(f"{id_col}_a", f"{id_col}_b").agg(F.max("similarity").alias("similarity"))
+
+
+def copy_groups(
+    docs: DataFrame, id_col: str, text_col: str, min_words: int = 50, width: int = 5, threshold: float = 0.8,
+) -> DataFrame:
+    """(id, representative, similarity) of every text that is a near copy of its
+    group's representative; texts without a copy are left out.
+
+    Each shingle set is compared only with the first set of every band it is
+    in, so work and output grow with the texts, however many copies one has.
+    Sets similar to none of those represent a group; the others join the most
+    similar representative, or are looked at again when they met none.
+    """
+    tokenized = materialize(docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("doc"), words_and_shingles(text_col, width).alias("_t")))
+    members = tokenized.where(F.col("_t.words") >= min_words).select("doc", F.col("_t.shingles").alias("shingles")).withColumn(
+        "set_id", F.struct(F.xxhash64("shingles").alias("h1"), F.hash("shingles").alias("h2")))
+    sets = materialize(members.groupBy("set_id").agg(F.first("shingles").alias("shingles"), F.min("doc").alias("first_doc")))
+    bands = materialize(minhash_bands(sets))
+
+    pending = sets.select("set_id")
+    leaders = pending.where("false")
+    joined = pending.select("set_id", F.col("set_id").alias("leader"), F.lit(1.0).alias("similarity")).where("false")
+    while not pending.isEmpty():
+        ranked = pending.withColumn("open", F.lit(True)).unionByName(leaders.withColumn("open", F.lit(False))).join(bands, "set_id")
+        first = ranked.groupBy("band", "band_key").agg(F.min(F.struct("open", F.xxhash64("set_id").alias("order"), "set_id")).alias("first"))
+        pairs = ranked.where("open").join(first, ["band", "band_key"]).where(F.col("set_id") != F.col("first.set_id")).select(
+            "set_id", F.col("first.set_id").alias("leader")).distinct()
+        compared = pairs.join(sets.select("set_id", F.col("shingles").alias("a")), "set_id").join(
+            sets.select(F.col("set_id").alias("leader"), F.col("shingles").alias("b")), "leader")
+        links = materialize(compared.select("set_id", "leader", jaccard("a", "b").alias("similarity")).where(F.col("similarity") >= threshold))
+        alone = pending.join(links, "set_id", "left_anti")
+        leaders = materialize(leaders.unionByName(alone))
+        best = links.join(leaders.withColumnRenamed("set_id", "leader"), "leader", "left_semi").groupBy("set_id").agg(
+            F.max(F.struct("similarity", "leader")).alias("best"))
+        joined = materialize(joined.unionByName(best.select("set_id", "best.leader", "best.similarity")))
+        pending = materialize(pending.join(leaders, "set_id", "left_anti").join(joined, "set_id", "left_anti"))
+
+    of_set = joined.unionByName(leaders.select("set_id", F.col("set_id").alias("leader"), F.lit(1.0).alias("similarity")))
+    grouped = members.select("doc", "set_id").join(of_set, "set_id")
+    named = grouped.groupBy("leader").agg(F.count("*").alias("n")).where("n > 1").join(
+        sets.select(F.col("set_id").alias("leader"), F.col("first_doc").alias("representative")), "leader")
+    return grouped.join(named, "leader").select(F.col("doc").alias(id_col), "representative", "similarity")

@@ -50,3 +50,13 @@ def description_near_duplicate_postings(clean: DataFrame, threshold: float = 0.8
     from hirescope.operators.similarity import near_duplicate_pairs
 
     return near_duplicate_pairs(clean, "job_id", "job_description", min_words=50, width=5, threshold=threshold)
+
+
+def description_copy_groups(postings: DataFrame) -> DataFrame:
+    """Postings whose latest description is a near copy of another's, each with
+    one representative of its group and the exact similarity to it."""
+    from hirescope.operators.similarity import copy_groups
+
+    latest = F.min(F.struct(F.coalesce(-F.col("listed_time"), F.lit(float("inf"))), F.col("description").isNull(), "description"))
+    current = postings.where("job_id IS NOT NULL").groupBy("job_id").agg(latest.alias("latest")).select("job_id", "latest.description")
+    return copy_groups(current, "job_id", "description").withColumnRenamed("representative", "representative_job_id")

@@ -43,7 +43,7 @@ def held_out(id_col: str, seed: int, percent: int = 20):
 KNOWN_CATEGORIES = (rules.ENTRY_LEVEL, rules.MID_LEVEL, rules.SENIOR_LEVEL)
 
 
-def _label_index(c: str = "seniority_category"):
+def _label_index(c: str = "reviewed_category"):
     out = None
     for i, cat in enumerate(KNOWN_CATEGORIES):
         cond = F.col(c) == F.lit(cat)
@@ -66,11 +66,11 @@ def _with_text(clean: DataFrame) -> DataFrame:
     return clean.withColumn("_text", F.concat_ws(" ", "job_title", "job_title", "job_description"))
 
 
-def train_seniority_model(clean: DataFrame, seed: int = 42, holdout_percent: int = 20):
-    """Fit on labelled postings outside the hold-out; returns the fitted
-    pipeline and the held-out rows."""
-    labelled = _with_text(clean.where(F.col("seniority_category") != rules.UNKNOWN_LEVEL))
-    labelled = labelled.where(F.col("seniority_category").isin(*KNOWN_CATEGORIES)).withColumn("label", _label_index())
+def train_seniority_model(clean: DataFrame, reviews: DataFrame, seed: int = 42, holdout_percent: int = 20):
+    """Fit on reviewed postings (``reviews`` holds job_id and reviewed_category)
+    outside the hold-out; returns the fitted pipeline and the held-out rows."""
+    labelled = _with_text(clean.join(reviews.select("job_id", "reviewed_category"), "job_id"))
+    labelled = labelled.where(F.col("reviewed_category").isin(*KNOWN_CATEGORIES)).withColumn("label", _label_index())
     hold = held_out("job_id", seed, holdout_percent)
     model = _seniority_pipeline().fit(labelled.where(~hold))
     return model, labelled.where(hold)
@@ -82,25 +82,25 @@ def _predict_categories(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return back.transform(scored).withColumn("confidence", F.array_max(vector_to_array("probability")))
 
 
-def seniority_label_imputation(clean: DataFrame, seed: int = 42, model_path: str | None = None) -> DataFrame:
+def seniority_label_imputation(clean: DataFrame, reviews: DataFrame, seed: int = 42, model_path: str | None = None) -> DataFrame:
     """Predicted seniority category and confidence for every posting labelled
-    'Unknown' (repeats included), from a model trained on labelled postings.
+    'Unknown' (repeats included), from a model trained on reviewed postings.
     The fitted model is stored at ``model_path`` when given."""
-    model, _ = train_seniority_model(clean, seed)
+    model, _ = train_seniority_model(clean, reviews, seed)
     if model_path:
         model.write().overwrite().save(model_path)
     unknown = _with_text(clean.where(F.col("seniority_category") == rules.UNKNOWN_LEVEL))
     return _predict_categories(model, unknown).select("job_id", "predicted_category", "confidence")
 
 
-def seniority_model_report(clean: DataFrame, seed: int = 42) -> DataFrame:
+def seniority_model_report(clean: DataFrame, reviews: DataFrame, seed: int = 42) -> DataFrame:
     """Held-out accuracy next to the share of the most frequent category."""
-    model, test = train_seniority_model(clean, seed)
+    model, test = train_seniority_model(clean, reviews, seed)
     scored = _predict_categories(model, test)
-    counts = test.groupBy("seniority_category").agg(F.count(F.lit(1)).alias("n"))
+    counts = test.groupBy("reviewed_category").agg(F.count(F.lit(1)).alias("n"))
     hits = scored.agg(
         F.count(F.lit(1)).alias("held_out_rows"),
-        F.count_if(F.col("predicted_category") == F.col("seniority_category")).alias("_hits"),
+        F.count_if(F.col("predicted_category") == F.col("reviewed_category")).alias("_hits"),
     )
     top = counts.agg(F.max("n").alias("_top"))
     return hits.join(top, how="inner", on=F.lit(True)).select(

@@ -50,20 +50,10 @@ def posting_validation(raw: DataFrame) -> DataFrame:
 
 def write_validated(tagged: DataFrame, valid_path: str, quarantine_path: str) -> DataFrame:
     """Write valid rows and quarantined rows (with reasons) to their tables and
-    return the number of rows per reason code.
-
-    The tagged rows are written once, partitioned by validity, and both
-    tables and the counts are read back from that single write.
-    """
+    return the number of rows per reason code."""
     spark = tagged.sparkSession
-    staged = f"{quarantine_path.rstrip('/')}__staged"
-    tagged.withColumn("_valid", F.col("is_valid").cast("int")).write.mode("overwrite").partitionBy("_valid").parquet(staged)
-    back = spark.read.parquet(staged)
-    back.where(F.col("_valid") == 1).select(*POSTING_NAMES).write.mode("overwrite").parquet(valid_path)
-    back.where(F.col("_valid") == 0).select(*POSTING_NAMES, "reasons").write.mode("overwrite").parquet(quarantine_path)
-    from hirescope.operators.keyed_merge import _delete
-
-    _delete(spark, staged)
+    tagged.where("is_valid").select(*POSTING_NAMES).write.mode("overwrite").parquet(valid_path)
+    tagged.where("NOT is_valid").select(*POSTING_NAMES, "reasons").write.mode("overwrite").parquet(quarantine_path)
     order = F.create_map(*[x for i, (code, _) in enumerate(validation_reasons()) for x in (F.lit(code), F.lit(i))])
     return (
         spark.read.parquet(quarantine_path)

@@ -29,6 +29,19 @@ EXPORT_POSTING_COLUMNS = POSTING_COLUMNS[:14]
 SKILL_COLUMNS = (("job_id", T.LongType()), ("skill_abr", T.StringType()))
 INDUSTRY_COLUMNS = (("job_id", T.LongType()), ("industry_id", T.LongType()))
 
+COMPANY_COLUMNS = (
+    ("company_id", T.LongType()),
+    ("name", T.StringType()),
+    ("description", T.StringType()),
+    ("company_size", T.DoubleType()),
+    ("state", T.StringType()),
+    ("country", T.StringType()),
+    ("city", T.StringType()),
+    ("zip_code", T.StringType()),
+    ("address", T.StringType()),
+    ("url", T.StringType()),
+)
+
 SURVEY_COLUMNS = (
     ("ResponseId", T.LongType()),
     ("MainBranch", T.StringType()),

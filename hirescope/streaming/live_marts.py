@@ -15,11 +15,13 @@ from pyspark.sql.streaming import StreamingQuery
 from hirescope import rules
 from hirescope.functions.classify import threshold_flag
 from hirescope.functions.scalars import count_where, days_between, percent
-from hirescope.operators.keyed_merge import BUCKET, replace_by_key
+from hirescope.operators.keyed_merge import merge_latest, read_merged
 from hirescope.plans.models import clean_postings, tech_with_known_seniority
 from hirescope.sources.tables import POSTING_COLUMNS, struct_of
 
 POSTINGS_SCHEMA = struct_of(POSTING_COLUMNS)
+#: The micro-batch that a company's stored sums are from.
+_AS_OF = "as_of_batch"
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -101,18 +103,17 @@ def ghost_mart_from_state(state: DataFrame, min_postings: int = rules.MIN_COMPAN
 
 def start_company_ghost_state(
     spark: SparkSession, source: str, checkpoint: str, state_table: str,
-    max_files_per_trigger: int = 32, available_now: bool = True, buckets: int = 32,
+    max_files_per_trigger: int = 32, available_now: bool = True,
 ) -> StreamingQuery:
     """Keep ``state_table`` holding each company's running sums.
 
     Only companies touched by a micro-batch are emitted (update mode) and
-    replaced in the served table, bucket by bucket, so a batch costs work in
-    proportion to the companies it touches, not to all companies.
+    stored, so a batch costs work in proportion to the companies it touches.
     """
     state = company_ghost_state(posting_stream(spark, source, max_files_per_trigger))
 
     def serve(batch: DataFrame, batch_id: int) -> None:
-        replace_by_key(state_table, batch, "company_name", buckets)
+        merge_latest(state_table, batch.withColumn(_AS_OF, F.lit(batch_id).cast("long")), str(batch_id), "company_name", _AS_OF)
 
     writer = state.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(serve)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -120,4 +121,6 @@ def start_company_ghost_state(
 
 
 def read_state(spark: SparkSession, state_table: str) -> DataFrame:
-    return spark.read.parquet(state_table).drop(BUCKET)
+    """Each company's sums as of the last micro-batch that touched it."""
+    sums = company_ghost_state(spark.createDataFrame([], POSTINGS_SCHEMA)).schema
+    return read_merged(spark, state_table, "company_name", _AS_OF, sums.add(_AS_OF, "long")).drop(_AS_OF, "versions")

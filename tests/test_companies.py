@@ -138,3 +138,22 @@ def test_one_id_with_two_different_texts(spark):
                                "job_id long, job_description string")
     got = {(r[0], r[1]): r[2] for r in near_duplicate_pairs(df, "job_id", "job_description").collect()}
     assert got == {(1, 2): 1.0, (1, 3): 1.0}
+
+
+def test_copy_groups_are_exact_and_nearly_complete(spark, data_dir):
+    rows = {}
+    raw = E.Tables(spark, f"{data_dir}/sf0.01").job_postings.where("job_id IS NOT NULL")
+    for r in raw.select("job_id", "listed_time", "description").collect():
+        order = (-(r[1] if r[1] is not None else float("-inf")), r[2] is None, (r[2] or "").encode())
+        rows[r[0]] = min(rows.get(r[0], (order, r[2])), (order, r[2]), key=lambda x: x[0])
+    texts = {job: text for job, (_, text) in rows.items()}
+    truth = brute_pairs(texts.items())
+    got = {r.job_id: (r.representative_job_id, r.similarity) for r in E.description_copy_groups(spark, f"{data_dir}/sf0.01").collect()}
+    for job, (first, similarity) in got.items():
+        assert got[first] == (first, 1.0) and similarity >= 0.8
+        assert job == first or truth[min(job, first), max(job, first)] == similarity
+    close = {pair for pair, similarity in truth.items() if similarity >= 0.9}
+    copied = {job for pair in close for job in pair}
+    assert copied and len(copied & got.keys()) >= 0.9 * len(copied)
+    firsts = {first for first, _ in got.values()}
+    assert len({a for pair in close if set(pair) <= firsts for a in pair}) <= 0.1 * len(firsts)

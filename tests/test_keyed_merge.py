@@ -3,11 +3,12 @@ its latest record and its version count; re-merging changes nothing."""
 
 from __future__ import annotations
 
+import pathlib
 import tempfile
 
 from pyspark.sql import functions as F
 
-from hirescope.operators.keyed_merge import read_merged, replace_by_key
+from hirescope.operators.keyed_merge import compact, merge_latest, read_merged
 from hirescope.plans import ingest
 from hirescope.sources.tables import POSTING_COLUMNS, Tables
 
@@ -31,28 +32,42 @@ def test_merge_order_and_split_do_not_matter(spark, odd):
     raw = Tables(spark, odd).job_postings
     h = F.pmod(F.xxhash64(*[F.col(c) for c in NAMES]), F.lit(3))
     parts = [(f"b{i}", raw.where(h == i)) for i in range(3)]
-    a = ingest.postings_upsert_merge(spark, parts, f"{tempfile.mkdtemp()}/t", buckets=4)
+    a = ingest.postings_upsert_merge(spark, parts, f"{tempfile.mkdtemp()}/t")
     _check(a, raw)
     reordered = list(reversed(parts)) + parts[:2]
-    b = ingest.postings_upsert_merge(spark, reordered, f"{tempfile.mkdtemp()}/t", buckets=4)
+    b = ingest.postings_upsert_merge(spark, reordered, f"{tempfile.mkdtemp()}/t")
     _check(b, raw)
 
 
-def test_replace_by_key_keeps_null_key_and_other_rows(spark):
-    path = f"{tempfile.mkdtemp()}/t"
-    first = spark.createDataFrame([("a", 1), (None, 2), ("b", 3)], "k string, v long")
-    replace_by_key(path, first, "k", buckets=2)
-    replace_by_key(path, spark.createDataFrame([(None, 20), ("c", 4)], "k string, v long"), "k", buckets=2)
-    got = sorted(read_merged_rows(spark, path), key=repr)
-    assert got == sorted([("a", 1), (None, 20), ("b", 3), ("c", 4)], key=repr)
-
-
-def read_merged_rows(spark, path):
-    return [tuple(r) for r in spark.read.parquet(path).select("k", "v").collect()]
-
-
-def test_read_merged_drops_bookkeeping(spark, odd):
-    raw = Tables(spark, odd).job_postings.limit(20)
-    path = f"{tempfile.mkdtemp()}/t"
-    ingest.postings_upsert_merge(spark, [("x", raw)], path, buckets=2)
-    assert read_merged(spark, path, NAMES).columns == NAMES + ["versions"]
+def _files(path):
+    return {f: f.stat().st_mtime_ns for f in pathlib.Path(path).rglob("*.parquet")}
+
+
+def test_merging_leaves_earlier_batches_in_place(spark, tmp_path):
+    schema = spark.createDataFrame([], "k string, at double, v long").schema
+    path = str(tmp_path / "t")
+    batches = {
+        "first": [("a", 1.0, 1), ("a", 3.0, 2), (None, None, 3), ("b", 2.0, 4)],
+        "second": [("a", 2.0, 5), ("b", 5.0, 6), ("c", None, 7)],
+        "none": [],
+    }
+    merge = lambda name, to=path: merge_latest(to, spark.createDataFrame(batches[name], schema), name, "k", "at")
+    merge("first")
+    before = _files(path)
+    for name in ("second", "none", "second"):
+        merge(name)
+    assert before.items() <= _files(path).items()
+    expected = {("a", 3.0, 2, 3), (None, None, 3, 1), ("b", 5.0, 6, 2), ("c", None, 7, 1)}
+    read = lambda p: {tuple(r) for r in read_merged(spark, p, "k", "at", schema).collect()}
+    assert read(path) == expected
+
+    small = str(tmp_path / "small")
+    compact(spark, path, small, "k", "at", schema)
+    assert read(small) == expected
+    merge_latest(small, spark.createDataFrame([("c", 1.0, 8)], schema), "third", "k", "at")
+    assert read(small) == expected - {("c", None, 7, 1)} | {("c", 1.0, 8, 2)}
+
+
+def test_no_batch_with_rows_gives_an_empty_table(spark, odd, tmp_path):
+    raw = Tables(spark, odd).job_postings.where("false")
+    assert ingest.postings_upsert_merge(spark, [("x", raw)], str(tmp_path / "t")).count() == 0

@@ -31,10 +31,11 @@ def _made_up_postings(spark, n=3000, seed=3):
 
 def test_seniority_model_beats_majority_on_learnable_labels(spark):
     clean = _made_up_postings(spark)
-    report = learning.seniority_model_report(clean).first()
+    reviews = clean.where("seniority_category != 'Unknown'").select("job_id", F.col("seniority_category").alias("reviewed_category"))
+    report = learning.seniority_model_report(clean, reviews).first()
     assert report["held_out_rows"] > 400
     assert report["accuracy"] >= report["majority_baseline"] + 0.05
-    preds = learning.seniority_label_imputation(clean)
+    preds = learning.seniority_label_imputation(clean, reviews)
     assert preds.count() == 200
     assert preds.where(~F.col("predicted_category").isin("Entry Level", "Mid Level", "Senior Level")).count() == 0
     assert preds.where((F.col("confidence") < 0) | (F.col("confidence") > 1)).count() == 0

@@ -52,9 +52,9 @@ def test_company_ghost_state_matches_batch_mart(spark, data_dir, folder):
     src, ckpt, state = f"{run}/src", f"{run}/ckpt", f"{run}/state"
     first, second = _phases(raw)
     first.repartition(2).write.mode("append").parquet(src)
-    live_marts.start_company_ghost_state(spark, src, ckpt, state, max_files_per_trigger=1, buckets=4).awaitTermination()
+    live_marts.start_company_ghost_state(spark, src, ckpt, state, max_files_per_trigger=1).awaitTermination()
     second.repartition(2).write.mode("append").parquet(src)
-    live_marts.start_company_ghost_state(spark, src, ckpt, state, max_files_per_trigger=1, buckets=4).awaitTermination()
+    live_marts.start_company_ghost_state(spark, src, ckpt, state, max_files_per_trigger=1).awaitTermination()
     got = live_marts.ghost_mart_from_state(live_marts.read_state(spark, state))
     expected = models.ghost_postings(models.unified_jobs(models.clean_postings(raw), models.clean_job_skills(t.job_skills)))
     assert_same_rows(rows_of(got), rows_of(expected))
