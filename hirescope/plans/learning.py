@@ -62,8 +62,10 @@ def _seniority_pipeline() -> Pipeline:
 
 
 def _with_text(clean: DataFrame) -> DataFrame:
-    # The title is repeated so its few words weigh against a long description.
-    return clean.withColumn("_text", F.concat_ws(" ", "job_title", "job_title", "job_description"))
+    # Of a description only the years of experience it asks for tell the
+    # seniority; its many other words would drown the title's few.
+    years = F.concat(F.lit("years"), required_years("job_description").cast("string"))
+    return clean.withColumn("_text", F.concat_ws(" ", "job_title", years))
 
 
 def train_seniority_model(clean: DataFrame, reviews: DataFrame, seed: int = 42, holdout_percent: int = 20):
