@@ -3,8 +3,9 @@
 Rules name hosts and path prefixes. A page that no rule fits is judged by its
 host's place in the link graph: trust flows from hosts with allowed pages along
 their links (personalised PageRank), and distrust flows from hosts with blocked
-pages against the links, to those that point at them. A host that gathers
-more distrust than trust is blocked.
+pages against the links, to those that point at them. Where more distrust than
+trust arrives, such pages are blocked. What a host starts with does not count
+for it: a rule for some of its pages says nothing about the others.
 """
 
 from __future__ import annotations
@@ -54,23 +55,25 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def spread_from(seeds: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
-    """Personalised PageRank (host, score) over (source, target, weight) links.
+    """Personalised PageRank (host, score, arrived) over (source, target, weight)
+    links; ``arrived`` is the score without what the host started with.
 
     Scores start at the seeds, follow links with probability ``damping`` and
     otherwise return to the seeds. Rounds end when the scores change by less
     than ``tolerance`` in sum, which takes at most log(tolerance) / log(damping).
     """
     n = seeds.count()
-    start = seeds.select("host", F.lit((1 - damping) / max(n, 1)).alias("score"))
+    start = seeds.select("host", F.lit((1 - damping) / max(n, 1)).alias("score"), F.lit(0.0).alias("arrived"))
     scores, change = start, 1 - damping
     if not n or links.isEmpty():
         return start
-    flow = start
+    flow = start.select("host", "score")
     while change >= tolerance:  # what each round passes on shrinks by the damping at least
         flow = links.join(flow.withColumnRenamed("host", "source"), "source").groupBy(F.col("target").alias("host")).agg(
             F.sum(damping * F.col("weight") * F.col("score")).alias("score"))
         flow = materialize(flow)
-        scores = materialize(scores.unionByName(flow).groupBy("host").agg(F.sum("score").alias("score")))
+        reached = scores.unionByName(flow.withColumn("arrived", F.col("score")))
+        scores = materialize(reached.groupBy("host").agg(F.sum("score").alias("score"), F.sum("arrived").alias("arrived")))
         change = flow.agg(F.sum("score")).first()[0] or 0.0
     return scores
 
@@ -81,9 +84,9 @@ def judge_pages(
     """A verdict for every page: (page_id, host, path, rule, verdict, distrust).
 
     The longest fitting rule decides. Without one, the page is blocked if
-    distrust makes up more than ``most_distrust`` of what its host has gathered
-    (the ``distrust`` column), and allowed otherwise: also if no link reaches
-    the host. Repeated rows get the same verdict; null html has no links.
+    distrust makes up more than ``most_distrust`` of what reaches its host over
+    links (the ``distrust`` column), and allowed otherwise: also if nothing
+    does. Repeated rows get the same verdict; null html has no links.
     """
     host, path = url_parts(F.col(url_col))
     read = pages.select(F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path"), F.col(html_col).alias("html"))
@@ -97,8 +100,8 @@ def judge_pages(
     back = materialize(back.join(arriving, "source").select("source", "target", (F.col("weight") / F.col("all")).alias("weight")))
     trust = spread_from(hosts.where("allowed AND NOT blocked").select("host"), links)
     distrust = spread_from(hosts.where("blocked AND NOT allowed").select("host"), back)
-    both = trust.withColumnRenamed("score", "trust").join(distrust.withColumnRenamed("score", "distrust"), "host", "full")
-    share = F.coalesce("distrust", F.lit(0.0)) / (F.coalesce("distrust", F.lit(0.0)) + F.coalesce("trust", F.lit(0.0)))
+    both = trust.select("host", F.col("arrived").alias("trust")).join(distrust.select("host", F.col("arrived").alias("distrust")), "host", "full").fillna(0.0)
+    share = F.try_divide("distrust", F.col("distrust") + F.col("trust"))  # null where nothing arrives
     rejected = both.select("host", share.alias("distrust")).where(F.col("distrust") > most_distrust)
     judged = ruled.drop("html").join(rejected, "host", "left")
     verdict = F.coalesce("said", F.when(F.col("distrust").isNotNull(), "block").otherwise("allow"))

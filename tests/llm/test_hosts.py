@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from hirescope.llm import host_graph, host_rules
 
@@ -58,6 +59,19 @@ def test_rules_and_links_decide(spark):
     assert host_graph.judge_pages(pages.limit(0), rules).count() == 0
 
 
+def test_a_blocked_path_leaves_the_other_pages_of_its_host(spark):
+    link = '<a href="http://{}/">'.format
+    rows = [
+        (1, "http://part.net/es/", ""), (2, "http://part.net/en/", ""), (3, "http://farm.net/es/", ""), (4, "http://farm.net/en/", link("part.net")),
+        (5, "http://liked.net/es/", ""), (6, "http://liked.net/en/", ""), (7, "http://good.com/", link("liked.net"))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    rules = [("allow", "com/"), ("block", "net/es/")]
+    blocked = {1, 3, 5, 4}  # 4: its host points at another one with a blocked page
+    assert {r.page_id for r in host_graph.judge_pages(pages, rules).where("verdict = 'block'").collect()} == blocked
+    without_links = host_graph.judge_pages(pages.withColumn("html", F.lit("")), rules)
+    assert {r.page_id for r in without_links.where("verdict = 'block'").collect()} == {1, 3, 5}
+
+
 def test_scores_equal_power_iteration(spark):
     rng = np.random.default_rng(4)
     n = 12
