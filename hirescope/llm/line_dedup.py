@@ -1,6 +1,7 @@
 """Near-duplicate lines across documents, by an exact set-similarity join.
 
-A line is the set of its runs of five lower-cased words (its tokens). Two lines
+A line is the set of its runs of five lower-cased words (its tokens); a shorter
+one has a single token, all its words, and so matches only its repeats. Two lines
 match when the Jaccard similarity of their sets reaches the threshold, and of
 matching lines all but the earliest are removed. The join finds every match
 without comparing all lines:
@@ -14,6 +15,8 @@ without comparing all lines:
 Lines of equal sets are compared once, and lines that match the earliest line
 they share a token with need no other proof. A set is named by a 64-bit hash,
 which two of a billion different lines share with a chance of about 1 in 40.
+Lines of up to five words have only their token's 44 bits: among a billion
+different ones, about 1 in 17,000 is taken for the repeat of another.
 """
 
 from __future__ import annotations
@@ -30,7 +33,7 @@ from pyspark.sql import functions as F
 from hirescope.llm.words import hash_words, mixed, split_words, windows
 from hirescope.workspace import materialize, run_folder
 
-#: Words in a run. Shorter lines say too little to be called copies.
+#: Words in a run.
 RUN = 5
 #: Tokens are counted in classes, by the leading bits of their hash.
 CLASS_BITS = 16
@@ -50,12 +53,21 @@ def split_lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def runs_of_words(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(line, hash) of every run of words inside a line, in order."""
+    """(line, hash) of every run of words inside a line, and of all words of
+    each line that is shorter than a run."""
     words, bounds = split_words(lines, lower=True)
-    every = windows(hash_words(words), RUN)
+    hashes = hash_words(words)
+    every = windows(hashes, RUN)
     line = np.repeat(np.arange(len(lines)), np.diff(bounds))[:len(every)]
     inside = np.arange(len(every)) + RUN <= bounds[line + 1]
-    return line[inside], every[inside]
+    found = [(line[inside], every[inside])]
+    for size in range(1, RUN):
+        short = np.flatnonzero(np.diff(bounds) == size)
+        if len(short):
+            whole = hashes[(bounds[short][:, None] + np.arange(size)).ravel()]
+            found.append((short, mixed(windows(whole, size)[::size] + np.uint64(size))))
+    line, run = (np.concatenate(part) for part in zip(*found))
+    return line, run
 
 
 def token_sets(lines: pa.Array, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -248,9 +260,9 @@ def repeated_lines(docs: DataFrame, threshold: int = 80) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame, threshold: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with every line removed that an earlier line of the table matches.
 
-    Adds n_lines_removed. Lines of fewer than five words stay, and so do null
-    texts and the blank lines between others. All other columns are kept as
-    they are, one row per input row; rows of equal id and text are one document.
+    Adds n_lines_removed. Null texts and the blank lines between others stay.
+    All other columns are kept as they are, one row per input row; rows of equal
+    id and text are one document.
     """
     own = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("text IS NOT NULL")
     repeated = repeated_lines(own, threshold).groupBy("doc_id", "version").agg(F.collect_list("line_no").alias("_dedup_lines"))

@@ -10,7 +10,7 @@ from hirescope.llm import line_dedup
 
 def _set(line):
     words = re.findall(r"[^\x20\x09-\x0D]+", line.lower())
-    return {tuple(words[k:k + 5]) for k in range(len(words) - 4)}
+    return {tuple(words[k:k + 5]) for k in range(max(len(words) - 4, min(len(words), 1)))}
 
 
 def _brute(rows, threshold):
@@ -53,6 +53,14 @@ def test_lines_equal_all_pairs(spark):
     assert {r.doc_id: r.text for r in got.collect()} == _brute(rows, 80)
 
 
+def test_short_lines_match_their_repeats_only(spark):
+    rows = [(1, "All rights reserved.\nHome\n\none two three four"), (2, "all  rights reserved.\nrights reserved.\n\nHome"),
+            (3, "one two three four five\none two three\nfour three two one"), (4, "HOME\nOne two three four")]
+    got = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: (r.text, r.n_lines_removed) for r in got.collect()} == {
+        1: (rows[0][1], 0), 2: ("rights reserved.\n", 2), 3: (rows[2][1], 0), 4: ("", 2)}
+
+
 def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "one two three four five"), (1, "one two three four five"), (2, "one two three four five")], "doc_id long, text string")
     assert sorted(map(tuple, line_dedup.remove_repeated_lines(docs).collect())) == [
