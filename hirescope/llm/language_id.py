@@ -4,13 +4,16 @@ A text's features are its character pairs and triples inside lower-cased words,
 hashed to a fixed number of columns and weighted by TF-IDF. Document
 frequencies cover every learning document. The weights are learned by
 follow-the-regularised-leader with L1 and L2 penalties, which leaves most of
-them at zero, on a sample of bounded size; a temperature fitted to documents
-held back from that sample turns the scores into honest probabilities.
+them at zero, on a sample drawn from each language by itself, so that rare ones
+are learned from tables of any size; a temperature fitted to documents held back
+from that sample turns the scores into honest probabilities for languages as
+frequent as there.
 """
 
 from __future__ import annotations
 
 import functools
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -107,56 +110,85 @@ def fit_temperature(scores: np.ndarray, truth: np.ndarray) -> float:
     return float(choices[int(np.argmin(loss))])
 
 
-def document_frequencies(docs: DataFrame, text_col: str) -> tuple[np.ndarray, int]:
-    """In how many texts each column occurs, and the number of texts."""
+def document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int, dict[str, int]]:
+    """In how many texts of (text, language) rows each column occurs, the number
+    of texts, and each language's number of texts with a letter."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(COLUMNS + 1, np.int64)
+        seen, known = np.zeros(COLUMNS + 1, np.int64), Counter()
         for batch in batches:
-            for text in batch.column(0):
-                seen[letter_grams(text.as_py() or "")[0]] += 1
+            for text, language in zip(batch.column(0), batch.column(1).to_pylist()):
+                columns = letter_grams(text.as_py() or "")[0]
+                seen[columns] += 1
                 seen[COLUMNS] += 1
+                if len(columns):
+                    known[language] += 1
         found = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(seen[found])], names=["column", "n"])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([*found, *[None] * len(known)], pa.int64()), pa.array([*[None] * len(found), *known], pa.string()),
+             pa.array([*seen[found], *known.values()], pa.int64())], names=["column", "language", "n"])
 
-    total = np.zeros(COLUMNS + 1, np.int64)
-    for row in docs.select(text_col).mapInArrow(run, "column long, n long").groupBy("column").agg(F.sum("n").alias("n")).collect():
-        total[row.column] = row.n  # at most one row per column
-    return total[:COLUMNS], int(total[COLUMNS])
+    total, languages = np.zeros(COLUMNS + 1, np.int64), {}
+    counted = docs.select("text", "language").mapInArrow(run, "column long, language string, n long")
+    for row in counted.groupBy("column", "language").agg(F.sum("n").alias("n")).collect():  # at most one row per column and language
+        if row.column is None:
+            languages[row.language] = row.n
+        else:
+            total[row.column] = row.n
+    return total[:COLUMNS], int(total[COLUMNS]), languages
+
+
+def last_hashes(counts: dict[str, int], most_rows: int, least_rows: int) -> dict[str, int]:
+    """The largest signed 64-bit hash to draw of each language.
+
+    All languages give the same number of rows, or all they have: as many as
+    make ``most_rows`` together, but no fewer than ``least_rows`` each.
+    """
+    each, left = max(counts.values(), default=0), most_rows
+    for k, n in enumerate(sorted(counts.values())):
+        if n * (len(counts) - k) > left:
+            each = max(left // (len(counts) - k), least_rows)
+            break
+        left -= n
+    return {language: min((each << 64) // n, 1 << 64) - (1 << 63) - 1 for language, n in counts.items()}
 
 
 def fit_languages(
-    docs: DataFrame, most_rows: int = 8000, id_col: str = "doc_id", text_col: str = "text", language_col: str = "lang",
+    docs: DataFrame, most_rows: int = 8000, id_col: str = "doc_id", text_col: str = "text", language_col: str = "lang", least_rows: int = 200,
 ) -> LanguageModel:
     """Learn from the documents that have a text and a language.
 
     Document frequencies cover them all; the weights come from about
-    ``most_rows`` of them, drawn by a hash of the id and text, and every fifth
-    of these fits the temperature instead. Without such documents the model
-    knows no language.
+    ``most_rows`` of them, drawn by a hash of the id and text in equal numbers
+    from each language. One with fewer gives all it has, and with many languages
+    each still gives about ``least_rows``. Every fifth of a language's rows fits
+    the temperature instead. Without such documents the model knows no language.
     """
     labelled = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(language_col).alias("language")).where(
         "text IS NOT NULL AND language IS NOT NULL")
-    frequency, n = document_frequencies(labelled, "text")
+    frequency, n, counts = document_frequencies(labelled)
     idf = np.log((1 + n) / (1 + frequency)) + 1
     grams = "id string, columns array<int>, counts array<float>, language string"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [letter_grams(text.as_py()) for text in batch.column(1)]
+            kept = pa.array([k for k, (columns, _) in enumerate(found) if len(columns)], pa.int64())
+            batch, found = batch.take(kept), [found[k] for k in kept.to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([c for c, _ in found], pa.list_(pa.int32())), pa.array([v for _, v in found], pa.list_(pa.float32())), batch.column(2)],
                 names=["id", "columns", "counts", "language"])
 
-    share = int(min(1.0, most_rows / max(n, 1)) * 1_000_000)
-    drawn = labelled.withColumn("id", F.col("id").cast("string")).where(F.pmod(F.xxhash64("id", "text"), F.lit(1_000_000)) < share)
-    sample = drawn.mapInArrow(run, grams).toArrow().to_pandas()
-    sample = sample[sample["columns"].map(len) > 0].sort_values(["id", "language"], kind="stable")
+    last = docs.sparkSession.createDataFrame(list(last_hashes(counts, most_rows, least_rows).items()), "language string, last long")
+    drawn = labelled.withColumn("id", F.col("id").cast("string")).join(F.broadcast(last), "language").where(F.xxhash64("id", "text") <= F.col("last"))
+    sample = drawn.select("id", "text", "language").mapInArrow(run, grams).toArrow().to_pandas()
+    sample = sample.sort_values(["id", "language"], kind="stable")
     languages = sorted(set(sample["language"]))
     model = LanguageModel(languages, idf, np.zeros((COLUMNS, len(languages))), np.zeros(len(languages)))
     rows = [(columns.astype(np.int64), model.vector(columns, counts), languages.index(language))
             for columns, counts, language in zip(sample["columns"], sample["counts"], sample["language"])]
-    held = rows[::5] if len(rows) >= 50 else []
-    train_ftrl(model, [r for k, r in enumerate(rows) if k % 5] if held else rows)
+    aside = (sample.groupby("language").cumcount() % 5 == 4) & (len(rows) >= 50)
+    held = [r for r, out in zip(rows, aside) if out]
+    train_ftrl(model, [r for r, out in zip(rows, aside) if not out])
     if held:
         model.temperature = fit_temperature(np.array([model.scores(c, v) for c, v, _ in held]), np.array([t for *_, t in held]))
     return model

@@ -28,6 +28,24 @@ def test_languages_of_unseen_texts(spark):
     assert language_id.identify_languages(asked, nothing).where("lang_pred = 'und'").count() == 102
 
 
+def test_rare_languages_are_learned_from_large_tables(spark):
+    rng = random.Random(3)
+    rare = ["qo", "zyx", "vau", "jip"]  # made-up words of a third language
+    rows = [(k, _text(rng, SOUNDS[name], 20), name) for k in range(3000) for name in [rng.choice(["aa", "bb"])]]
+    rows += [(3000 + k, _text(rng, rare, 20), "cc") for k in range(12)]
+    model = language_id.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), most_rows=100)
+    assert model.languages == ["aa", "bb", "cc"]
+    assert all(model.predict(_text(rng, rare, 20))[0] == "cc" for _ in range(20))
+
+
+def test_each_language_is_drawn_from_at_any_size():
+    counts = {"aa": 10 ** 13, "bb": 3, "cc": 10 ** 10}
+    last = language_id.last_hashes(counts, most_rows=8003, least_rows=200)
+    drawn = {name: round((last[name] + 2 ** 63 + 1) / 2 ** 64 * n) for name, n in counts.items()}
+    assert drawn["bb"] == 3 and all(abs(drawn[name] - 4000) <= 1 for name in ("aa", "cc"))
+    assert language_id.last_hashes({}, 8000, 200) == {}
+
+
 def test_grades_of_unseen_texts(spark):
     rng = random.Random(2)
     dirt = [0.9, 0.4, 0.0]
