@@ -3,17 +3,18 @@ package to a whole table and returns a digest of its output."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.llm import (
-    byte_bpe, exact_dedup, host_graph, host_rules, language_id, line_dedup, packing, quality_model, shingle_join, token_files,
+    byte_bpe, centroids, exact_dedup, host_graph, host_rules, language_id, line_dedup, packing, quality_model, repeated_passages, shingle_join, token_files,
 )
 from hirescope.llm.pieces import tokenizer_folder
 from hirescope.sources.tables import Tables
-from hirescope.workspace import run_folder
+from hirescope.workspace import materialize, run_folder
 
 
 def _tokenizer(name: str) -> str:
@@ -94,3 +95,20 @@ def byte_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return encoded.select(
         F.col("id").alias("doc_id"), F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Documents without the passages of 20 words or more that occur earlier."""
+    left = repeated_passages.remove_repeated_passages(Tables(spark, root).read("documents"), size=20)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def clustered_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The nearest of eight centroids of every vector, with how tight its cluster is."""
+    found, final = centroids.cluster_vectors(Tables(spark, root).read("embeddings"), clusters=8, rounds=10, size=64)
+    found = materialize(found)
+    named = spark.createDataFrame(
+        [(k, hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for k, c in enumerate(final.tolist())], "cluster int, centroid_sha256 string")
+    sums = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")).join(named, "cluster")
+    sums = sums.crossJoin(F.broadcast(found.agg(F.sum("distance").alias("inertia"))))  # one row to one for each centroid
+    return found.join(F.broadcast(sums), "cluster").select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
