@@ -177,11 +177,11 @@ def remove_repeated_passages(docs: DataFrame, size: int = 20, levels: int = 2, i
     if size < 4 * context(levels):
         raise ValueError("windows are too short for so many levels")
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    docs = docs.select("doc_id", F.coalesce("doc_id", F.lit(-(2**63))).alias("place"), F.xxhash64("text").alias("version"), "text")
-    texts = docs.select("place", "version", "text")
-    found = materialize(_compare_stretches(texts, size, levels))
-    unclear = materialize(_compare_windows(texts.join(_spans(found.where("NOT gone")), ["place", "version"]), size))
-    repeated = _spans(found.where("gone").drop("gone").unionByName(unclear))
+    docs = docs.select(F.coalesce("doc_id", F.lit(-(2**63))).alias("place"), F.xxhash64("text").alias("version"), "text", "doc_id")
+    found = materialize(_compare_stretches(docs.select("place", "version", "text"), size, levels))
+    # Both joins take the same columns of the documents, so that Spark shuffles the texts once.
+    unclear = docs.join(_spans(found.where("NOT gone")), ["place", "version"]).select("place", "version", "text", "spans", "doc_id")
+    repeated = _spans(found.where("gone").drop("gone").unionByName(_compare_windows(unclear, size)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
