@@ -33,8 +33,8 @@ CLASS_BITS = 21
 _BATCH = 1000
 #: Slots of text hashes in which wanted texts are marked before a join.
 _SLOTS = 1 << 20
-#: Bits of a set's sketch.
-SKETCH_BITS = 1024
+#: The fewest bits of a set's sketch; it has at least one for each shingle.
+LEAST_BITS = 128
 
 
 def _sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -81,16 +81,29 @@ def parity_sketch(shingles: np.ndarray) -> np.ndarray:
 
     Each shingle that only one of two sets has flips one bit, so two sets
     differ by at least as many shingles as their sketches have unequal bits.
+    There are as many slots as shingles or up to twice as many, a power of two.
     """
-    slots = np.bincount((shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS)
-    return np.packbits((slots & 1).astype(bool)).view(np.int64)
+    bits = max(LEAST_BITS, 1 << (len(shingles) - 1).bit_length())
+    slots = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits((slots & 1).astype(bool), bitorder="little").view(np.int64)
+
+
+def _unequal_bits(a: Column, b: Column) -> Column:
+    """By how many bits two sketches differ, the longer one folded to the length
+    of the other. Sets that can be similar are at most one fold apart."""
+    xor = lambda x, y: x.bitwiseXOR(y)
+    folded = lambda x, other: F.when(F.size(x) > F.size(other), F.zip_with(F.slice(x, 1, F.size(other)), F.slice(x, F.size(other) + 1, F.size(other)), xor)).otherwise(x)
+    return F.aggregate(F.zip_with(folded(a, b), folded(b, a), xor), F.lit(0).cast("long"), lambda n, x: n + F.bit_count(x))
 
 
 def _can_be_similar(n_a: Column, sketch_a: Column, n_b: Column, sketch_b: Column, threshold: int) -> Column:
     """Whether sizes and sketches leave room for the threshold; never false for similar sets."""
-    unequal = F.aggregate(F.zip_with(sketch_a, sketch_b, lambda x, y: F.bit_count(x.bitwiseXOR(y)).cast("long")), F.lit(0).cast("long"), lambda x, y: x + y)
-    sizes = 100 * F.least(n_a, n_b) >= threshold * F.greatest(n_a, n_b)
-    return sizes & ((100 + threshold) * (n_a + n_b - unequal) >= 2 * threshold * (n_a + n_b))
+    room = (100 + threshold) * (n_a + n_b - _unequal_bits(sketch_a, sketch_b)) >= 2 * threshold * (n_a + n_b)
+    return F.when(_sizes_fit(n_a, n_b, threshold), room).otherwise(False)
+
+
+def _sizes_fit(n_a: Column, n_b: Column, threshold: int) -> Column:
+    return 100 * F.least(n_a, n_b) >= threshold * F.greatest(n_a, n_b)
 
 
 def _describe(docs: DataFrame, size: int, threshold: int, frequent: np.ndarray) -> DataFrame:
@@ -154,6 +167,14 @@ def _similar(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, thr
     return compared.where(100 * F.col("both") >= threshold * (F.size("of_a") + F.size("of_b") - F.col("both"))).select("a", "b")
 
 
+def _between_groups(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """The pairs whose ends the links don't bring together."""
+    found = materialize(linked_components(links))
+    of = lambda end: found.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}"))
+    grouped = pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
+    return grouped.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
+
+
 def _grouped(shared: DataFrame, links: DataFrame) -> DataFrame:
     """Keys that still hold several groups, with the group of each document."""
     found = linked_components(links)
@@ -174,8 +195,8 @@ def similar_groups(
     component_id), the smallest id that links lead to. Rows of the same id may
     repeat; a group without any id has a null component.
     """
-    if not 50 < threshold <= 100:
-        raise ValueError("threshold must be above 50 and at most 100 percent")
+    if not 67 <= threshold <= 100:
+        raise ValueError("threshold must be from 67 to 100 percent; below, similar sets may share no key")
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).withColumn("version", F.xxhash64("text"))
     folder = run_folder(spark, "shingle-join")
@@ -186,19 +207,22 @@ def similar_groups(
     nodes = described.where("signature IS NOT NULL").groupBy("signature").agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "version")).alias("first"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"), F.first("keys").alias("keys"))
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
-    index = nodes.select(F.explode("keys").alias("key"), "node")
-    crowded = index.groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("centre")).where("n > 1").drop("n")
+    index = nodes.select(F.explode("keys").alias("key"), "node", "n")
+    crowded = index.groupBy("key").agg(F.count("*").alias("rows"), F.min("node").alias("centre")).where("rows > 1").drop("rows")
     shared = materialize(index.join(crowded, "key"))
-    to_centre = shared.where("node != centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
-    links = materialize(_similar(to_centre, docs, nodes, size, threshold))
+    # A node first meets the centre that it shares most keys with, then the others that are not in its group by then.
+    met = shared.where("node != centre").groupBy("node", "centre").agg(F.count("*").alias("keys"))
+    met = materialize(met.withColumnsRenamed({"node": "a", "centre": "b"}))
+    links = materialize(_similar(met.groupBy("a").agg(F.max_by("b", F.struct("keys", "b")).alias("b")), docs, nodes, size, threshold))
+    links = materialize(links.unionByName(_similar(_between_groups(met.select("a", "b"), links), docs, nodes, size, threshold)))
     apart = _grouped(shared, links)
 
     # Between groups: the largest group of a key meets only the rest of the key.
     largest = apart.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("largest"))
     others = apart.join(largest, "key").where("component != largest").select(
-        "key", F.col("node").alias("a"), F.col("component").alias("of_a"), "largest")
-    every = apart.select("key", F.col("node").alias("b"), F.col("component").alias("of_b"))
-    met = others.join(every, "key").where((F.col("of_a") != F.col("of_b")) & ((F.col("of_b") == F.col("largest")) | (F.col("a") < F.col("b"))))
+        "key", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("of_a"), "largest")
+    every = apart.select("key", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("of_b"))
+    met = others.join(every, "key").where(_sizes_fit(F.col("n_a"), F.col("n_b"), threshold) & (F.col("of_a") != F.col("of_b")) & ((F.col("of_b") == F.col("largest")) | (F.col("a") < F.col("b"))))
     rest = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     links = materialize(links.unionByName(_similar(rest, docs, nodes, size, threshold)))
 

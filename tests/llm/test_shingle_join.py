@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from hirescope.llm import shingle_join
@@ -58,3 +59,24 @@ def test_groups_equal_all_pairs(spark, size, threshold):
 
 def test_empty_table(spark):
     assert shingle_join.similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_sketches_part_unrelated_sets_of_any_size_only(spark):
+    from pyspark.sql import functions as F
+    rng = np.random.default_rng(3)
+    rows = []
+    for n in (20, 127, 250, 3200, 20000):
+        base = rng.integers(0, 2**63, n, np.uint64)
+        near = np.concatenate([base[n // 11:], rng.integers(0, 2**63, n // 9, np.uint64)])  # just above 80 percent, at times of twice the bits
+        for other, similar in ((near, True), (rng.integers(0, 2**63, n, np.uint64), False)):
+            shared = len(set(base.tolist()) & set(other.tolist()))
+            assert (100 * shared >= 80 * (len(base) + len(other) - shared)) == similar
+            rows.append((len(base), shingle_join.parity_sketch(base).tolist(), len(other), shingle_join.parity_sketch(other).tolist(), similar))
+    found = spark.createDataFrame(rows, "n long, a array<long>, m long, b array<long>, similar boolean")
+    judged = found.select("similar", shingle_join._can_be_similar(F.col("n"), F.col("a"), F.col("m"), F.col("b"), 80)).collect()
+    assert all(possible == similar for similar, possible in judged)
+
+
+def test_too_low_a_threshold_is_refused(spark):
+    with pytest.raises(ValueError):
+        shingle_join.similar_groups(spark.createDataFrame([], "doc_id long, text string"), threshold=60)
