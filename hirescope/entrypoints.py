@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hirescope import rules
 from hirescope.plans import (
     companies,
+    deliveries,
     industries,
     ingest,
     learning,
@@ -27,7 +28,7 @@ from hirescope.plans import (
     survey,
 )
 from hirescope.sources.tables import Tables
-from hirescope.streaming import file_ingest, live_marts
+from hirescope.streaming import changed_marts, file_ingest, live_marts, posting_outcomes
 from hirescope.workspace import materialize, run_folder
 
 
@@ -344,6 +345,17 @@ def ingest_file_audit(spark: SparkSession, root: str) -> DataFrame:
     return ingest.ingest_file_audit(Tables(spark, root).landed_files)
 
 
+def load_new_deliveries_once(spark: SparkSession, root: str) -> DataFrame:
+    """Load every landed file whose content is new into the raw tables; one row per delivery."""
+    run = run_folder(spark, "deliveries")
+    return deliveries.load_new_deliveries(spark, Tables(spark, root).landed_files, f"{run}/lake", f"{run}/raw")
+
+
+def infer_raw_schemas(spark: SparkSession, root: str) -> DataFrame:
+    """Names and types of the landed exports' columns, from all their values."""
+    return deliveries.infer_raw_schemas(spark, Tables(spark, root).landed_files, f"{run_folder(spark, 'schemas')}/lake")
+
+
 def source_freshness_check(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     when = F.current_timestamp() if as_of is None else as_of
     return ingest.source_freshness_check(Tables(spark, root).job_postings, when)
@@ -400,6 +412,22 @@ def streaming_company_ghost_state(spark: SparkSession, root: str) -> DataFrame:
     return live_marts.ghost_mart_from_state(live_marts.read_state(spark, f"{run}/state"))
 
 
+def streaming_posting_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Stream postings and closures to their end and return every posting's latest outcome."""
+    run, t = run_folder(spark, "stream_outcomes"), Tables(spark, root)
+    posting_outcomes.start_posting_outcomes(
+        spark, t.path("job_postings"), t.path("posting_closures"), f"{run}/checkpoint", f"{run}/served").awaitTermination()
+    return posting_outcomes.read_outcomes(spark, f"{run}/served")
+
+
+def marts_from_posting_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the postings as changes and return the three marts of their current records."""
+    run = run_folder(spark, "changed_marts")
+    changed_marts.start_changed_marts(
+        spark, Tables(spark, root).path("job_postings"), f"{run}/checkpoint", f"{run}/sums", f"{run}/marts").awaitTermination()
+    return changed_marts.read_marts(spark, f"{run}/marts")
+
+
 def stream_postings_ingest_restart(spark: SparkSession, root: str) -> DataFrame:
     """Land the postings exports and ingest them with the restartable file stream; returns the raw rows."""
     from hirescope.sources import landing

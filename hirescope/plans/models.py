@@ -7,7 +7,7 @@ DataFrame, so the same code serves batch runs, tests and streaming batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirescope import rules
@@ -37,22 +37,12 @@ CLEAN_POSTING_COLUMNS = (
 UNIFIED_COLUMNS = CLEAN_POSTING_COLUMNS + ("skill_count", "days_listed")
 
 
-def clean_postings(
-    raw: DataFrame,
-    include=rules.TECH_INCLUDE_TERMS,
-    exclude=rules.TECH_EXCLUDE_TERMS,
-    label_map=rules.SENIORITY_BY_LABEL,
-    data_source: str = rules.DATA_SOURCE,
-) -> DataFrame:
-    """Drop postings without a title or experience label, rename and cast the
-    raw columns, and add dates, the tech flag and the seniority category.
-
-    Repeated rows and non-tech rows stay. An empty-string label is kept and
-    becomes 'Unknown'.
-    """
-    kept = filter_not_null(raw, ["title", "formatted_experience_level"])
+def cleaned_columns(
+    include=rules.TECH_INCLUDE_TERMS, exclude=rules.TECH_EXCLUDE_TERMS, label_map=rules.SENIORITY_BY_LABEL, data_source: str = rules.DATA_SOURCE,
+) -> list[Column]:
+    """The columns of a clean posting, from those of the raw export."""
     posted = epoch_millis_to_date("original_listed_time")
-    return kept.select(
+    return [
         F.col("job_id").cast("long").alias("job_id"),
         F.col("company_id").cast("double").alias("company_id"),
         F.col("company_name"),
@@ -70,7 +60,23 @@ def clean_postings(
         F.year(posted).cast("long").alias("post_year"),
         keyword_classify("title", include, exclude).alias("is_tech_role"),
         map_categories("formatted_experience_level", label_map).alias("seniority_category"),
-    )
+    ]
+
+
+def clean_postings(
+    raw: DataFrame,
+    include=rules.TECH_INCLUDE_TERMS,
+    exclude=rules.TECH_EXCLUDE_TERMS,
+    label_map=rules.SENIORITY_BY_LABEL,
+    data_source: str = rules.DATA_SOURCE,
+) -> DataFrame:
+    """Drop postings without a title or experience label, rename and cast the
+    raw columns, and add dates, the tech flag and the seniority category.
+
+    Repeated rows and non-tech rows stay. An empty-string label is kept and
+    becomes 'Unknown'.
+    """
+    return filter_not_null(raw, ["title", "formatted_experience_level"]).select(*cleaned_columns(include, exclude, label_map, data_source))
 
 
 def clean_job_skills(raw: DataFrame) -> DataFrame:

@@ -135,3 +135,13 @@ SELECT seniority_category, CAST(day AS BIGINT) AS day, at_risk, filled,
        product(1 - filled / at_risk) OVER (PARTITION BY seniority_category ORDER BY day) AS unfilled_share
 FROM r
 """
+
+
+POSTING_OUTCOMES_SQL = """
+WITH closed AS (SELECT DISTINCT job_id, closed_time, close_reason FROM posting_closures),
+last AS (SELECT job_id, count(*) AS closures, max(closed_time) AS closed_time FROM closed GROUP BY job_id),
+listed AS (SELECT job_id, count(*) AS listings FROM job_postings GROUP BY job_id)
+SELECT job_id, listings, coalesce(any_value(closures), 0) AS closures, any_value(last.closed_time) AS closed_time, min(close_reason) AS close_reason
+FROM listed LEFT JOIN last USING (job_id) LEFT JOIN closed USING (job_id, closed_time)
+GROUP BY job_id, listings
+"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from hirescope import rules
@@ -30,16 +31,21 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
 
 
-def posting_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 32) -> DataFrame:
-    """Raw postings arriving as Parquet files under the folder ``source``; a
-    single-file table is streamed from its folder, filtered to its name."""
-    reader = spark.readStream.schema(POSTINGS_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+def table_stream(spark: SparkSession, source: str, schema: T.StructType | str, max_files_per_trigger: int = 32) -> DataFrame:
+    """Rows arriving as Parquet files under the folder ``source``; a single-file
+    table is streamed from its folder, filtered to its name."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     if not _is_dir(spark, source):
         folder, name = source.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(source)
 
 
+def posting_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 32) -> DataFrame:
+    """Raw postings arriving as Parquet files."""
+    return table_stream(spark, source, POSTINGS_SCHEMA, max_files_per_trigger)
+
+
 # --- daily tech counts ------------------------------------------------------
 
 def daily_tech_counts(raw: DataFrame) -> DataFrame:
