@@ -137,6 +137,11 @@ def document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int, dict[str, in
     return total[:COLUMNS], int(total[COLUMNS]), languages
 
 
+def last_hash(rows: int, n: int) -> int:
+    """The largest signed 64-bit hash to take for about ``rows`` of ``n`` rows."""
+    return min((rows << 64) // n, 1 << 64) - (1 << 63) - 1
+
+
 def last_hashes(counts: dict[str, int], most_rows: int, least_rows: int) -> dict[str, int]:
     """The largest signed 64-bit hash to draw of each language.
 
@@ -149,7 +154,7 @@ def last_hashes(counts: dict[str, int], most_rows: int, least_rows: int) -> dict
             each = max(left // (len(counts) - k), least_rows)
             break
         left -= n
-    return {language: min((each << 64) // n, 1 << 64) - (1 << 63) - 1 for language, n in counts.items()}
+    return {language: last_hash(each, n) for language, n in counts.items()}
 
 
 def fit_languages(
@@ -202,11 +207,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # a fixed number of columns
 
-    @F.pandas_udf("struct<lang_pred string, score double>")
-    def predict(texts):
-        import pandas as pd
-
-        return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang_pred", "score"])
+    @F.arrow_udf("struct<lang_pred string, score double>")
+    def predict(texts: pa.Array) -> pa.Array:
+        found = [shared.value.predict(text.as_py()) for text in texts]
+        return pa.StructArray.from_arrays(
+            [pa.array([language for language, _ in found], pa.string()), pa.array([score for _, score in found], pa.float64())], names=["lang_pred", "score"])
 
     kept = [c for c in docs.columns if c.lower() not in ("lang_pred", "score")]
     found = docs.select(*(F.col(f"`{c}`") for c in kept), predict(F.col(text_col)).alias("_found"))

@@ -24,7 +24,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -269,9 +268,9 @@ def remove_repeated_lines(docs: DataFrame, threshold: int = 80, id_col: str = "d
     repeated = materialize(repeated.select(F.col("doc_id").alias("_dedup_id"), F.col("version").alias("_dedup_version"), "_dedup_lines"))
     taken = _marked(repeated.select("_dedup_version"))
 
-    @F.pandas_udf("boolean")
-    def may_change(version: pd.Series) -> pd.Series:
-        return pd.Series(np.unpackbits(taken.value).astype(bool)[version.to_numpy() % SLOTS])
+    @F.arrow_udf("boolean")
+    def may_change(version: pa.Array) -> pa.Array:
+        return pa.array(np.unpackbits(taken.value).astype(bool)[version.to_numpy() % SLOTS])
 
     columns = [c for c in docs.columns if c.lower() != "n_lines_removed"]
     docs = docs.select(*(F.col(f"`{c}`") for c in columns))

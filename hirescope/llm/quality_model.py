@@ -17,11 +17,11 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirescope.llm.language_id import last_hash
 from hirescope.llm.words import hash_words, split_words, windows
 
 COLUMNS = 1 << 18
@@ -106,18 +106,25 @@ def fit_cumulative_link(
     return model
 
 
+def sample_limits(counts: dict[int, int], most_rows: int) -> dict[int, int]:
+    """The largest signed 64-bit hash to draw of each grade."""
+    total = sum(counts.values())
+    return {grade: last_hash(max(most_rows * n // total, most_rows // 20), n) for grade, n in counts.items()}
+
+
 def fit_quality(rated: DataFrame, most_rows: int = 8000, id_col: str = "doc_id", text_col: str = "text", grade_col: str = "grade") -> GradeModel:
     """Learn grades 0, 1, 2 ... from rated texts.
 
-    About ``most_rows`` of the rows are used, drawn by a hash of id and text;
-    rows without a grade or text are not. Without ratings every text is
-    expected to get the best grade.
+    About ``most_rows`` of the rows are used, drawn by a hash of id and text from
+    each grade by its share, but at least a twentieth of them, or all it has, from
+    every grade. Rows without a grade or text are not used. Without ratings every
+    text is expected to get the best grade.
     """
     usable = rated.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"), F.col(grade_col).cast("int").alias("grade")).where(
         "text IS NOT NULL AND grade IS NOT NULL")
-    n, best = usable.agg(F.count("*"), F.max("grade")).first()
-    grades = max((best or 0) + 1, 2)
-    share = int(min(1.0, most_rows / max(n, 1)) * 1_000_000)
+    counts = dict(usable.groupBy("grade").agg(F.count("*")).collect())  # one row for each grade
+    grades = max(max(counts, default=0) + 1, 2)
+    last = rated.sparkSession.createDataFrame(list(sample_limits(counts, most_rows).items()), "grade int, last long")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,7 +133,7 @@ def fit_quality(rated: DataFrame, most_rows: int = 8000, id_col: str = "doc_id",
                 [batch.column(0), pa.array([c for c, _ in found], pa.list_(pa.int32())), pa.array([v for _, v in found], pa.list_(pa.float32())), batch.column(2)],
                 names=["id", "columns", "amounts", "grade"])
 
-    drawn = usable.where(F.pmod(F.xxhash64("id", "text"), F.lit(1_000_000)) < share)
+    drawn = usable.join(F.broadcast(last), "grade").where(F.xxhash64("id", "text") <= F.col("last")).select("id", "text", "grade")
     sample = drawn.mapInArrow(run, "id string, columns array<int>, amounts array<float>, grade int").toArrow().to_pandas()
     if not len(sample):
         return GradeModel(np.zeros(COLUMNS), np.full(grades - 1, -40.0))
@@ -143,14 +150,13 @@ def grade_documents(docs: DataFrame, model: GradeModel, least_grade: int = 1, le
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # a fixed number of columns
 
-    @F.pandas_udf("struct<expected_grade double, tail_probability double>")
-    def grade(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for a in range(0, len(texts), 500):
-            for columns, values in text_features(pa.array(texts[a:a + 500], pa.string())):
-                tails = shared.value.tails(columns, values)
-                rows.append((float(tails.sum()), float(tails[least_grade - 1])))
-        return pd.DataFrame(rows, columns=["expected_grade", "tail_probability"])
+    @F.arrow_udf("struct<expected_grade double, tail_probability double>")
+    def grade(texts: pa.Array) -> pa.Array:
+        chances = [
+            shared.value.tails(columns, values)
+            for start in range(0, len(texts), 500) for columns, values in text_features(texts.slice(start, 500))]
+        tails = np.array(chances).reshape(len(texts), -1)
+        return pa.StructArray.from_arrays([pa.array(tails.sum(1)), pa.array(tails[:, least_grade - 1])], names=["expected_grade", "tail_probability"])
 
     kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("expected_grade", "tail_probability", "kept")]
     graded = docs.select(*kept, grade(F.col(text_col)).alias("_graded"))

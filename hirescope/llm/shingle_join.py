@@ -3,12 +3,17 @@
 Documents are compared only if they share a key of their prefixes. A
 document's shingles are put in one global order, rare ones before frequent
 ones. For a threshold t and n shingles, two similar documents share one of the
-first (1 - t) n + 1. A rare shingle among these is a key by itself. A frequent
-one would bring unrelated documents together, so there the prefix is extended
-to 2 (1 - t) n + 2 shingles and the keys are pairs of neighbours in it: a
-shingle that only one document has breaks two pairs of its own and one of the
-other document's at most, so some pair is left in both. No similar documents
-are missed, and the keys grow with the text, however common its parts.
+first (1 - t) n + 1. A rare shingle among these is a key by itself. Where rare
+ones don't fill that prefix, a frequent one would bring unrelated documents
+together, so the prefix is extended to 2 (1 - t) n + 2 shingles and the keys are
+pairs of neighbours in it: a shingle that only one document has breaks two
+pairs of its own and one of the other document's at most, so some pair is left
+in both. No similar documents are missed, and the keys grow with the text,
+however common its parts.
+
+Documents that meet under a pair of frequent shingles and share no rare one
+differ by all their rare ones. Their excess, the rare shingles above what the
+threshold allows a document of that size, says whether two can still be similar.
 
 Similarity groups need no list of all pairs. Documents that share a key are
 first compared with one of them; what is linked by then is one group, and only
@@ -42,38 +47,50 @@ def _sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
         yield from shingle_sets(column.slice(start, _BATCH), size)
 
 
-def frequent_classes(docs: DataFrame, size: int, share: float, text_col: str = "text") -> np.ndarray:
-    """Which shingle classes occur in about ``share`` of the documents or more.
+def frequent_classes(docs: DataFrame, size: int, crowd: int, text_col: str = "text") -> np.ndarray:
+    """Which shingle classes stand out by about ``crowd`` documents or more.
 
-    Every task counts its own documents and reports the classes that reach
-    half that share there, so each class that reaches the share in all is
-    found. The answer only decides how documents are indexed, never the result.
+    A class holds many shingles, so its count is judged against the mean of all
+    classes and its spread. Every task counts its own documents and reports the
+    classes that reach half their part of the limit there. The answer only
+    decides how documents are indexed, never the result.
     """
+    total = max(docs.count(), 1)
+
+    def limit(shingles: float) -> float:
+        mean = shingles / (1 << CLASS_BITS)
+        return crowd + mean + 8 * mean ** 0.5
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, n = np.zeros(1 << CLASS_BITS, np.int32), 0
         for batch in batches:
             for shingles in _sets(batch.column(0), size):
                 seen[shingles >> np.uint64(64 - CLASS_BITS)] += 1
                 n += 1
-        found = np.flatnonzero(seen > max(share * n / 2, 1))
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(seen[found], pa.int64())], names=["class", "n"])
+        every = int(seen.sum())
+        found = np.flatnonzero(seen > max(limit(every * total / max(n, 1)) * n / total / 2, 1))
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(found, -1)), pa.array(np.append(seen[found], every), pa.int64())], names=["class", "n"])
 
-    least = max(docs.count() * share, 50)
-    counts = docs.select(text_col).mapInArrow(run, "class long, n long").groupBy("class").agg(F.sum("n").alias("n"))
+    counts = materialize(docs.select(text_col).mapInArrow(run, "class long, n long").groupBy("class").agg(F.sum("n").alias("n")))
+    every = counts.where("class = -1").select("n").collect()
+    found = counts.where((F.col("class") >= 0) & (F.col("n") >= limit(every[0][0] if every else 0) / 2)).select("class").toArrow()  # at most one row per class
     frequent = np.zeros(1 << CLASS_BITS, bool)
-    frequent[[r[0] for r in counts.where(F.col("n") >= least / 2).select("class").collect()]] = True  # at most one row per class
+    frequent[found.column(0).to_numpy()] = True
     return frequent
 
 
-def prefix_keys(shingles: np.ndarray, frequent: np.ndarray, threshold: int) -> np.ndarray:
-    """The keys under which a document with these sorted shingles is indexed."""
+def prefix_keys(shingles: np.ndarray, frequent: np.ndarray, threshold: int) -> tuple[int, np.ndarray]:
+    """How many of these sorted shingles are rare, and the keys under which the
+    document is indexed: those of rare shingles first."""
     n = len(shingles)
     common = frequent[shingles >> np.uint64(64 - CLASS_BITS)]
     prefix = n * (100 - threshold) // 100 + 1
     extended = 2 * n * (100 - threshold) // 100 + 2
     rare, often = shingles[~common], shingles[common]
-    often = often[:max(extended - len(rare), 0)]
-    return np.concatenate([rare[:prefix], mixed(often[:-1] * np.uint64(0x9E3779B97F4A7C15) + often[1:])])
+    if len(rare) >= prefix:
+        return len(rare), rare[:prefix]
+    often = often[:extended - len(rare)]
+    return len(rare), np.concatenate([rare, mixed(often[:-1] * np.uint64(0x9E3779B97F4A7C15) + often[1:])])
 
 
 def parity_sketch(shingles: np.ndarray) -> np.ndarray:
@@ -117,13 +134,14 @@ def _describe(docs: DataFrame, size: int, threshold: int, frequent: np.ndarray)
                 rows = batch.slice(start, _BATCH)
                 sets = shingle_sets(rows.column(1), size)
                 signed = [np.array([mixed(s ^ np.uint64(k)).sum(dtype=np.uint64) for k in (1, 2)]).tobytes() if len(s) else None for s in sets]
+                rare, keys = zip(*(prefix_keys(s, often, threshold) for s in sets))
                 yield pa.RecordBatch.from_arrays([
-                    rows.column(0), rows.column(2), pa.array(map(len, sets), pa.int64()), pa.array(signed, pa.binary()),
+                    rows.column(0), rows.column(2), pa.array(map(len, sets), pa.int64()), pa.array(rare, pa.int64()), pa.array(signed, pa.binary()),
                     pa.array(map(parity_sketch, sets), pa.list_(pa.int64())),
-                    pa.array([prefix_keys(s, often, threshold).view(np.int64) for s in sets], pa.list_(pa.int64())),
-                ], names=["doc_id", "version", "n_shingles", "signature", "sketch", "keys"])
+                    pa.array([k.view(np.int64) for k in keys], pa.list_(pa.int64())),
+                ], names=["doc_id", "version", "n_shingles", "n_rare", "signature", "sketch", "keys"])
 
-    return docs.mapInArrow(run, "doc_id long, version long, n_shingles long, signature binary, sketch array<long>, keys array<long>")
+    return docs.mapInArrow(run, "doc_id long, version long, n_shingles long, n_rare long, signature binary, sketch array<long>, keys array<long>")
 
 
 def _shingles_of(docs: DataFrame, size: int, wanted: DataFrame) -> DataFrame:
@@ -184,7 +202,7 @@ def _grouped(shared: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def similar_groups(
-    docs: DataFrame, size: int = 5, threshold: int = 80, share: float = 0.002, id_col: str = "doc_id", text_col: str = "text",
+    docs: DataFrame, size: int = 5, threshold: int = 80, crowd: int = 40, id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of at least
     ``threshold`` percent and name the group that each belongs to.
@@ -200,16 +218,19 @@ def similar_groups(
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).withColumn("version", F.xxhash64("text"))
     folder = run_folder(spark, "shingle-join")
-    _describe(docs, size, threshold, frequent_classes(docs, size, share)).write.parquet(folder)
+    _describe(docs, size, threshold, frequent_classes(docs, size, crowd)).write.parquet(folder)
     described = spark.read.parquet(folder)
 
     # Equal sets are one node.
     nodes = described.where("signature IS NOT NULL").groupBy("signature").agg(
-        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "version")).alias("first"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"), F.first("keys").alias("keys"))
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "version")).alias("first"), F.first("n_shingles").alias("n"), F.first("n_rare").alias("n_rare"), F.first("sketch").alias("sketch"), F.first("keys").alias("keys"))
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
-    index = nodes.select(F.explode("keys").alias("key"), "node", "n")
-    crowded = index.groupBy("key").agg(F.count("*").alias("rows"), F.min("node").alias("centre")).where("rows > 1").drop("rows")
-    shared = materialize(index.join(crowded, "key"))
+    excess = (100 + threshold) * F.col("n_rare") - (100 - threshold) * F.col("n")
+    index = nodes.select(F.posexplode("keys").alias("at", "key"), "node", "n", "n_rare", excess.alias("excess"))
+    index = index.select("key", "node", "n", F.when(F.col("at") < F.col("n_rare"), -(1 << 50)).otherwise(F.col("excess")).alias("excess"))  # rare keys have room for all
+    crowded = index.groupBy("key").agg(F.count("*").alias("rows"), F.min_by("node", F.struct("excess", "node")).alias("centre"), F.min("excess").alias("room"))
+    crowded = crowded.where("rows > 1").drop("rows")
+    shared = materialize(index.join(crowded, "key").where("excess + room <= 0").drop("room"))
     # A node first meets the centre that it shares most keys with, then the others that are not in its group by then.
     met = shared.where("node != centre").groupBy("node", "centre").agg(F.count("*").alias("keys"))
     met = materialize(met.withColumnsRenamed({"node": "a", "centre": "b"}))
@@ -220,9 +241,9 @@ def similar_groups(
     # Between groups: the largest group of a key meets only the rest of the key.
     largest = apart.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("largest"))
     others = apart.join(largest, "key").where("component != largest").select(
-        "key", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("of_a"), "largest")
-    every = apart.select("key", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("of_b"))
-    met = others.join(every, "key").where(_sizes_fit(F.col("n_a"), F.col("n_b"), threshold) & (F.col("of_a") != F.col("of_b")) & ((F.col("of_b") == F.col("largest")) | (F.col("a") < F.col("b"))))
+        "key", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("excess").alias("excess_a"), F.col("component").alias("of_a"), "largest")
+    every = apart.select("key", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("excess").alias("excess_b"), F.col("component").alias("of_b"))
+    met = others.join(every, "key").where(_sizes_fit(F.col("n_a"), F.col("n_b"), threshold) & (F.col("excess_a") + F.col("excess_b") <= 0) & (F.col("of_a") != F.col("of_b")) & ((F.col("of_b") == F.col("largest")) | (F.col("a") < F.col("b"))))
     rest = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     links = materialize(links.unionByName(_similar(rest, docs, nodes, size, threshold)))
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from hirescope.llm import language_id, quality_model
 
 # Made-up words of two invented languages.
@@ -59,3 +61,27 @@ def test_grades_of_unseen_texts(spark):
     assert sum(got[k].kept == (grade == 2) for k, _, grade in rows[300:]) >= 140
     nothing = quality_model.fit_quality(rated.limit(0))
     assert quality_model.grade_documents(asked, nothing).where("kept").count() == 152
+
+
+def test_each_grade_is_drawn_from_at_any_size():
+    counts = {0: 10 ** 12, 1: 50, 2: 10 ** 13}
+    last = quality_model.sample_limits(counts, most_rows=8000)
+    drawn = {grade: round((last[grade] + 2 ** 63 + 1) / 2 ** 64 * n) for grade, n in counts.items()}
+    assert drawn == {0: 727, 1: 50, 2: 7272}
+
+
+def test_cumulative_link_slopes_equal_numeric_ones():
+    """One step from equal weights moves each weight and threshold against the loss."""
+    columns, values = np.arange(3), np.array([1.0, -2.0, 0.5])
+    for grade in range(3):
+        def loss(weights, cuts):
+            above = [1.0, *(1 / (1 + np.exp(cut - weights @ values)) for cut in cuts), 0.0]
+            return -np.log(above[grade] - above[grade + 1])
+        start, step = np.array([-1.0, 1.0]), 1e-6
+        model = quality_model.fit_cumulative_link([(columns, values, grade)], 3, rounds=1, l2=0.0)
+        for k in range(3):
+            slope = (loss(step * (np.arange(3) == k), start) - loss(np.zeros(3), start)) / step
+            assert abs(model.weights[k] + 0.1 * slope / np.sqrt(1e-2 + slope ** 2)) < 1e-4
+        for k in range(2):
+            slope = (loss(np.zeros(3), start + step * (np.arange(2) == k)) - loss(np.zeros(3), start)) / step
+            assert abs(model.thresholds[k] - start[k] + 0.1 * slope / np.sqrt(1 + slope ** 2)) < 1e-4
