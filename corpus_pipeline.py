@@ -17,25 +17,36 @@ from hirescope.sources.tables import Tables
 from hirescope.workspace import run_folder
 
 
+def _numbered(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """The documents with columns named by number, so that none clashes with
+    what an operator adds, and the number of each column."""
+    names = [f"_{k}" for k in range(len(docs.columns))]
+    return docs.toDF(*names), dict(zip(docs.columns, names))
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Leave out documents that the model of the labelled ones rates as poor."""
     model = quality_model.fit_quality(rated_texts(docs, Tables(spark, root).read("labels")))
-    graded = quality_model.grade_documents(docs, model, least_grade=2, least_chance=0.3)
-    return graded.where("kept").select(*docs.columns)
+    numbered, names = _numbered(docs)
+    graded = quality_model.grade_documents(numbered, model, least_grade=2, least_chance=0.3, text_col=names["text"])
+    return graded.where("kept").select(*numbered.columns).toDF(*docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Leave out documents without a letter or of no recognisable language."""
     model = language_id.fit_languages(docs)
     known = (F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= 0.4)
-    return language_id.identify_languages(docs, model).where(known).select(*docs.columns)
+    numbered, names = _numbered(docs)
+    return language_id.identify_languages(numbered, model, text_col=names["text"]).where(known).select(*numbered.columns).toDF(*docs.columns)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Remove lines that occur earlier in the corpus, and documents of which nothing is left."""
-    left = line_dedup.remove_repeated_lines(docs)
-    emptied = (F.col("n_lines_removed") > 0) & ~F.col("text").rlike(r"[^\x09-\x0D ]")
-    return left.where(~emptied).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    numbered, names = _numbered(docs)
+    left = line_dedup.remove_repeated_lines(numbered, id_col=names["doc_id"], text_col=names["text"])
+    text = F.col(names["text"])
+    emptied = (F.col("n_lines_removed") > 0) & ~text.rlike(r"[^\x09-\x0D ]")
+    return left.where(~emptied).withColumn(names["n_chars"], F.length(text).cast("long")).select(*numbered.columns).toDF(*docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
