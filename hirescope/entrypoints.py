@@ -345,6 +345,18 @@ def ingest_file_audit(spark: SparkSession, root: str) -> DataFrame:
     return ingest.ingest_file_audit(Tables(spark, root).landed_files)
 
 
+def postings_with_company_at_listing(spark: SparkSession, root: str) -> DataFrame:
+    """Each posting with its company's record as delivered last before the listing."""
+    t = Tables(spark, root)
+    companies_then = ingest.delivered_companies(spark, t.read("landed_company_files"), f"{run_folder(spark, 'company_history')}/lake")
+    return ingest.postings_with_company_at_listing(t.job_postings, companies_then)
+
+
+def open_postings_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Tech postings that open, close and stand open per day and seniority category."""
+    return outcomes.open_postings_by_day(unified_jobs(spark, root), Tables(spark, root).read("posting_closures"))
+
+
 def load_new_deliveries_once(spark: SparkSession, root: str) -> DataFrame:
     """Load every landed file whose content is new into the raw tables; one row per delivery."""
     run = run_folder(spark, "deliveries")

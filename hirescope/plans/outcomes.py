@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hirescope import rules
 from hirescope.functions.scalars import count_where, days_between, epoch_millis_to_date, percent
-from hirescope.plans.models import UNIFIED_JOBS_SQL, ghost_eligible
+from hirescope.plans.models import UNIFIED_JOBS_SQL, ghost_eligible, tech_with_known_seniority
 
 #: Days that a posting is listed in full.
 LISTING_WINDOW = 30
@@ -74,6 +74,25 @@ def time_to_fill_curve(jobs: DataFrame, closures: DataFrame) -> DataFrame:
     return at_risk.select("seniority_category", "day", "at_risk", "filled", left.alias("unfilled_share"))
 
 
+def open_postings_by_day(jobs: DataFrame, closures: DataFrame) -> DataFrame:
+    """Per seniority category, on each day on which tech postings open or close,
+    how many do and how many stand open at its end.
+
+    A posting opens on its earliest posting date and closes with its last
+    closure; one that would close before it opens is left out. Openings and
+    closings are counted per day first, so the running sums cover days, not
+    postings, and no day without events is made.
+    """
+    opened = tech_with_known_seniority(jobs).groupBy("job_id", "seniority_category").agg(F.min("posted_date").alias("opened"))
+    spans = opened.join(latest_outcomes(closures).select("job_id", epoch_millis_to_date("closed_time").alias("closed")), "job_id", "left")
+    spans = spans.where("closed IS NULL OR closed >= opened")
+    event = lambda day, opens: F.struct(F.col(day).alias("day"), F.lit(opens).alias("opened"), F.lit(1 - opens).alias("closed"))
+    events = spans.select("seniority_category", F.inline(F.array(event("opened", 1), event("closed", 0)))).where("day IS NOT NULL")
+    daily = events.groupBy("seniority_category", "day").agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
+    so_far = Window.partitionBy("seniority_category").orderBy("day")
+    return daily.withColumn("open_at_end", F.sum(F.col("opened") - F.col("closed")).over(so_far))
+
+
 def posting_version_history(postings: DataFrame) -> DataFrame:
     """Every listed version of each posting with the time it was replaced.
 
@@ -145,3 +164,15 @@ SELECT job_id, listings, coalesce(any_value(closures), 0) AS closures, any_value
 FROM listed LEFT JOIN last USING (job_id) LEFT JOIN closed USING (job_id, closed_time)
 GROUP BY job_id, listings
 """
+
+OPEN_POSTINGS_BY_DAY_SQL = f"""
+WITH ended AS (SELECT job_id, CAST(epoch_ms(CAST(max(closed_time) AS BIGINT)) AS DATE) AS closed FROM posting_closures GROUP BY job_id),
+spans AS (
+  SELECT seniority_category, min(posted_date) AS opened, any_value(closed) AS closed
+  FROM ({UNIFIED_JOBS_SQL}) LEFT JOIN ended USING (job_id)
+  WHERE is_tech_role AND seniority_category <> 'Unknown' GROUP BY job_id, seniority_category HAVING any_value(closed) IS NULL OR any_value(closed) >= min(posted_date)),
+days AS (SELECT seniority_category, opened AS day FROM spans UNION SELECT seniority_category, closed FROM spans WHERE closed IS NOT NULL)
+SELECT d.seniority_category, d.day, count_if(s.opened = d.day) AS opened, count_if(s.closed = d.day) AS closed,
+       count_if(s.opened <= d.day AND (s.closed IS NULL OR s.closed > d.day)) AS open_at_end
+FROM days d JOIN spans s USING (seniority_category) GROUP BY d.seniority_category, d.day
+"""

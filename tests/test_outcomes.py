@@ -14,6 +14,7 @@ RAW = ["job_postings", "job_skills", "job_industries", "industry_names", "skill_
 CASES = [
     ("unfilled_ghost_postings", outcomes.UNFILLED_GHOST_POSTINGS_SQL),
     ("ghost_rule_backtest", outcomes.GHOST_RULE_BACKTEST_SQL),
+    ("open_postings_by_day", outcomes.OPEN_POSTINGS_BY_DAY_SQL),
     ("time_to_fill_curve", outcomes.TIME_TO_FILL_CURVE_SQL),
     ("skill_gap_by_industry", industries.SKILL_GAP_BY_INDUSTRY_SQL),
 ]
