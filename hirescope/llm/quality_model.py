@@ -106,25 +106,19 @@ def fit_cumulative_link(
     return model
 
 
-def sample_limits(counts: dict[int, int], most_rows: int) -> dict[int, int]:
-    """The largest signed 64-bit hash to draw of each grade."""
-    total = sum(counts.values())
-    return {grade: last_hash(max(most_rows * n // total, most_rows // 20), n) for grade, n in counts.items()}
-
-
 def fit_quality(rated: DataFrame, most_rows: int = 8000, id_col: str = "doc_id", text_col: str = "text", grade_col: str = "grade") -> GradeModel:
     """Learn grades 0, 1, 2 ... from rated texts.
 
-    About ``most_rows`` of the rows are used, drawn by a hash of id and text from
-    each grade by its share, but at least a twentieth of them, or all it has, from
-    every grade. Rows without a grade or text are not used. Without ratings every
-    text is expected to get the best grade.
+    About ``most_rows`` of the rows are used, at any table size, drawn by a hash of
+    id and text, which Spark applies before it joins texts and ratings. A grade of
+    fewer than one in ``most_rows`` ratings may be missing among them. Rows without
+    a grade or text are not used. Without ratings every text is expected to get the
+    best grade.
     """
     usable = rated.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"), F.col(grade_col).cast("int").alias("grade")).where(
         "text IS NOT NULL AND grade IS NOT NULL")
     counts = dict(usable.groupBy("grade").agg(F.count("*")).collect())  # one row for each grade
     grades = max(max(counts, default=0) + 1, 2)
-    last = rated.sparkSession.createDataFrame(list(sample_limits(counts, most_rows).items()), "grade int, last long")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,7 +127,7 @@ def fit_quality(rated: DataFrame, most_rows: int = 8000, id_col: str = "doc_id",
                 [batch.column(0), pa.array([c for c, _ in found], pa.list_(pa.int32())), pa.array([v for _, v in found], pa.list_(pa.float32())), batch.column(2)],
                 names=["id", "columns", "amounts", "grade"])
 
-    drawn = usable.join(F.broadcast(last), "grade").where(F.xxhash64("id", "text") <= F.col("last")).select("id", "text", "grade")
+    drawn = usable.where(F.xxhash64("id", "text") <= last_hash(most_rows, max(sum(counts.values()), 1)))
     sample = drawn.mapInArrow(run, "id string, columns array<int>, amounts array<float>, grade int").toArrow().to_pandas()
     if not len(sample):
         return GradeModel(np.zeros(COLUMNS), np.full(grades - 1, -40.0))

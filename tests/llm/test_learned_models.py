@@ -63,11 +63,10 @@ def test_grades_of_unseen_texts(spark):
     assert quality_model.grade_documents(asked, nothing).where("kept").count() == 152
 
 
-def test_each_grade_is_drawn_from_at_any_size():
-    counts = {0: 10 ** 12, 1: 50, 2: 10 ** 13}
-    last = quality_model.sample_limits(counts, most_rows=8000)
-    drawn = {grade: round((last[grade] + 2 ** 63 + 1) / 2 ** 64 * n) for grade, n in counts.items()}
-    assert drawn == {0: 727, 1: 50, 2: 7272}
+def test_as_many_ratings_are_drawn_at_any_size():
+    for n in (10 ** 4, 10 ** 10, 10 ** 13):
+        assert round((language_id.last_hash(8000, n) + 2 ** 63 + 1) / 2 ** 64 * n) == 8000
+    assert language_id.last_hash(8000, 50) == 2 ** 63 - 1  # all of them
 
 
 def test_cumulative_link_slopes_equal_numeric_ones():
