@@ -20,13 +20,17 @@ from hirescope.plans import (
     learning,
     models,
     outcomes,
+    profiles,
     quality,
     refresh,
     reports,
     sketches,
     skills,
     survey,
+    title_terms,
+    trend_breaks,
 )
+from hirescope.sinks import two_way_layout
 from hirescope.sources.tables import Tables
 from hirescope.streaming import changed_marts, file_ingest, live_marts, posting_outcomes
 from hirescope.workspace import materialize, run_folder
@@ -544,3 +548,29 @@ def skill_gap_by_industry(spark: SparkSession, root: str) -> DataFrame:
     """Per industry, how often entry-level and mid-level postings ask for each skill."""
     tables, _, jobs = _staged(spark, root)
     return industries.skill_gap_by_industry(jobs, tables.job_skills, tables.job_industries, tables.industry_names, tables.skill_names)
+
+
+# --- whole postings, their layout, and what the daily trend and the title rule miss ---
+
+def full_posting_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Each posting's current record with its company, skills and industries."""
+    t = Tables(spark, root)
+    return profiles.full_posting_profiles(t.job_postings, t.job_skills, t.job_industries, t.companies, t.skill_names, t.industry_names)
+
+
+def posting_trend_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Spans of constant daily postings per seniority category; a new one starts where the level shifted."""
+    return trend_breaks.posting_trend_breaks(rolling_7day_postings(spark, root))
+
+
+def missed_tech_title_terms(spark: SparkSession, root: str, code: str = "IT") -> DataFrame:
+    """Title words typical of postings that ask for IT skills but that the tech-title rule doesn't know."""
+    return title_terms.missed_tech_title_terms(clean_postings(spark, root), Tables(spark, root).job_skills, code)
+
+
+def postings_layout_by_day_and_company(spark: SparkSession, root: str, files: int = 64) -> DataFrame:
+    """Write the unified postings so that one day and one company each lie in few files; the files' ranges."""
+    table = two_way_layout.replace_laid_out(
+        unified_jobs(spark, root), f"{run_folder(spark, 'postings_by_day_and_company')}/postings", "posted_date", "company_name", files)
+    return two_way_layout.file_ranges(table, "posted_date", "company_name").withColumnsRenamed(
+        {"first_name": "first_company", "last_name": "last_company"})
