@@ -22,10 +22,11 @@ from pyspark.ml.feature import (
     VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirescope import rules
+from hirescope.operators.relational import attach_scalar
 from hirescope.plans.reports import required_years
 from hirescope.workspace import materialize
 
@@ -132,15 +133,21 @@ def demand_features(jobs: DataFrame, companies: DataFrame) -> DataFrame:
     )
 
 
-def _company_prior(train: DataFrame, strength: float = 5.0) -> tuple[DataFrame, DataFrame]:
-    """Smoothed share of each company's training postings that drew many
-    applicants (a company's own history is known at listing time), and the
-    one-row overall share used for companies without history."""
-    base = train.agg(F.avg("label").alias("_p0"))
-    per = train.groupBy("company_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("label").alias("_g"))
-    return per.join(base, how="inner", on=F.lit(True)).select(
-        "company_id", ((F.col("_g") + F.lit(strength) * F.col("_p0")) / (F.col("_n") + F.lit(strength))).alias("prior")
-    ), base
+def company_history(rows: DataFrame, strength: float = 5.0) -> DataFrame:
+    """For each company and ``history_day``, the share of its postings of earlier
+    days that drew many applicants, smoothed towards the share of all postings.
+
+    Only rows with ``counts`` add to the history. Postings are summed per company
+    and day before the running sums, so a company with very many postings costs
+    one row a day.
+    """
+    overall = rows.where("counts").agg(F.avg("label").alias("_overall"))
+    by_day = rows.groupBy("company_id", "history_day").agg(
+        F.count_if("counts").alias("_n"), F.sum(F.when(F.col("counts"), F.col("label")).otherwise(0.0)).alias("_high"))
+    earlier = Window.partitionBy("company_id").orderBy("history_day").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = lambda column: F.coalesce(F.sum(column).over(earlier), F.lit(0))
+    share = (so_far("_high") + strength * F.col("_overall")) / (so_far("_n") + strength)
+    return attach_scalar(by_day, overall).select("company_id", "history_day", share.alias("prior"))
 
 
 def applicant_demand_model(
@@ -152,8 +159,8 @@ def applicant_demand_model(
     The model is fitted on postings with a known applicant count listed
     before a cutoff day (the earliest 80 % of listing days by default) and
     judged on the later ones, as it would be used. A company's history
-    feature comes from the training period only, so no later posting informs
-    an earlier one.
+    feature comes from earlier days of the training period only, so neither a
+    posting's own outcome nor a later one informs it.
 
     Returns job_id, company_name, ghost_probability, predicted_ghost,
     actual_ghost (NULL when the count is unknown) and in_holdout.
@@ -164,10 +171,13 @@ def applicant_demand_model(
     cutoff = known.agg(F.percentile_approx("listed_day", 1.0 - holdout_share, 10_000).alias("_cutoff"))
     dated = feats.join(F.broadcast(cutoff), how="inner", on=F.lit(True))
     hold = F.col("listed_day") > F.col("_cutoff")
-    train = dated.where(F.col("applicant_count").isNotNull() & ~hold)
-    prior, base = _company_prior(train)
-    with_prior = dated.join(prior, "company_id", "left").join(base, how="inner", on=F.lit(True)).withColumn(
-        "prior", F.coalesce("prior", "_p0"))
+    # Postings after the cutoff all see the whole training period.
+    dated = dated.withColumns({
+        "history_day": F.least("listed_day", F.col("_cutoff") + 1), "counts": F.coalesce(F.col("applicant_count").isNotNull() & ~hold, F.lit(False))})
+    history = materialize(company_history(dated))
+    overall = dated.where("counts").agg(F.avg("label").alias("_overall"))
+    with_prior = attach_scalar(dated.join(history, ["company_id", "history_day"], "left"), overall).withColumn(
+        "prior", F.coalesce("prior", "_overall"))  # postings without a company
     pipeline = Pipeline(stages=[
         StringIndexer(inputCols=["seniority_category", "work_type"], outputCols=["_sen_i", "_wt_i"],
                       handleInvalid="keep"),
@@ -178,7 +188,7 @@ def applicant_demand_model(
                         outputCol="_features"),
         LogisticRegression(labelCol="label", featuresCol="_features", maxIter=1000, regParam=0.01),
     ])
-    model = pipeline.fit(with_prior.where(F.col("applicant_count").isNotNull() & ~hold))
+    model = pipeline.fit(with_prior.where("counts"))
     if model_path:
         model.write().overwrite().save(model_path)
     scored = model.transform(with_prior).withColumn("ghost_probability", vector_to_array("probability")[1])

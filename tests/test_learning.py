@@ -73,3 +73,14 @@ def test_demand_model_ranks_later_postings_better_than_chance(spark, data_dir):
     last_train = days.where("not in_holdout").agg(F.max("posted_date")).first()[0]
     first_held = days.where("in_holdout").agg(F.min("posted_date")).first()[0]
     assert last_train < first_held
+
+
+def test_company_history_knows_earlier_days_only(spark):
+    rng = random.Random(4)
+    rows = [(rng.choice([1.0, 2.0, 3.0]), day, day < 8 and rng.random() < 0.8, float(rng.random() < 0.4)) for day in range(9) for _ in range(6)]
+    found = learning.company_history(spark.createDataFrame(rows, "company_id double, history_day int, counts boolean, label double"), strength=5.0)
+    known = [label for _, _, counts, label in rows if counts]
+    for company, day, prior in found.collect():
+        earlier = [label for c, d, counts, label in rows if c == company and d < day and counts]
+        assert abs(prior - (sum(earlier) + 5 * sum(known) / len(known)) / (len(earlier) + 5)) < 1e-12
+    assert found.count() == len({r[:2] for r in rows})
