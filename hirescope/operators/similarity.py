@@ -7,7 +7,9 @@ code-generated hash expressions and a partially aggregated ``min``; sets
 sharing any band (``rows`` consecutive MinHash values) become candidates.
 Every candidate's Jaccard similarity is then computed exactly from the two
 shingle sets, so reported pairs are never approximate; only recall is
-probabilistic. With the default 10 bands of 6 rows a pair at similarity s is
+probabilistic. Joins with shingle sets are sort-merge joins: Spark guesses an
+array's size from its type alone and would send all sets to the driver to
+broadcast them. With the default 10 bands of 6 rows a pair at similarity s is
 found with probability 1 - (1 - s^6)^10: 0.9995 at s = 0.9 and 0.93 at
 s = 0.8, while pairs at s = 0.5 become candidates with probability 0.15.
 The 60 MinHash values stay under Spark's limit for code-generated
@@ -102,8 +104,8 @@ def near_duplicate_pairs(
         b, (F.col("a.band") == F.col("b.band")) & (F.col("a.band_key") == F.col("b.band_key"))
         & (F.col("a.set_id") < F.col("b.set_id"))
     ).select(F.col("a.set_id").alias("sa"), F.col("b.set_id").alias("sb")).distinct()
-    sets_a = reps.select(F.col("set_id").alias("sa"), F.col("shingles").alias("xa"))
-    sets_b = reps.select(F.col("set_id").alias("sb"), F.col("shingles").alias("xb"))
+    sets_a = reps.select(F.col("set_id").alias("sa"), F.col("shingles").alias("xa")).hint("merge")
+    sets_b = reps.select(F.col("set_id").alias("sb"), F.col("shingles").alias("xb")).hint("merge")
     similar = (
         candidates.join(sets_a, "sa").join(sets_b, "sb")
         .select("sa", "sb", jaccard("xa", "xb").alias("similarity"))
@@ -146,8 +148,8 @@ def copy_groups(
         first = ranked.groupBy("band", "band_key").agg(F.min(F.struct("open", F.xxhash64("set_id").alias("order"), "set_id")).alias("first"))
         pairs = ranked.where("open").join(first, ["band", "band_key"]).where(F.col("set_id") != F.col("first.set_id")).select(
             "set_id", F.col("first.set_id").alias("leader")).distinct()
-        compared = pairs.join(sets.select("set_id", F.col("shingles").alias("a")), "set_id").join(
-            sets.select(F.col("set_id").alias("leader"), F.col("shingles").alias("b")), "leader")
+        compared = pairs.join(sets.select("set_id", F.col("shingles").alias("a")).hint("merge"), "set_id").join(
+            sets.select(F.col("set_id").alias("leader"), F.col("shingles").alias("b")).hint("merge"), "leader")
         links = materialize(compared.select("set_id", "leader", jaccard("a", "b").alias("similarity")).where(F.col("similarity") >= threshold))
         alone = pending.join(links, "set_id", "left_anti")
         leaders = materialize(leaders.unionByName(alone))

@@ -10,6 +10,7 @@ import regex
 
 from hirescope import entrypoints as E
 from hirescope.operators.graph import connected_components
+from hirescope.operators import similarity
 from hirescope.operators.similarity import near_duplicate_pairs
 from hirescope.sources.tables import Tables
 
@@ -157,3 +158,20 @@ def test_copy_groups_are_exact_and_nearly_complete(spark, data_dir):
     assert copied and len(copied & got.keys()) >= 0.9 * len(copied)
     firsts = {first for first, _ in got.values()}
     assert len({a for pair in close if set(pair) <= firsts for a in pair}) <= 0.1 * len(firsts)
+
+
+@pytest.mark.parametrize("search", [similarity.near_duplicate_pairs, similarity.copy_groups])
+def test_shingle_sets_are_never_broadcast(spark, search, monkeypatch):
+    # Made-up descriptions for the test: near copies of one text.
+    words = [f"w{i}" for i in range(60)]
+    docs = spark.createDataFrame([(k, " ".join([*words, f"x{k}"])) for k in range(5)], "job_id long, description string")
+    frames, store = [], similarity.materialize
+    monkeypatch.setattr(similarity, "materialize", lambda df: frames.append(df) or store(df))
+    frames.append(search(docs, "job_id", "description"))
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in frames]
+    compared = [plan for plan in plans if "array_intersect" in plan]
+    assert compared
+    for plan in compared:
+        below = plan[plan.index("array_intersect"):].splitlines()[1:]
+        joins = [line for line in below if "Join" in line]
+        assert all("SortMergeJoin" in line for line in joins[:2]), joins
