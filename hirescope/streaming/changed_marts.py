@@ -1,22 +1,19 @@
 """The three marts kept current while postings change.
 
 A posting counts by its current records: the distinct ones with its latest
-listing time. State per job id remembers what these contribute. When a newer
-version arrives it is taken back and the new contribution added; versions
-older than the current one and exact repeats change nothing. Each micro-batch
-stores only these differences, as sums per mart row, and the marts are made
-anew from the sums, never from the postings.
+listing time. State per job id remembers what each of its records contributes
+and when it arrived. When a newer version arrives, the contribution of the one
+before is taken back and the new one added; versions older than the current one
+and exact repeats change nothing. Each micro-batch stores only these
+differences, as sums per mart row, and the marts are made anew from the sums,
+never from the postings.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from hirescope import rules
 from hirescope.functions.classify import threshold_flag
@@ -27,13 +24,11 @@ from hirescope.sinks.snapshots import publish, read_published, stage
 from hirescope.streaming.live_marts import posting_stream
 
 MARTS = ("seniority_trends", "ghost_postings", "entry_level_competition")
-_ROW = "mart_name string, posted_date date, seniority_category string, company_name string"
-_PARTS = f"array<struct<{_ROW}, flagged int, applicants long, days long>>"
 _KEYS = ["mart_name", "posted_date", "seniority_category", "company_name"]
 
 
 def _contributions(raw: DataFrame) -> DataFrame:
-    """Per raw posting its digest and, as text, the mart rows it counts in."""
+    """Per raw posting its digest and the mart rows it counts in."""
     rows = raw.select(row_digest(raw).alias("digest"), "listed_time", (F.col("title").isNotNull() & F.col("formatted_experience_level").isNotNull()).alias("kept"), *cleaned_columns())
     tech = F.col("kept") & F.col("is_tech_role") & F.col("posted_date").isNotNull()
     by_company = tech & F.col("applicant_count").isNotNull()
@@ -51,23 +46,29 @@ def _contributions(raw: DataFrame) -> DataFrame:
         part(MARTS[0], tech & (F.col("seniority_category") != rules.UNKNOWN_LEVEL), True, F.lit(False)),
         part(MARTS[1], by_company, False, threshold_flag("applicant_count", rules.GHOST_MIN_APPLICANTS)),
         part(MARTS[2], by_company & (F.col("seniority_category") == rules.ENTRY_LEVEL), False, F.coalesce("is_remote", F.lit(False)))))
-    return rows.select("job_id", "listed_time", "digest", F.to_json(parts).alias("parts"))
+    return rows.select("job_id", "listed_time", "digest", parts.alias("parts"))
+
+
+def _current(records: F.Column) -> F.Column:
+    """The distinct records with the latest listing time."""
+    latest = F.array_max(F.transform(records, lambda r: r["listed_time"]))
+    # Bound to a lambda variable, the latest time is found once and not for every record.
+    found = F.transform(F.array(latest), lambda time: F.filter(records, lambda r: r["listed_time"] == time))[0]
+    return F.array_distinct(F.transform(found, lambda r: F.struct(r["digest"], r["parts"])))
+
 
+def _changes(rows: DataFrame) -> DataFrame:
+    """What the jobs' new records take back from the marts and add to them.
 
-def _changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What a job's new records take back from the marts and add to them."""
-    latest, before = state.get if state.exists else (float("-inf"), [])
-    held = dict(x.split(" ", 1) for x in before)
-    now = dict(held)
-    for rows in batches:
-        for listed, digest, parts in zip(rows["listed_time"], rows["digest"], rows["parts"]):
-            if listed > latest:
-                latest, now = listed, {}
-            if listed == latest:
-                now[digest] = parts
-    state.update((latest, [f"{digest} {parts}" for digest, parts in now.items()]))
-    gone, new = (list(x) for x in ([held[d] for d in held.keys() - now.keys()], [now[d] for d in now.keys() - held.keys()]))
-    yield pd.DataFrame({"sign": [-1] * len(gone) + [1] * len(new), "parts": gone + new})
+    Of every job with new records, those that were current before count -1 and
+    those that are current now +1; a record that stays adds up to nothing.
+    """
+    now = F.current_timestamp()  # one value for a whole micro-batch, also when it runs again
+    jobs = rows.withColumn("arrived", now).groupBy("job_id").agg(
+        F.collect_set(F.struct("listed_time", "digest", "parts", "arrived")).alias("records")).withColumn("now", now)
+    before = F.filter("records", lambda r: r["arrived"] != F.col("now"))
+    signed = lambda records, sign: F.transform(_current(records), lambda r: F.struct(F.lit(sign).alias("sign"), r["parts"].alias("parts")))
+    return jobs.select(F.inline(F.concat(signed(before, -1), signed(F.col("records"), 1)))).select("sign", F.inline("parts"))
 
 
 def _marts(sums: DataFrame) -> dict[str, DataFrame]:
@@ -92,9 +93,6 @@ def start_changed_marts(
     """Keep the marts in the store ``marts`` equal to those of the current
     records of all postings that arrived under ``source``."""
     rows = _contributions(posting_stream(spark, source, max_files_per_trigger))
-    changes = rows.groupBy("job_id").applyInPandasWithState(
-        _changes, "sign int, parts string", "latest double, held array<string>", "append", GroupStateTimeout.NoTimeout)
-    parts = changes.select("sign", F.inline(F.from_json("parts", _PARTS)))
 
     def serve(batch: DataFrame, batch_id: int) -> None:
         signed = lambda c: F.coalesce(F.sum(F.col("sign") * F.col(c)), F.lit(0)).cast("long").alias(c)
@@ -105,7 +103,7 @@ def start_changed_marts(
         stored = spark.read.schema(sums.schema).parquet(sums_table)
         publish(spark, marts, {name: stage(rows, marts, name) for name, rows in _marts(stored).items()})
 
-    writer = parts.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(serve)
+    writer = _changes(rows).writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(serve)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 

@@ -82,3 +82,11 @@ def test_marts_equal_a_rebuild_after_changes_in_any_order(spark, data_dir, folde
     raw.limit(50).write.mode("append").parquet(source)  # repeats
     run()
     assert_same_rows(rows_of(changed_marts.read_marts(spark, marts)), _rebuilt(raw), tolerance=1e-6)
+
+
+def test_changes_of_marts_need_no_python_call_per_job(spark, odd, tmp_path):
+    query = changed_marts.start_changed_marts(
+        spark, Tables(spark, odd).path("job_postings"), *(str(tmp_path / name) for name in ("state", "sums", "marts")))
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    assert "StateStoreSave" in plan and "Pandas" not in plan and "Python" not in plan
