@@ -22,6 +22,8 @@ KEPT_LENGTH = 64
 _CUT_ELSEWHERE = re.compile(r"[ \n](?:\s|\Z)")
 _CUT = re.compile(r"[ \n](?=\S)")
 _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,:;!?#*$%&|<>]*)")
+#: What some tokenizers take as words: endings after an apostrophe, letters, single digits, marks.
+_LETTERS_OR_MARKS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
 class PieceMemory(dict):
@@ -89,15 +91,43 @@ class ByteLevelIds:
 
 
 class WordIds:
-    """Whole-text ids of a tokenizer that drops the white space between words."""
+    """Whole-text ids of a tokenizer that drops the white space between words.
 
-    def __init__(self, encode: Callable[[str], bytes]):
-        self.words = PieceMemory(encode)
+    ``encode_letters`` is a faster way for a run of letters, of a tokenizer that
+    always cuts between letters and marks.
+    """
+
+    def __init__(self, encode: Callable[[str], bytes], encode_letters: Callable[[str], bytes] | None = None):
+        self.encode, self.encode_letters = encode, encode_letters
+        self.marks = PieceMemory(encode)
+        self.words = PieceMemory(self._encode_word)
+
+    def _encode_word(self, word: str) -> bytes:
+        plain = self.encode_letters and _PLAIN_WORD.fullmatch(word)
+        if not plain:
+            return self.encode(word)
+        letters, marks = plain.groups()
+        return self.encode_letters(letters) + self.marks[marks] if marks else self.encode_letters(letters)
 
     def __call__(self, text: str) -> bytes:
         return b"".join(map(self.words.__getitem__, words_between_blanks(text)))
 
 
+def letter_spelling(tokenizer, settings: dict) -> dict[int, str] | None:
+    """How the model of a tokenizer spells each letter of a plain word; None if
+    its settings don't show that letters are changed one by one and cut from marks."""
+    normal, cuts = (settings[k] or {} for k in ("normalizer", "pre_tokenizer"))
+    changes = [(n["type"], n.get("pattern")) for n in normal.get("normalizers", [normal] if normal else [])]
+    one_by_one = all(c in (("NFC", None), ("Lowercase", None), ("Replace", {"Regex": r"\s+"})) for c in changes)
+    steps = cuts.get("pretokenizers", [])
+    if not one_by_one or [s["type"] for s in steps] != ["Split", "ByteLevel"] or steps[1]["use_regex"] or steps[1]["add_prefix_space"]:
+        return None
+    if steps[0]["pattern"] != {"Regex": _LETTERS_OR_MARKS} or not all(t["special"] for t in settings["added_tokens"]):
+        return None
+    letters = filter(_PLAIN_WORD.fullmatch, map(chr, range(256)))
+    return {ord(c): tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(c) if normal else c)[0][0] for c in letters}
+
+
 def tokenizer_folder() -> str:
     """The folder of tokenizer files that ``TOKENIZER_DIR`` names."""
     return os.environ["TOKENIZER_DIR"]
@@ -116,11 +146,13 @@ def text_encoder(path: str) -> ByteLevelIds | WordIds:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    splits = json.loads(tokenizer.to_str())["pre_tokenizer"]
+    settings = json.loads(tokenizer.to_str())
     encode = lambda piece: as_bytes(tokenizer.encode(piece, add_special_tokens=False).ids) if piece else b""
-    if splits["type"] != "ByteLevel":
-        return WordIds(encode)
-    model, spell = tokenizer.model, pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+    model = tokenizer.model
+    if settings["pre_tokenizer"]["type"] != "ByteLevel":
+        spelling = letter_spelling(tokenizer, settings)
+        return WordIds(encode, spelling and (lambda letters: as_bytes([token.id for token in model.tokenize(letters.translate(spelling))])))
+    spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
 
     def encode_letters(letters: str) -> bytes:
         spelled = "Ġ" + letters if letters.isascii() else spell(" " + letters)[0][0]  # Ġ stands for a blank

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from hirescope.llm import packing
+from hirescope.llm import packing, pieces
 
 
 def test_patterns_fill_the_sequence():
@@ -67,3 +67,15 @@ def test_documents_are_packed_whole(spark):
         assert [o for o, _ in pieces] == np.cumsum([0, *(n for _, n in pieces)])[:-1].tolist()
         assert sum(n for _, n in pieces) <= 128
     assert packing.pack_documents(docs.limit(0), path).count() == 0
+
+
+def test_plain_words_are_encoded_by_the_model_alone():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library, encoder = Tokenizer.from_file(path), pieces.text_encoder.__wrapped__(path)
+    library.encode_special_tokens = True
+    letters = [c for c in map(chr, range(256)) if pieces._PLAIN_WORD.fullmatch(c)]
+    words = [*letters, *(f"S{c}t{c}" for c in letters), *(f"Wörd{m}" for m in ".,:;!?#*$%&|<>"), "end...", "ÀÉ&|<|>", "isn't", "a,b", "e\u0301.", "x9", "<|endoftext|>"]
+    for word in words:
+        assert encoder(word) == pieces.as_bytes(library.encode(word, add_special_tokens=False).ids), word
+    whole, encoder.encode = encoder.encode, None  # only other words need the whole tokenizer
+    assert encoder("Unheard, Wörter!") == whole("Unheard, Wörter!")
