@@ -18,6 +18,8 @@ from collections.abc import Callable
 #: Pieces a worker keeps (about 200 bytes each) and the longest piece kept.
 KEPT_PIECES = 1_000_000
 KEPT_LENGTH = 64
+#: Fewer are kept of tokenizers that encode a new word quickly.
+KEPT_WORDS = 250_000
 
 _CUT_ELSEWHERE = re.compile(r"[ \n](?:\s|\Z)")
 _CUT = re.compile(r"[ \n](?=\S)")
@@ -100,7 +102,7 @@ class WordIds:
     def __init__(self, encode: Callable[[str], bytes], encode_letters: Callable[[str], bytes] | None = None):
         self.encode, self.encode_letters = encode, encode_letters
         self.marks = PieceMemory(encode)
-        self.words = PieceMemory(self._encode_word)
+        self.words = PieceMemory(self._encode_word, KEPT_WORDS if encode_letters else KEPT_PIECES)
 
     def _encode_word(self, word: str) -> bytes:
         plain = self.encode_letters and _PLAIN_WORD.fullmatch(word)

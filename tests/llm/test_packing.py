@@ -79,3 +79,6 @@ def test_plain_words_are_encoded_by_the_model_alone():
         assert encoder(word) == pieces.as_bytes(library.encode(word, add_special_tokens=False).ids), word
     whole, encoder.encode = encoder.encode, None  # only other words need the whole tokenizer
     assert encoder("Unheard, Wörter!") == whole("Unheard, Wörter!")
+    for k in range(pieces.KEPT_WORDS + 10):
+        encoder.words[f"{k:x}".translate(str.maketrans("0123456789", "ghijklmnop"))]
+    assert len(encoder.words) <= pieces.KEPT_WORDS
