@@ -35,6 +35,8 @@ from hirescope.workspace import materialize, run_folder
 
 #: Shingles are counted by the leading bits of their hash.
 CLASS_BITS = 21
+#: Classes whose counts are handed on together.
+_BLOCK = 1024
 _BATCH = 1000
 #: Slots of text hashes in which wanted texts are marked before a join.
 _SLOTS = 1 << 20
@@ -47,36 +49,50 @@ def _sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
         yield from shingle_sets(column.slice(start, _BATCH), size)
 
 
-def frequent_classes(docs: DataFrame, size: int, crowd: int, text_col: str = "text") -> np.ndarray:
-    """Which shingle classes stand out by about ``crowd`` documents or more.
+def class_counts(docs: DataFrame, size: int, text_col: str = "text") -> np.ndarray:
+    """In how many documents each shingle class occurs.
 
-    A class holds many shingles, so its count is judged against the mean of all
-    classes and its spread. Every task counts its own documents and reports the
-    classes that reach half their part of the limit there. The answer only
-    decides how documents are indexed, never the result.
+    A task counts its documents in one table and hands it on in blocks, so what
+    it sends has the same bound however many documents or tasks there are.
     """
-    total = max(docs.count(), 1)
-
-    def limit(shingles: float) -> float:
-        mean = shingles / (1 << CLASS_BITS)
-        return crowd + mean + 8 * mean ** 0.5
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, n = np.zeros(1 << CLASS_BITS, np.int32), 0
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(1 << CLASS_BITS, np.int32)
         for batch in batches:
             for shingles in _sets(batch.column(0), size):
                 seen[shingles >> np.uint64(64 - CLASS_BITS)] += 1
-                n += 1
-        every = int(seen.sum())
-        found = np.flatnonzero(seen > max(limit(every * total / max(n, 1)) * n / total / 2, 1))
-        yield pa.RecordBatch.from_arrays([pa.array(np.append(found, -1)), pa.array(np.append(seen[found], every), pa.int64())], names=["class", "n"])
-
-    counts = materialize(docs.select(text_col).mapInArrow(run, "class long, n long").groupBy("class").agg(F.sum("n").alias("n")))
-    every = counts.where("class = -1").select("n").collect()
-    found = counts.where((F.col("class") >= 0) & (F.col("n") >= limit(every[0][0] if every else 0) / 2)).select("class").toArrow()  # at most one row per class
-    frequent = np.zeros(1 << CLASS_BITS, bool)
-    frequent[found.column(0).to_numpy()] = True
-    return frequent
+        blocks = seen.reshape(-1, _BLOCK)
+        found = np.flatnonzero(blocks.any(axis=1))
+        # Equal bytes of all counts stand together: the upper ones are mostly zero and compress well.
+        packed = [blocks[k].view(np.uint8).reshape(-1, 4).T.tobytes() for k in found]
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(packed, pa.binary())], names=["block", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                counts = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view(np.int32).ravel()
+                total[block] = total.get(block, 0) + counts.astype(np.int64)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(total), pa.int64()), pa.array([n.tobytes() for n in total.values()], pa.binary())], names=["block", "counts"])
+
+    blocks = docs.select(text_col).mapInArrow(count, "block long, counts binary").repartition("block")
+    summed = blocks.mapInArrow(add, "block long, counts binary").toArrow()  # one row per block
+    total = np.zeros((1 << CLASS_BITS >> _BLOCK.bit_length() - 1, _BLOCK), np.int64)
+    for block, counts in zip(summed.column(0).to_pylist(), summed.column(1)):
+        total[block] = np.frombuffer(counts.as_buffer(), np.int64)
+    return total.ravel()
+
+
+def frequent_classes(docs: DataFrame, size: int, crowd: int, text_col: str = "text") -> np.ndarray:
+    """Which shingle classes stand out by about ``crowd`` / 2 documents or more.
+
+    A class holds many shingles, so its count is judged against the mean of all
+    classes and its spread. The answer only decides how documents are indexed,
+    never the result.
+    """
+    counts = class_counts(docs, size, text_col)
+    mean = counts.mean()
+    return counts >= crowd / 2 + mean + 4 * mean ** 0.5
 
 
 def prefix_keys(shingles: np.ndarray, frequent: np.ndarray, threshold: int) -> tuple[int, np.ndarray]:

@@ -57,6 +57,16 @@ def test_groups_equal_all_pairs(spark, size, threshold):
     assert sorted(map(tuple, got.collect()), key=str) == _brute(rows, size, threshold)
 
 
+def test_classes_are_counted_alike_over_any_number_of_tasks(spark):
+    common = "one notice that every document carries"  # three runs of four words
+    rows = [(f"{common} a{k} b{k} c{k} d{k} e{k}",) for k in range(600)]
+    docs = spark.createDataFrame(rows, "text string")
+    few, many = (shingle_join.class_counts(docs.repartition(n), 4) for n in (1, 40))
+    assert (few == many).all() and few.sum() == 600 * 8
+    frequent = shingle_join.frequent_classes(docs.repartition(40), 4, 40)
+    assert frequent.sum() == 3 and (few[frequent] >= 600).all()
+
+
 def test_empty_table(spark):
     assert shingle_join.similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
