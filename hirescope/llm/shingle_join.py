@@ -22,6 +22,7 @@ pairs between different groups that share a key are still compared.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,7 +38,7 @@ from hirescope.workspace import materialize, run_folder
 CLASS_BITS = 21
 #: Classes whose counts are handed on together.
 _BLOCK = 1024
-_BATCH = 1000
+_BATCH = 500
 #: Slots of text hashes in which wanted texts are marked before a join.
 _SLOTS = 1 << 20
 #: The fewest bits of a set's sketch; it has at least one for each shingle.
@@ -49,6 +50,21 @@ def _sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
         yield from shingle_sets(column.slice(start, _BATCH), size)
 
 
+def pack_counts(seen: np.ndarray) -> pa.RecordBatch:
+    """The blocks of a table of counts that have any, compressed: most counts are
+    small, and whole batches of blocks from all tasks are held in memory."""
+    blocks = seen.reshape(-1, _BLOCK)
+    found = np.flatnonzero(blocks.any(axis=1))
+    # Equal bytes of all counts stand together: the upper ones are mostly zero.
+    packed = [zlib.compress(blocks[k].view(np.uint8).reshape(-1, 4).T.tobytes(), 1) for k in found]
+    return pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(packed, pa.binary())], names=["block", "counts"])
+
+
+def unpack_counts(packed: bytes) -> np.ndarray:
+    """The counts of one block."""
+    return np.ascontiguousarray(np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1).T).view(np.int32).ravel()
+
+
 def class_counts(docs: DataFrame, size: int, text_col: str = "text") -> np.ndarray:
     """In how many documents each shingle class occurs.
 
@@ -60,18 +76,13 @@ def class_counts(docs: DataFrame, size: int, text_col: str = "text") -> np.ndarr
         for batch in batches:
             for shingles in _sets(batch.column(0), size):
                 seen[shingles >> np.uint64(64 - CLASS_BITS)] += 1
-        blocks = seen.reshape(-1, _BLOCK)
-        found = np.flatnonzero(blocks.any(axis=1))
-        # Equal bytes of all counts stand together: the upper ones are mostly zero and compress well.
-        packed = [blocks[k].view(np.uint8).reshape(-1, 4).T.tobytes() for k in found]
-        yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(packed, pa.binary())], names=["block", "counts"])
+        yield pack_counts(seen)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
-            for block, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                counts = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view(np.int32).ravel()
-                total[block] = total.get(block, 0) + counts.astype(np.int64)
+            for block, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
+                total[block] = total.get(block, 0) + unpack_counts(packed.as_buffer()).astype(np.int64)
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(total), pa.int64()), pa.array([n.tobytes() for n in total.values()], pa.binary())], names=["block", "counts"])
 

@@ -67,6 +67,17 @@ def test_classes_are_counted_alike_over_any_number_of_tasks(spark):
     assert frequent.sum() == 3 and (few[frequent] >= 600).all()
 
 
+def test_counts_are_handed_on_in_little_memory():
+    seen = np.random.default_rng(5).poisson(1.2, 1 << shingle_join.CLASS_BITS).astype(np.int32)
+    seen[:5000], seen[7000] = 0, 70_000
+    blocks = shingle_join.pack_counts(seen)
+    assert blocks.nbytes < seen.nbytes / 5
+    found = np.zeros_like(seen).reshape(-1, 1024)
+    for block, packed in zip(*(c.to_pylist() for c in blocks.columns)):
+        found[block] = shingle_join.unpack_counts(packed)
+    assert (found.ravel() == seen).all()
+
+
 def test_empty_table(spark):
     assert shingle_join.similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
